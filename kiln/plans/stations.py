@@ -202,3 +202,17 @@ SELECT * FROM one
 UNION ALL
 SELECT * FROM two WHERE NOT EXISTS (SELECT 1 FROM one)
 """
+
+
+def station_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Each station row with ``lat`` and ``long`` joined by one space; NULL if either is NULL."""
+    from kiln.functions.text import concat_strict
+
+    stations = read_table(spark, root, "stations")
+    return stations.select("station_id", "name", concat_strict("lat", "long", sep=" ").alias("position"))
+
+
+STATION_COORDINATES_SQL = """
+SELECT station_id, name, CASE WHEN lat IS NULL OR long IS NULL THEN NULL ELSE lat || ' ' || long END AS position
+FROM stations
+"""
