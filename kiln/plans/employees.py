@@ -12,3 +12,37 @@ def words_per_row(spark: SparkSession, root: str) -> DataFrame:
     """Number of letter-and-digit runs in each note row; NULL or empty text gives 0."""
     emp = read_table(spark, root, "employees")
     return count_words(emp, "all_lines", keep=["emp_id", "updated_at"])
+
+
+EMPLOYEE_COLUMNS = ["emp_id", "emp_name", "all_lines", "updated_at"]
+
+
+def employees_latest_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert all note versions into a warehouse table holding each employee's latest version."""
+    from kiln.session import scratch_path, unique_name
+    from kiln.sources.warehouse import merge_latest
+
+    emp = read_table(spark, root, "employees").select(*EMPLOYEE_COLUMNS)
+    return merge_latest(
+        spark, unique_name("employees_latest"), emp, ["emp_id"], "updated_at", scratch_path(spark, "employees-latest")
+    )
+
+
+def table_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Save all note rows as a warehouse table, then compute and report its catalog statistics."""
+    from kiln.session import scratch_path, unique_name
+    from kiln.sources.warehouse import save_new_table
+    from kiln.sources.warehouse import table_statistics as stats
+
+    name = unique_name("employee_notes")
+    save_new_table(read_table(spark, root, "employees"), name, scratch_path(spark, "employee-notes"))
+    return stats(spark, name)
+
+
+EMPLOYEES_LATEST_MERGE_SQL = """
+SELECT emp_id, emp_name, all_lines, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY updated_at DESC) AS rn FROM employees
+) WHERE rn = 1
+"""
+
+TABLE_STATISTICS_ROWS_SQL = "SELECT count(*) AS num_rows FROM employees"

@@ -43,3 +43,53 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
             F.col("_q")[1].cast("bigint").alias("p90"),
         )
     )
+
+
+# Declared types of delivered trip records; reading with it fails on drift.
+TRIPS_SCHEMA = (
+    "trip_id BIGINT, duration BIGINT, start_date TIMESTAMP_NTZ, start_station STRING, "
+    "start_terminal INT, end_date TIMESTAMP_NTZ, end_station STRING, end_terminal INT, "
+    "bike_id INT, subscriber_type STRING, zip_code STRING, loaded_at TIMESTAMP_NTZ"
+)
+TRIP_COLUMNS = [c.strip().split(" ")[0] for c in TRIPS_SCHEMA.split(",")]
+
+
+def trip_rules() -> dict:
+    """Named invalidity rules for a trip record."""
+    return {
+        "duration_null": F.col("duration").isNull(),
+        "duration_negative": F.col("duration") < 0,
+        "ends_before_start": F.col("end_date") < F.col("start_date"),
+    }
+
+
+def load_trips_validated(spark: SparkSession, root: str) -> DataFrame:
+    """Read trips with the declared schema, quarantine invalid rows, write the clean table."""
+    from kiln.operators.validate import write_validated
+    from kiln.session import scratch_path
+
+    raw = spark.read.schema(TRIPS_SCHEMA).parquet(f"{root.rstrip('/')}/trips.parquet")
+    clean, _ = write_validated(raw, trip_rules(), scratch_path(spark, "trips-validated"))
+    return clean.select(*TRIP_COLUMNS)
+
+
+def trips_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every delivered trip row into a trips table keyed by ``trip_id`` (latest ``loaded_at`` wins)."""
+    from kiln.session import scratch_path, unique_name
+    from kiln.sources.warehouse import merge_latest
+
+    rows = spark.read.schema(TRIPS_SCHEMA).parquet(f"{root.rstrip('/')}/trips.parquet")
+    return merge_latest(
+        spark, unique_name("trips_latest"), rows, ["trip_id"], "loaded_at", scratch_path(spark, "trips-latest")
+    )
+
+
+LOAD_TRIPS_VALIDATED_SQL = """
+SELECT * FROM trips WHERE duration IS NOT NULL AND duration >= 0 AND NOT (end_date < start_date)
+"""
+
+TRIPS_UPSERT_LATEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn FROM trips
+) WHERE rn = 1
+"""
