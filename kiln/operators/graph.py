@@ -406,7 +406,8 @@ def bfs_paths(
             found = prefix.join(final, F.col(f"_d{last - 1}") == F.col(f"_s{last}"))
         if length == max_len or not found.isEmpty():
             return found.select(*_path_columns(length))
-        prefix = prefix.join(hop(length), F.col(f"_d{length - 1}") == F.col(f"_s{length}"))
+        if length >= 2:
+            prefix = prefix.join(hop(last), F.col(f"_d{last - 1}") == F.col(f"_s{last}"))
     raise AssertionError("unreachable")
 
 
