@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -19,7 +22,6 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,12 +241,102 @@ ELASTIC_NET_PARAM = 0.8
 MAX_ITER = 10
 
 
-def linear_regression(df: DataFrame, label: str, cols: Sequence[str], max_iter: int = MAX_ITER,
-                      reg_param: float = REG_PARAM, elastic_net: float = ELASTIC_NET_PARAM) -> LinearRegressionModel:
-    """Elastic-net least squares with an unpenalised intercept on standardized features."""
-    lr = LinearRegression(featuresCol=FEATURES, labelCol=label, maxIter=max_iter, regParam=reg_param,
-                          elasticNetParam=elastic_net, standardization=True, fitIntercept=True)
-    return lr.fit(assemble_features(df.withColumn(label, F.col(label).cast("double")), cols))
+@dataclass(frozen=True)
+class LinearFit:
+    """A fitted linear model in original units, with its training history."""
+
+    intercept: float
+    coefficients: tuple[float, ...]
+    iterations: int
+    objective_history: tuple[float, ...]
+
+    def predict(self, cols: Sequence[str]) -> Column:
+        out = F.lit(self.intercept)
+        for c, b in zip(cols, self.coefficients):
+            out = out + F.col(c).cast("double") * F.lit(b)
+        return out
+
+
+def _moments(df: DataFrame, label: str, cols: Sequence[str]):
+    """Count, means, sample standard deviations and the Gram matrix in one aggregation pass."""
+    names = [label, *cols]
+    x = [F.col(c).cast("double") for c in names]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(v).alias(f"s{i}") for i, v in enumerate(x)]
+    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(len(x)) for j in range(i, len(x))]
+    row = df.agg(*aggs).first()
+    n = int(row["n"])
+    k = len(names)
+    mean = [row[f"s{i}"] / n for i in range(k)]
+    cov = [[0.0] * k for _ in range(k)]
+    for i in range(k):
+        for j in range(i, k):
+            c = (row[f"p{i}_{j}"] - n * mean[i] * mean[j]) / n
+            cov[i][j] = cov[j][i] = c
+    return n, mean, cov
+
+
+def elastic_net_regression(
+    df: DataFrame,
+    label: str,
+    cols: Sequence[str],
+    reg_param: float = REG_PARAM,
+    elastic_net: float = ELASTIC_NET_PARAM,
+    max_iter: int = MAX_ITER,
+    tol: float = 1e-12,
+) -> LinearFit:
+    """Elastic-net least squares with an unpenalised intercept, on standardized data.
+
+    Minimises ``mean((y_s - X_s w)^2) / 2 + reg * (a * |w|_1 + (1 - a) / 2 * |w|^2)``
+    where features and label are centred and scaled to unit (sample) standard
+    deviation.  The data are read once: one distributed aggregation yields the
+    means and the Gram matrix, and coordinate descent runs on that small
+    ``p x p`` system.  Each iteration is one sweep over the coordinates
+    followed by an exact solve on the current sign pattern.
+    """
+    n, mean, cov = _moments(df, label, cols)
+    k = len(cols) + 1
+    ddof = n / (n - 1) if n > 1 else 1.0
+    sd = [math.sqrt(cov[i][i] * ddof) if cov[i][i] > 0 else 1.0 for i in range(k)]
+    # Correlations of the standardized columns: index 0 is the label.
+    corr = [[cov[i][j] / (sd[i] * sd[j]) for j in range(k)] for i in range(k)]
+    g = [[corr[i + 1][j + 1] for j in range(k - 1)] for i in range(k - 1)]
+    c = [corr[i + 1][0] for i in range(k - 1)]
+    l1 = reg_param * elastic_net
+    l2 = reg_param * (1.0 - elastic_net)
+    w = [0.0] * (k - 1)
+
+    def objective(w):
+        quad = corr[0][0] - 2 * sum(ci * wi for ci, wi in zip(c, w))
+        quad += sum(w[i] * g[i][j] * w[j] for i in range(k - 1) for j in range(k - 1))
+        return quad / 2 + l1 * sum(abs(v) for v in w) + l2 / 2 * sum(v * v for v in w)
+
+    history = [objective(w)]
+    iterations = 0
+    for _ in range(max_iter):
+        iterations += 1
+        moved = 0.0
+        for j in range(k - 1):
+            rho = c[j] - sum(g[j][m] * w[m] for m in range(k - 1) if m != j)
+            new = math.copysign(max(abs(rho) - l1, 0.0), rho) / (g[j][j] + l2)
+            moved = max(moved, abs(new - w[j]))
+            w[j] = new
+        # Exact minimum on the current sign pattern; it never raises the objective.
+        active = [j for j in range(k - 1) if w[j] != 0.0]
+        if active:
+            a = np.array([[g[i][j] + (l2 if i == j else 0.0) for j in active] for i in active])
+            b = np.array([c[i] - l1 * math.copysign(1.0, w[i]) for i in active])
+            exact = np.linalg.solve(a, b)
+            if all(math.copysign(1.0, v) == math.copysign(1.0, w[i]) and v != 0.0 for v, i in zip(exact, active)):
+                for v, i in zip(exact, active):
+                    moved = max(moved, abs(float(v) - w[i]))
+                    w[i] = float(v)
+        history.append(objective(w))
+        if moved <= tol:
+            break
+    beta = [w[i] * sd[0] / sd[i + 1] for i in range(k - 1)]
+    intercept = mean[0] - sum(b * m for b, m in zip(beta, mean[1:]))
+    return LinearFit(intercept, tuple(beta), iterations, tuple(history))
 
 
 def coefficient_rows(model, cols: Sequence[str]) -> DataFrame:
@@ -254,19 +346,27 @@ def coefficient_rows(model, cols: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "term STRING, coefficient DOUBLE")
 
 
-def regression_summary(model: LinearRegressionModel) -> DataFrame:
-    """One row: training ``rmse``, ``r2``, ``iterations`` and ``final_objective``."""
-    s = model.summary
-    spark = SparkSession.getActiveSession()
-    history = list(s.objectiveHistory)
-    row = (float(s.rootMeanSquaredError), float(s.r2), int(s.totalIterations), float(history[-1]) if history else None)
+def regression_summary(fit: LinearFit, df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
+    """One row: training ``rmse``, ``r2``, ``iterations`` and ``final_objective``.
+
+    RMSE and r squared come from one aggregation over the model's residuals.
+    """
+    y = F.col(label).cast("double")
+    resid = y - fit.predict(cols)
+    stats = df.agg(
+        F.avg(resid * resid).alias("mse"),
+        F.sum(resid * resid).alias("ssr"),
+        (F.sum(y * y) - F.sum(y) * F.sum(y) / F.count(F.lit(1))).alias("sst"),
+    ).first()
+    r2 = 1.0 - stats["ssr"] / stats["sst"] if stats["sst"] else 0.0
+    spark = df.sparkSession
+    row = (math.sqrt(stats["mse"]), r2, fit.iterations, fit.objective_history[-1])
     return spark.createDataFrame([row], "rmse DOUBLE, r2 DOUBLE, iterations INT, final_objective DOUBLE")
 
 
-def regression_residuals(model: LinearRegressionModel, df: DataFrame, label: str, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def regression_residuals(fit: LinearFit, df: DataFrame, label: str, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``label - prediction`` for each row, with the ``keep`` columns."""
-    scored = model.transform(assemble_features(df.withColumn(label, F.col(label).cast("double")), cols))
-    return scored.select(*keep, (F.col(label) - F.col("prediction")).alias("residual"))
+    return df.select(*keep, (F.col(label).cast("double") - fit.predict(cols)).alias("residual"))
 
 
 def logistic_regression(df: DataFrame, label: str, cols: Sequence[str], family: str = "binomial",

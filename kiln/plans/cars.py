@@ -18,7 +18,7 @@ def _cars(spark: SparkSession, root: str) -> DataFrame:
 
 def _linear(spark: SparkSession, root: str):
     cars = _cars(spark, root)
-    return cars, ml.linear_regression(cars, "wheel_base", FEATURES)
+    return cars, ml.elastic_net_regression(cars, "wheel_base", FEATURES)
 
 
 def car_linear_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -29,8 +29,8 @@ def car_linear_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def car_regression_summary(spark: SparkSession, root: str) -> DataFrame:
     """Training RMSE, r squared, iterations and final objective of the wheel-base fit."""
-    _, model = _linear(spark, root)
-    return ml.regression_summary(model)
+    cars, model = _linear(spark, root)
+    return ml.regression_summary(model, cars, "wheel_base", FEATURES)
 
 
 def car_regression_residuals(spark: SparkSession, root: str) -> DataFrame:

@@ -44,32 +44,34 @@ def write_routed(df: DataFrame, route_col: str, path: str, sep: str = "\t") -> N
     df.select(F.col(route_col), line.alias("value")).write.partitionBy(route_col).text(path)
 
 
-# Options for a CSV round trip that keeps every value exactly: NULL differs
-# from empty text, blanks are not trimmed, and quotes, commas and newlines
-# survive inside quoted fields.
-EXACT_CSV_OPTIONS = {
+# Options for a CSV round trip that keeps every value exactly: blanks are not
+# trimmed, and quotes, commas and newlines survive inside quoted fields.  The
+# writer puts NULL as an unquoted empty field and empty text as a quoted
+# "" field; the reader tells them apart by reading unquoted empty fields as a
+# NUL-character marker that it then turns into NULL.  (Text consisting of
+# exactly one NUL character is the one value that does not round-trip.)
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "quoteAll": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+EXACT_CSV_WRITE_OPTIONS = {**_CSV_COMMON, "nullValue": ""}
+EXACT_CSV_READ_OPTIONS = {**_CSV_COMMON, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Save a table as CSV files with a header row, losslessly (see ``EXACT_CSV_OPTIONS``)."""
-    df.write.mode(mode).options(**EXACT_CSV_OPTIONS).csv(path)
+    """Save a table as CSV files with a header row, losslessly (see the options above)."""
+    df.write.mode(mode).options(**EXACT_CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with its schema."""
-    return spark.read.schema(schema).options(**EXACT_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**EXACT_CSV_READ_OPTIONS).csv(path)
 
 
 def append_files(spark: SparkSession, source_path: str, target_path: str, fmt: str = "parquet") -> DataFrame:
