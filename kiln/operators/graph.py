@@ -13,8 +13,9 @@ Scale notes
   the shuffle.
 * Iterative algorithms (shortest paths, PageRank, label propagation, BFS) run
   a driver loop of DataFrame steps.  Only scalars (a convergence delta, an
-  emptiness flag) return to the driver; each round's state is cut from its
-  lineage with a reliable ``checkpoint()`` into the shared checkpoint folder.
+  emptiness flag) return to the driver; each round's state is written as a
+  Parquet table in the shared checkpoint folder and read back, which cuts
+  its lineage.
 * Triangle listing orients every undirected edge from the lower to the higher
   ``(degree, id)`` endpoint, which bounds each vertex's wedge list by
   ``sqrt(2E)`` instead of its full degree, so hubs do not explode.
@@ -28,10 +29,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kiln.session import checkpoint_root
+from kiln.session import materialize, scratch_path
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,13 @@ class Graph:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder, dropping its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to a new folder in the shared scratch space and read it back.
+
+    This drops the lineage (a lost executor never forces earlier rounds to be
+    recomputed), computes the round once, and gives adaptive execution the
+    real size of the result for its join choices.
+    """
+    return materialize(df, scratch_path(df.sparkSession, "round"))
 
 
 def build_graph(
@@ -416,43 +421,59 @@ def pagerank(
     reset: float = 0.15,
     tol: float = 0.01,
     max_iter: int = 100,
+    rounds_per_job: int = 4,
 ) -> DataFrame:
     """PageRank by synchronous rounds until no rank moves more than ``tol``.
 
     Ranks start at ``reset``; each round ``r(v) = reset + (1 - reset) *
     sum over edges u->v of r(u) / out_degree(u)``, parallel edges each passing
-    a share.  Final ranks are scaled to sum to the vertex count.  The
-    per-round join uses distinct pairs weighted by multiplicity.
+    a share.  Final ranks are scaled to sum to the vertex count.
+
+    The per-round join uses distinct pairs weighted by multiplicity.  Every
+    vertex also gets a zero-weight self link, which carries its previous rank
+    (and earlier results) through the one join and one aggregation of a
+    round, so ``rounds_per_job`` rounds run as one linear plan.  Each job
+    records every round's rank and per-vertex change; the observed maximum
+    change of each round decides where the iteration stops, exactly as if
+    rounds ran one per job.
     """
+    spark = g.edges.sparkSession
     rc = route_counts(g)
     outs = rc.groupBy("src").agg(F.sum("count").alias("out_degree"))
-    shares = _cut(
-        rc.join(outs, "src").select(
-            "src", "dst", (F.col("count") / F.col("out_degree")).alias("share")
-        )
-    )
     ids = _cut(g.vertices.select("id"))
-    ranks = _cut(ids.select("id", F.lit(float(reset)).alias("rank")))
-    for _ in range(max_iter):
-        inflow = (
-            ranks.join(shares, ranks["id"] == shares["src"])
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-        )
-        new = ids.join(inflow, "id", "left").select(
-            "id",
-            (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias(
-                "rank"
-            ),
-        )
-        new = _cut(new)
-        delta = (
-            new.join(ranks.withColumnRenamed("rank", "old"), "id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old"))))
-            .first()[0]
-        )
-        ranks = new
-        if delta is None or delta <= tol:
+    links = _cut(
+        rc.join(outs, "src")
+        .select("src", "dst", (F.col("count") / F.col("out_degree")).alias("share"), F.lit(False).alias("self"))
+        .unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("self")))
+    )
+    ranks = ids.select("id", F.lit(float(reset)).alias("rank"))
+    done = 0
+    while done < max_iter:
+        steps = min(rounds_per_job, max_iter - done)
+        state = ranks.select("id", F.col("rank").alias("r0"))
+        for j in range(1, steps + 1):
+            carried = [f"r{i}" for i in range(j)] + [f"d{i}" for i in range(1, j)]
+            joined = state.join(links, state["id"] == links["src"])
+            rows = joined.select(
+                F.col("dst").alias("id"),
+                (F.col(f"r{j - 1}") * F.col("share")).alias("_c"),
+                *[F.when(F.col("self"), F.col(c)).alias(c) for c in carried],
+            )
+            summed = rows.groupBy("id").agg(F.sum("_c").alias("_in"), *[F.max(c).alias(c) for c in carried])
+            rank = F.lit(reset) + F.lit(1.0 - reset) * F.col("_in")
+            state = summed.select(
+                "id", *carried, rank.alias(f"r{j}"), F.abs(rank - F.col(f"r{j - 1}")).alias(f"d{j}")
+            )
+        observation = Observation()
+        path = scratch_path(spark, "pagerank-rounds")
+        state.observe(observation, *[F.max(f"d{j}").alias(f"d{j}") for j in range(1, steps + 1)]).write.parquet(path)
+        deltas = observation.get
+        stored = spark.read.parquet(path)
+        stop = next((j for j in range(1, steps + 1) if deltas[f"d{j}"] is None or deltas[f"d{j}"] <= tol), None)
+        last = stop or steps
+        ranks = stored.select("id", F.col(f"r{last}").alias("rank"))
+        done += last
+        if stop is not None:
             break
     n, total = ranks.agg(F.count(F.lit(1)), F.sum("rank")).first()
     scale = (n / total) if total else 1.0
