@@ -8,9 +8,11 @@ from its old group to its new one.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,6 +21,10 @@ from kiln.operators.validate import reject_reason
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# The per-trip state function runs in Python workers; ship this module's code
+# with it so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _trip_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int) -> DataFrame:
     return (
@@ -95,17 +101,30 @@ STATE_SCHEMA = "loaded_us LONG, hour_us LONG, start_station STRING, end_station
 
 def _route_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per trip: emit -1 for its previous route group and +1 for its new one when a later version arrives."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    latest = rows.loc[rows["loaded_us"].idxmax()]
-    out = []
+    best = None
+    for pdf in batches:
+        loaded = pdf["loaded_us"].to_numpy()
+        i = int(loaded.argmax())
+        if best is None or loaded[i] > best[0]:
+            best = (
+                int(loaded[i]),
+                int(pdf["hour_us"].iat[i]),
+                pdf["start_station"].iat[i],
+                pdf["end_station"].iat[i],
+            )
+    if best is None:
+        return
+    hours, starts, ends, deltas = [best[1]], [best[2]], [best[3]], [1]
     if state.exists:
         old_loaded, old_hour, old_start, old_end = state.get
-        if int(latest["loaded_us"]) <= old_loaded:
+        if best[0] <= old_loaded:
             return
-        out.append((old_hour, old_start, old_end, -1))
-    out.append((int(latest["hour_us"]), latest["start_station"], latest["end_station"], 1))
-    state.update((int(latest["loaded_us"]), int(latest["hour_us"]), latest["start_station"], latest["end_station"]))
-    yield pd.DataFrame(out, columns=["hour_us", "start_station", "end_station", "delta"])
+        hours.append(old_hour)
+        starts.append(old_start)
+        ends.append(old_end)
+        deltas.append(-1)
+    state.update(best)
+    yield pd.DataFrame({"hour_us": hours, "start_station": starts, "end_station": ends, "delta": deltas})
 
 
 def hourly_routes(
