@@ -46,3 +46,18 @@ SELECT emp_id, emp_name, all_lines, updated_at FROM (
 """
 
 TABLE_STATISTICS_ROWS_SQL = "SELECT count(*) AS num_rows FROM employees"
+
+
+def notes_with_hen(spark: SparkSession, root: str) -> DataFrame:
+    """Every note row whose text contains ``hen`` in any letter case, evaluated by Spark.
+
+    The same selection a database import would push to the source, here run
+    over the stored notes; NULL text never matches.
+    """
+    from kiln.operators.relational import filter_like
+
+    emp = read_table(spark, root, "employees").select(*EMPLOYEE_COLUMNS)
+    return filter_like(emp, "all_lines", "%hen%", ignore_case=True)
+
+
+NOTES_WITH_HEN_SQL = "SELECT emp_id, emp_name, all_lines, updated_at FROM employees WHERE all_lines ILIKE '%hen%'"
