@@ -92,8 +92,7 @@ def build_graph(
     )
     edges = edge_rows.withColumnsRenamed({src_col: "src", dst_col: "dst"})
     endpoints = (
-        edges.select(F.col("src").alias("id"))
-        .union(edges.select(F.col("dst").alias("id")))
+        edges.select(F.explode(F.array("src", "dst")).alias("id"))
         .where(F.col("id").isNotNull())
         .distinct()
     )
@@ -136,8 +135,23 @@ def degrees(g: Graph) -> DataFrame:
 
 
 def degree_ratio(g: Graph, k: int | None = 10) -> DataFrame:
-    """``in_degree / out_degree`` for vertices with both non-zero, highest first."""
-    ratio = in_degrees(g).join(out_degrees(g), "id").select(
+    """``in_degree / out_degree`` for vertices with both non-zero, highest first.
+
+    Both degrees come from one pass over the edges: each edge is seen once as
+    an out-end and once as an in-end.
+    """
+    ends = g.edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.lit(0).alias("incoming")),
+                F.struct(F.col("dst").alias("id"), F.lit(1).alias("incoming")),
+            )
+        ).alias("e")
+    ).select("e.id", "e.incoming")
+    both = ends.groupBy("id").agg(
+        F.sum("incoming").alias("in_degree"), F.sum(1 - F.col("incoming")).alias("out_degree")
+    )
+    ratio = both.where((F.col("in_degree") > 0) & (F.col("out_degree") > 0)).select(
         "id", (F.col("in_degree").cast("double") / F.col("out_degree")).alias("degree_ratio")
     )
     ordered = ratio.orderBy(F.desc("degree_ratio"), "id")

@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 
 def split_tagged(cells: DataFrame, tag_col: str = "tag", tags: tuple[str, str] = ("M", "N")) -> tuple[DataFrame, DataFrame]:
-    """Split a tagged cell table into its two matrices; any other tag fails the job."""
-    known = F.col(tag_col).isin(*tags)
-    checked = cells.where(
-        F.when(known, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("unknown matrix tag: "), F.coalesce(F.col(tag_col), F.lit("NULL"))))
-        )
+    """Split a tagged cell table into its two matrices; any other tag fails.
+
+    The tags are checked first by a scan of the tag column alone, separately
+    from the two matrix reads, so no pushed-down tag filter can skip a bad row.
+    """
+    bad = (
+        cells.where(~F.col(tag_col).isin(*tags) | F.col(tag_col).isNull())
+        .select(tag_col)
+        .limit(1)
+        .collect()
     )
-    left = checked.where(F.col(tag_col) == tags[0]).select("i", "j", "v")
-    right = checked.where(F.col(tag_col) == tags[1]).select("i", "j", "v")
+    if bad:
+        raise ValueError(f"unknown matrix tag: {bad[0][0]!r}")
+    left = cells.where(F.col(tag_col) == tags[0]).select("i", "j", "v")
+    right = cells.where(F.col(tag_col) == tags[1]).select("i", "j", "v")
     return left, right
 
 

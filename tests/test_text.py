@@ -108,9 +108,8 @@ def test_matrix_fixture_and_laws(spark):
 
 def test_matrix_rejects_unknown_tag(spark):
     df = spark.createDataFrame([("M", 0, 0, 1.0), ("Q", 0, 0, 1.0)], "tag STRING, i BIGINT, j BIGINT, v DOUBLE")
-    m, n = M.split_tagged(df)
-    with pytest.raises(Exception, match="unknown matrix tag"):
-        M.matrix_multiply(m, n).collect()
+    with pytest.raises(ValueError, match="unknown matrix tag"):
+        M.split_tagged(df)
 
 
 def test_money_and_integer_parsing(spark):
