@@ -102,6 +102,14 @@ def build_graph(
     return Graph(vertices, edges)
 
 
+def save_graph(g: Graph, path: str) -> tuple[str, str]:
+    """Write vertices and edges as two Parquet datasets under ``path``; return their paths."""
+    vertices, edges = f"{path.rstrip('/')}/vertices", f"{path.rstrip('/')}/edges"
+    g.vertices.write.parquet(vertices)
+    g.edges.write.parquet(edges)
+    return vertices, edges
+
+
 def route_counts(g: Graph) -> DataFrame:
     """One row per distinct directed pair: ``src, dst, count`` (edge multiplicity)."""
     return g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("count"))

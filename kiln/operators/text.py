@@ -111,6 +111,19 @@ def _sorted_lists(pairs: DataFrame, keys: list[str], value: str, out: str) -> Da
     )
 
 
+def inverted_postings(df: DataFrame, col: str) -> DataFrame:
+    """Row-shaped index: ``term, doc_id, occurrences`` with one row per term and line id.
+
+    Unlike :func:`inverted_index`, no row holds a whole posting list, so a term
+    that occurs everywhere is spread over many rows and tasks.
+    """
+    toks = df.select(token_array(col).alias("_t")).where(F.size("_t") > 1)
+    pairs = toks.select(
+        F.col("_t")[0].alias("doc_id"), F.explode(F.slice("_t", 2, F.size("_t"))).alias("term")
+    )
+    return pairs.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def inverted_index(df: DataFrame, col: str) -> DataFrame:
     """Term to sorted list of line ids; the first token of a line is its id.
 
@@ -129,6 +142,16 @@ def secondary_sort(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return _sorted_lists(df.where(F.col(value).isNotNull()), keys, value, "values")
 
 
+def secondary_sort_rows(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Row-shaped secondary sort: rows clustered by ``keys`` and sorted by ``keys, value`` in each partition.
+
+    Nothing is collected into one row, so groups of any size stream through
+    the sort, which spills to disk when needed.
+    """
+    parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    return parts.sortWithinPartitions(*keys, value)
+
+
 def sort_lists(df: DataFrame, array_col: str, out: str | None = None) -> DataFrame:
     """Sort the array in each row ascending (duplicates kept)."""
     return df.withColumn(out or array_col, F.array_sort(F.col(array_col)))

@@ -44,10 +44,9 @@ def build_station_graph(spark: SparkSession, root: str) -> DataFrame:
 def save_station_graph(spark: SparkSession, root: str) -> DataFrame:
     """Write vertices and edges as two Parquet datasets; return the saved vertices."""
     g = station_graph(spark, root)
-    base = scratch_path(spark, "station-graph")
-    g.vertices.select(*VERTEX_COLUMNS).write.parquet(f"{base}/vertices")
-    g.edges.write.parquet(f"{base}/edges")
-    return spark.read.parquet(f"{base}/vertices")
+    g = G.Graph(g.vertices.select(*VERTEX_COLUMNS), g.edges)
+    vertices, _ = G.save_graph(g, scratch_path(spark, "station-graph"))
+    return spark.read.parquet(vertices)
 
 
 def top_routes(spark: SparkSession, root: str) -> DataFrame:

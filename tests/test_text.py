@@ -157,3 +157,26 @@ def test_text_jobs_match_sql(spark, root_small, duck_small, job, sql):
 def test_word_count_sums_to_total(spark, root_small):
     counts = TF.word_count(spark, root_small).agg(F.sum("count")).first()[0]
     assert counts == TF.total_words(spark, root_small).first()["total"]
+
+
+def test_row_shaped_index_and_sort(spark):
+    df = _lines(spark, "d2 a b a", "d1 a", "d3")
+    got = sorted(tuple(r) for r in X.inverted_postings(df, "value").collect())
+    assert got == [("a", "d1", 1), ("a", "d2", 2), ("b", "d2", 1)]
+    names = spark.createDataFrame([("g", "k", "z"), ("g", "k", "a"), ("h", "k", "m")], "k1 STRING, k2 STRING, value STRING")
+    parts = X.secondary_sort_rows(names, ["k1", "k2"], "value", partitions=2).rdd.glom().collect()
+    for part in parts:
+        keys = [(r["k1"], r["k2"], r["value"]) for r in part]
+        assert keys == sorted(keys)
+    assert sorted(r for p in parts for r in p) == sorted(names.collect())
+
+
+def test_registered_functions(spark):
+    import pandas as pd
+
+    from kiln.functions.udf import register_pandas_function, register_sql_function
+
+    register_sql_function(spark, "double_it", "x BIGINT", "BIGINT", "x * 2")
+    register_pandas_function(spark, "shout", lambda s: s.str.upper() + "!", "string")
+    row = spark.sql("SELECT double_it(21) AS d, shout('hi') AS s").first()
+    assert (row["d"], row["s"]) == (42, "HI!")
