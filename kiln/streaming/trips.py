@@ -1,30 +1,22 @@
 """Streaming jobs over delivered trip records, read in load order.
 
 ``land_trips`` drops exact re-deliveries and quarantines invalid rows;
-``hourly_routes`` keeps route counts per start hour where each trip counts
-once, by its latest loaded version, and a corrected version moves the trip
-from its old group to its new one.
+``hourly_routes`` keeps each trip's latest loaded version in streaming state
+and counts trips per start hour and route from it, so a corrected version
+moves the trip from its old group to its new one.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kiln.operators.validate import reject_reason
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-# The per-trip state function runs in Python workers; ship this module's code
-# with it so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _trip_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int) -> DataFrame:
     return (
@@ -95,38 +87,6 @@ def land_trips(
     return clean, quarantine
 
 
-DELTA_SCHEMA = "hour_us LONG, start_station STRING, end_station STRING, delta INT"
-STATE_SCHEMA = "loaded_us LONG, hour_us LONG, start_station STRING, end_station STRING"
-
-
-def _route_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per trip: emit -1 for its previous route group and +1 for its new one when a later version arrives."""
-    best = None
-    for pdf in batches:
-        loaded = pdf["loaded_us"].to_numpy()
-        i = int(loaded.argmax())
-        if best is None or loaded[i] > best[0]:
-            best = (
-                int(loaded[i]),
-                int(pdf["hour_us"].iat[i]),
-                pdf["start_station"].iat[i],
-                pdf["end_station"].iat[i],
-            )
-    if best is None:
-        return
-    hours, starts, ends, deltas = [best[1]], [best[2]], [best[3]], [1]
-    if state.exists:
-        old_loaded, old_hour, old_start, old_end = state.get
-        if best[0] <= old_loaded:
-            return
-        hours.append(old_hour)
-        starts.append(old_start)
-        ends.append(old_end)
-        deltas.append(-1)
-    state.update(best)
-    yield pd.DataFrame({"hour_us": hours, "start_station": starts, "end_station": ends, "delta": deltas})
-
-
 def hourly_routes(
     spark: SparkSession,
     source: str,
@@ -137,27 +97,28 @@ def hourly_routes(
 ) -> DataFrame:
     """Trips per ``(start_hour, start_station, end_station)``, each trip by its latest version.
 
-    A stateful operator keyed by ``trip_id`` keeps each trip's latest
-    ``loaded_at`` and route group and emits +1/-1 count changes; the changes
-    land in a sink keyed by ``batch_id`` and are summed when read.  The
-    checkpoint holds the per-trip state, so a restart neither loses nor
-    double-counts rows.
+    A streaming aggregation keyed by ``trip_id`` keeps each trip's latest
+    loaded version in the state store (update mode), so a corrected version
+    replaces the earlier one and a late row still lands in its start hour.
+    Each micro-batch writes the trips whose latest version it changed to a
+    changelog partitioned by ``batch_id`` (a replayed batch overwrites its own
+    partition).  The counts are folded from the changelog: the last version
+    of every trip, counted per route and hour.  The checkpoint holds the state,
+    so a restart neither loses nor double-counts rows.
     """
-    stream = _trip_stream(spark, source, schema, files_per_batch).select(
-        "trip_id",
-        F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, loaded_at)").alias("loaded_us"),
-        F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, date_trunc('HOUR', start_date))").alias("hour_us"),
-        "start_station",
-        "end_station",
-    )
-    deltas = stream.groupBy("trip_id").applyInPandasWithState(
-        _route_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    stream = _trip_stream(spark, source, schema, files_per_batch)
+    version = F.struct(
+        F.col("loaded_at"),
+        F.date_trunc("HOUR", F.col("start_date")).cast("timestamp_ntz").alias("start_hour"),
+        F.col("start_station"),
+        F.col("end_station"),
     )
+    latest = stream.groupBy("trip_id").agg(F.max_by(version, F.col("loaded_at")).alias("v"))
 
     def _write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("hour_us", "start_station", "end_station").agg(F.sum("delta").alias("delta"))
         (
-            changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            batch.select("trip_id", "v.*")
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -165,7 +126,8 @@ def hourly_routes(
         )
 
     query = (
-        deltas.writeStream.foreachBatch(_write)
+        latest.writeStream.outputMode("update")
+        .foreachBatch(_write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -173,19 +135,15 @@ def hourly_routes(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return route_counts_from_changes(spark.read.parquet(sink))
+    return route_counts_from_changelog(spark.read.parquet(sink))
 
 
-def route_counts_from_changes(changes: DataFrame) -> DataFrame:
-    """Sum count changes into current counts; groups that dropped to zero are absent."""
+def route_counts_from_changelog(changes: DataFrame) -> DataFrame:
+    """Fold a latest-version changelog into trips per start hour and route."""
+    group = F.struct("start_hour", "start_station", "end_station")
+    last = changes.groupBy("trip_id").agg(F.max_by(group, F.col("loaded_at")).alias("g"))
     return (
-        changes.groupBy("hour_us", "start_station", "end_station")
-        .agg(F.sum("delta").alias("trips"))
-        .where(F.col("trips") > 0)
-        .select(
-            F.expr(f"timestampadd(MICROSECOND, hour_us, {_EPOCH})").alias("start_hour"),
-            "start_station",
-            "end_station",
-            F.col("trips").cast("bigint"),
-        )
+        last.groupBy("g.start_hour", "g.start_station", "g.end_station")
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .select("start_hour", "start_station", "end_station", "trips")
     )
