@@ -443,7 +443,7 @@ def pagerank(
     reset: float = 0.15,
     tol: float = 0.01,
     max_iter: int = 100,
-    rounds_per_job: int = 4,
+    rounds_per_job: int = 8,
 ) -> DataFrame:
     """PageRank by synchronous rounds until no rank moves more than ``tol``.
 
