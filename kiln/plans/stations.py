@@ -215,3 +215,22 @@ STATION_COORDINATES_SQL = """
 SELECT station_id, name, CASE WHEN lat IS NULL OR long IS NULL THEN NULL ELSE lat || ' ' || long END AS position
 FROM stations
 """
+
+
+def busiest_arrival_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The five stations with the most incoming trips, ties by name."""
+    return G.in_degrees(station_graph(spark, root)).orderBy(F.desc("in_degree"), "id").limit(5)
+
+
+def busiest_departure_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The five stations with the most outgoing trips, ties by name."""
+    return G.out_degrees(station_graph(spark, root)).orderBy(F.desc("out_degree"), "id").limit(5)
+
+
+BUSIEST_ARRIVAL_STATIONS_SQL = """
+SELECT end_station AS id, count(*) AS in_degree FROM trips GROUP BY 1 ORDER BY in_degree DESC, id LIMIT 5
+"""
+
+BUSIEST_DEPARTURE_STATIONS_SQL = """
+SELECT start_station AS id, count(*) AS out_degree FROM trips GROUP BY 1 ORDER BY out_degree DESC, id LIMIT 5
+"""

@@ -207,6 +207,8 @@ def test_mutual_friends_fixture(spark):
         (S.triangle_count, S.TRIANGLE_COUNT_SQL),
         (S.bfs_hub_paths, S.BFS_HUB_PATHS_SQL),
         (S.station_coordinates, S.STATION_COORDINATES_SQL),
+        (S.busiest_arrival_stations, S.BUSIEST_ARRIVAL_STATIONS_SQL),
+        (S.busiest_departure_stations, S.BUSIEST_DEPARTURE_STATIONS_SQL),
         (S.save_station_graph, S.BUILD_STATION_GRAPH_SQL),
     ],
 )
