@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from kiln.operators import relational as R
 from kiln.plans import ledger as L

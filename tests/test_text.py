@@ -172,7 +172,6 @@ def test_row_shaped_index_and_sort(spark):
 
 
 def test_registered_functions(spark):
-    import pandas as pd
 
     from kiln.functions.udf import register_pandas_function, register_sql_function
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from kiln.operators.validate import write_validated
 from kiln.plans import employees as EM
