@@ -101,10 +101,12 @@ def rejected_tokens(tokens: DataFrame) -> DataFrame:
 def _sorted_lists(pairs: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     """Per key, all values sorted ascending with duplicates, from pre-counted pairs."""
     counted = pairs.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    # NULL values add nothing to a list but their group still gets a row.
+    entry = F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))
     return counted.groupBy(*keys).agg(
         F.flatten(
             F.transform(
-                F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))),
+                F.array_sort(F.collect_list(entry)),
                 lambda s: F.array_repeat(s["v"], s["n"].cast("int")),
             )
         ).alias(out)
@@ -138,8 +140,11 @@ def inverted_index(df: DataFrame, col: str) -> DataFrame:
 
 
 def secondary_sort(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Group by ``keys`` and list each group's ``value`` sorted ascending, duplicates kept."""
-    return _sorted_lists(df.where(F.col(value).isNotNull()), keys, value, "values")
+    """Group by ``keys`` and list each group's ``value`` sorted ascending, duplicates kept.
+
+    A group whose lines all lack a value still appears, with an empty list.
+    """
+    return _sorted_lists(df, keys, value, "values")
 
 
 def secondary_sort_rows(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:

@@ -64,7 +64,7 @@ def test_parity_fixture_and_odd_tokens(spark):
 def test_secondary_sort_fixture(spark):
     df = spark.createDataFrame(
         [("names", "saikumar", "reddy"), ("names", "saikumar", "seelapureddy"), ("names", "rahul", "dhar"),
-         ("names", "rahul", "dhamerla"), ("Names", "rahul", "b"), ("names", "rahul", "dhar")],
+         ("names", "rahul", "dhamerla"), ("Names", "rahul", "b"), ("names", "rahul", "dhar"), ("names", "solo", None)],
         "k1 STRING, k2 STRING, value STRING",
     )
     got = {(r["k1"], r["k2"]): r["values"] for r in X.secondary_sort(df, ["k1", "k2"], "value").collect()}
