@@ -69,7 +69,7 @@ def test_secondary_sort_fixture(spark):
     )
     got = {(r["k1"], r["k2"]): r["values"] for r in X.secondary_sort(df, ["k1", "k2"], "value").collect()}
     assert got == {("names", "saikumar"): ["reddy", "seelapureddy"], ("names", "rahul"): ["dhamerla", "dhar", "dhar"],
-                   ("Names", "rahul"): ["b"]}
+                   ("Names", "rahul"): ["b"], ("names", "solo"): []}
 
 
 def test_inverted_index_keeps_repeats(spark):
