@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kiln.operators.relational import filter_like
 from kiln.operators.text import words_per_row as count_words
-from kiln.session import read_table
+from kiln.session import read_table, scratch_path, unique_name
+from kiln.sources.warehouse import merge_latest, save_new_table
+from kiln.sources.warehouse import table_statistics as stats
 
 
 def words_per_row(spark: SparkSession, root: str) -> DataFrame:
@@ -19,9 +22,6 @@ EMPLOYEE_COLUMNS = ["emp_id", "emp_name", "all_lines", "updated_at"]
 
 def employees_latest_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert all note versions into a warehouse table holding each employee's latest version."""
-    from kiln.session import scratch_path, unique_name
-    from kiln.sources.warehouse import merge_latest
-
     emp = read_table(spark, root, "employees").select(*EMPLOYEE_COLUMNS)
     return merge_latest(
         spark, unique_name("employees_latest"), emp, ["emp_id"], "updated_at", scratch_path(spark, "employees-latest")
@@ -30,10 +30,6 @@ def employees_latest_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def table_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Save all note rows as a warehouse table, then compute and report its catalog statistics."""
-    from kiln.session import scratch_path, unique_name
-    from kiln.sources.warehouse import save_new_table
-    from kiln.sources.warehouse import table_statistics as stats
-
     name = unique_name("employee_notes")
     save_new_table(read_table(spark, root, "employees"), name, scratch_path(spark, "employee-notes"))
     return stats(spark, name)
@@ -54,8 +50,6 @@ def notes_with_hen(spark: SparkSession, root: str) -> DataFrame:
     The same selection a database import would push to the source, here run
     over the stored notes; NULL text never matches.
     """
-    from kiln.operators.relational import filter_like
-
     emp = read_table(spark, root, "employees").select(*EMPLOYEE_COLUMNS)
     return filter_like(emp, "all_lines", "%hen%", ignore_case=True)
 
