@@ -61,6 +61,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df, scratch_path(df.sparkSession, "round"))
 
 
+def _cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`_cut`, also returning the row count observed during the write."""
+    observation = Observation()
+    path = scratch_path(df.sparkSession, "round")
+    df.observe(observation, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(observation.get["n"])
+
+
 def build_graph(
     vertex_rows: DataFrame,
     edge_rows: DataFrame,
@@ -334,8 +342,8 @@ def bfs_layers(edges: DataFrame, start, max_depth: int | None = None) -> DataFra
             .join(visited, "id", "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
+        nxt, found = _cut_counted(nxt)
+        if not found:
             break
         layers.append(nxt)
         visited = _cut(visited.unionByName(nxt.select("id"))) if depth % 8 == 0 else visited.unionByName(nxt.select("id"))
@@ -370,8 +378,8 @@ def shortest_paths(g: Graph, landmarks: list) -> DataFrame:
             .join(visited, ["id", "landmark"], "left_anti")
             .withColumn("distance", F.lit(dist))
         )
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
+        nxt, found = _cut_counted(nxt)
+        if not found:
             break
         parts.append(nxt)
         visited = visited.unionByName(nxt.select("id", "landmark"))
@@ -509,30 +517,30 @@ def label_propagation(g: Graph, rounds: int = 5) -> DataFrame:
     most frequent among its neighbours over incoming and outgoing edges; each
     parallel edge votes and a self-loop votes twice with the vertex's own
     label.  Ties go to the smallest label; vertices without edges keep theirs.
+
+    Votes travel along a prepared arc table: every distinct pair gives one arc
+    each way weighted by its multiplicity, and every vertex has a zero-weight
+    arc to itself, which keeps the label of a vertex without edges and never
+    outweighs a real vote.  Labels are read once per round, so all rounds run
+    as one linear plan.
     """
-    rc = _cut(route_counts(g))
-    labels = _cut(g.vertices.select("id", F.col("id").alias("label")))
+    rc = route_counts(g)
+    arcs = _cut(
+        rc.select(F.col("src").alias("voter"), F.col("dst").alias("receiver"), F.col("count").alias("w"))
+        .unionByName(rc.select(F.col("dst").alias("voter"), F.col("src").alias("receiver"), F.col("count").alias("w")))
+        .unionByName(g.vertices.select(F.col("id").alias("voter"), F.col("id").alias("receiver"), F.lit(0).cast("bigint").alias("w")))
+    )
+    labels = g.vertices.select("id", F.col("id").alias("label"))
     for _ in range(rounds):
-        lab = labels.select(F.col("id").alias("_lid"), F.col("label").alias("_lab"))
-        to_dst = rc.join(lab, rc["src"] == lab["_lid"]).select(
-            F.col("dst").alias("id"), F.col("_lab").alias("cand"), F.col("count").alias("w")
-        )
-        to_src = rc.join(lab, rc["dst"] == lab["_lid"]).select(
-            F.col("src").alias("id"), F.col("_lab").alias("cand"), F.col("count").alias("w")
-        )
         votes = (
-            to_dst.unionByName(to_src)
-            .groupBy("id", "cand")
+            labels.join(arcs, labels["id"] == arcs["voter"])
+            .groupBy(F.col("receiver").alias("id"), F.col("label").alias("cand"))
             .agg(F.sum("w").alias("w"))
-            .groupBy("id")
-            .agg(F.min_by(F.col("cand"), F.struct(-F.col("w"), F.col("cand"))).alias("new"))
         )
-        labels = _cut(
-            labels.join(votes, "id", "left").select(
-                "id", F.coalesce(F.col("new"), F.col("label")).alias("label")
-            )
+        labels = votes.groupBy("id").agg(
+            F.min_by(F.col("cand"), F.struct(-F.col("w"), F.col("cand"))).alias("label")
         )
-    return labels
+    return _cut(labels)
 
 
 # --------------------------------------------------------------- friends
