@@ -59,7 +59,8 @@ def run_file_batches(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(sink)
+    # Partition discovery would type the batch id as INT; keep it BIGINT.
+    return spark.read.parquet(sink).withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def batch_word_counts(batch: DataFrame) -> DataFrame:
