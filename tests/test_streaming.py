@@ -67,3 +67,14 @@ def test_file_batches_one_file_each(spark):
 def test_contains_ignoring_case_query_escapes():
     q = contains_ignoring_case_query("employees", "all_lines", "he'n_%")
     assert q == "SELECT * FROM employees WHERE UPPER(all_lines) LIKE '%HE''N\\\\_\\\\%%'"
+
+
+def test_command_line_resolves_jobs():
+    import pytest
+
+    from kiln.__main__ import resolve
+    from kiln.plans import stations
+
+    assert resolve("stations.top_routes") is stations.top_routes
+    with pytest.raises(SystemExit):
+        resolve("stations.read_table")
