@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators.validate import write_validated
+from kiln.operators.validate import reject_reason, write_validated
 from kiln.session import read_table, scratch_path, unique_name
-from kiln.sources.warehouse import merge_latest
+from kiln.sources.warehouse import latest_versions, merge_latest
 
 # HyperLogLog sketch size (log2 of buckets): 2^14 buckets give about 0.8%
 # relative standard error, and small sets are counted exactly.
@@ -89,3 +89,47 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn FROM trips
 ) WHERE rn = 1
 """
+
+
+def station_daily_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Departures, arrivals and net inflow per station and day, for dock rebalancing.
+
+    Each trip counts once, by its latest loaded version, and only when that
+    version is valid.  A trip departs on its start day from its start station
+    and arrives on its end day at its end station; both ends come from one
+    aggregation over the trips.
+    """
+    rows = spark.read.schema(TRIPS_SCHEMA).parquet(f"{root.rstrip('/')}/trips.parquet")
+    latest = latest_versions(rows, ["trip_id"], "loaded_at")
+    ends = latest.where(reject_reason(trip_rules()).isNull()).select(
+        F.explode(
+            F.array(
+                F.struct(F.col("start_station").alias("station"), F.to_date("start_date").alias("day"), F.lit(0).alias("arrival")),
+                F.struct(F.col("end_station").alias("station"), F.to_date("end_date").alias("day"), F.lit(1).alias("arrival")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    return (
+        ends.groupBy("station", "day")
+        .agg(
+            F.sum(1 - F.col("arrival")).cast("bigint").alias("departures"),
+            F.sum("arrival").cast("bigint").alias("arrivals"),
+        )
+        .withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
+    )
+
+
+STATION_DAILY_FLOW_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn FROM trips) WHERE rn = 1
+), valid AS (
+  SELECT * FROM latest WHERE duration IS NOT NULL AND duration >= 0 AND NOT (end_date < start_date)
+), ends AS (
+  SELECT start_station AS station, CAST(start_date AS DATE) AS day, 0 AS arrival FROM valid
+  UNION ALL
+  SELECT end_station, CAST(end_date AS DATE), 1 FROM valid
+)
+SELECT station, day, CAST(sum(1 - arrival) AS BIGINT) AS departures, CAST(sum(arrival) AS BIGINT) AS arrivals,
+       CAST(sum(arrival) - sum(1 - arrival) AS BIGINT) AS net_inflow
+FROM ends GROUP BY station, day
+"""
