@@ -68,8 +68,15 @@ def trip_rules() -> dict:
 def load_trips_validated(spark: SparkSession, root: str) -> DataFrame:
     """Read trips with the declared schema, quarantine invalid rows, write the clean table."""
     raw = spark.read.schema(TRIPS_SCHEMA).parquet(f"{root.rstrip('/')}/trips.parquet")
-    clean, _ = write_validated(raw, trip_rules(), scratch_path(spark, "trips-validated"))
-    return clean.select(*TRIP_COLUMNS)
+    path = scratch_path(spark, "trips-validated")
+    write_validated(raw, trip_rules(), path)
+    clean_table, quarantine_table = unique_name("trips_clean"), unique_name("trips_quarantine")
+    spark.sql(f"CREATE TABLE {clean_table} ({TRIPS_SCHEMA}) USING parquet LOCATION '{path}/status=clean'")
+    spark.sql(
+        f"CREATE TABLE {quarantine_table} ({TRIPS_SCHEMA}, reject_reason STRING) "
+        f"USING parquet LOCATION '{path}/status=quarantine'"
+    )
+    return spark.table(clean_table).select(*TRIP_COLUMNS)
 
 
 def trips_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
