@@ -12,13 +12,41 @@ the next unprocessed file.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kiln.operators import text as X
 
 
+@contextmanager
+def _session_partitions(spark: SparkSession, partitions: int | None):
+    """Temporarily set the shuffle partition count while a stream query starts.
+
+    A streaming query copies the session settings when it starts and keeps
+    its shuffle (and state) partition count in its checkpoint, so the value
+    only needs to hold during ``start()``.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
+    """Start a stream query, with ``partitions`` shuffle/state partitions if given."""
+    with _session_partitions(spark, partitions):
+        return writer.start()
+
+
 def run_file_batches(
     spark: SparkSession,
     source: str,
@@ -28,11 +56,14 @@ def run_file_batches(
     files_per_batch: int = 1,
     fmt: str = "text",
     schema: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Process every file available under ``source``, ``files_per_batch`` per micro-batch.
 
     ``batch_op`` maps one batch's rows to its result; ``batch_id`` is added.
-    Runs until the files present now are done, then returns the whole sink.
+    ``partitions`` sets the query's shuffle partition count (size it to one
+    batch, not to the whole data).  Runs until the files present now are
+    done, then returns the whole sink.
     """
 
     def _write(batch: DataFrame, batch_id: int) -> None:
@@ -49,13 +80,13 @@ def run_file_batches(
     )
     if schema is not None:
         reader = reader.schema(schema)
-    query = (
+    writer = (
         reader.load(source)
         .writeStream.foreachBatch(_write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    query = start_query(spark, writer, partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -80,19 +111,25 @@ def batch_top_words(batch: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "word", "count")
 
 
-def stream_word_count(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None
+) -> DataFrame:
     """``batch_id, word, count`` with counts within each one-file batch."""
-    out = run_file_batches(spark, source, checkpoint, sink, batch_word_counts)
+    out = run_file_batches(spark, source, checkpoint, sink, batch_word_counts, partitions=partitions)
     return out.select("batch_id", "word", "count")
 
 
-def stream_words_by_length(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
+def stream_words_by_length(
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None
+) -> DataFrame:
     """``batch_id, length, words`` per one-file batch."""
-    out = run_file_batches(spark, source, checkpoint, sink, batch_words_by_length)
+    out = run_file_batches(spark, source, checkpoint, sink, batch_words_by_length, partitions=partitions)
     return out.select("batch_id", "length", "words")
 
 
-def stream_preview_top_words(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
+def stream_preview_top_words(
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None
+) -> DataFrame:
     """``batch_id, rank, word, count``: each batch's first ten word counts."""
-    out = run_file_batches(spark, source, checkpoint, sink, batch_top_words)
+    out = run_file_batches(spark, source, checkpoint, sink, batch_top_words, partitions=partitions)
     return out.select("batch_id", "rank", "word", "count")

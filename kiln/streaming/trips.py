@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.validate import reject_reason
+from kiln.streaming.files import start_query
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -36,13 +37,14 @@ def land_trips(
     sink: str,
     files_per_batch: int = 1,
     watermark: str = "1 day",
+    partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Land trip files into ``status=clean`` and ``status=quarantine`` under ``sink``.
 
     Exact re-deliveries (same ``trip_id`` and ``loaded_at``) are dropped by a
     streaming de-duplication whose state is bounded by a watermark on
     ``loaded_at``; rows breaking any of ``rules`` go to quarantine with a
-    reason.  One write per batch, partitioned by status and ``batch_id`` and
+    reason.  ``partitions`` sets the de-duplication state's partition count.  One write per batch, partitioned by status and ``batch_id`` and
     overwriting only that batch, makes a replayed batch idempotent.
     """
     # Watermarks need a TIMESTAMP column; read the wall-clock load time as UTC
@@ -72,12 +74,12 @@ def land_trips(
             .parquet(sink)
         )
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(_write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    query = start_query(spark, writer, partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -94,6 +96,7 @@ def hourly_routes(
     checkpoint: str,
     sink: str,
     files_per_batch: int = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Trips per ``(start_hour, start_station, end_station)``, each trip by its latest version.
 
@@ -104,7 +107,8 @@ def hourly_routes(
     changelog partitioned by ``batch_id`` (a replayed batch overwrites its own
     partition).  The counts are folded from the changelog: the last version
     of every trip, counted per route and hour.  The checkpoint holds the state,
-    so a restart neither loses nor double-counts rows.
+    so a restart neither loses nor double-counts rows.  ``partitions`` sets the
+    number of state partitions, fixed by the first run of a checkpoint.
     """
     stream = _trip_stream(spark, source, schema, files_per_batch)
     version = F.struct(
@@ -125,13 +129,13 @@ def hourly_routes(
             .parquet(sink)
         )
 
-    query = (
+    writer = (
         latest.writeStream.outputMode("update")
         .foreachBatch(_write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    query = start_query(spark, writer, partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
