@@ -220,3 +220,17 @@ def test_top_routes_is_ordered(spark, root_small):
     rows = S.top_routes(spark, root_small).collect()
     keys = [(-r["count"], r["src"], r["dst"]) for r in rows]
     assert keys == sorted(keys) and len(rows) == 10
+
+
+def test_algorithms_on_a_graph_without_edges(spark):
+    vertices = spark.createDataFrame([("a",), ("b",)], "id STRING")
+    edges = spark.createDataFrame([], "src STRING, dst STRING, trip_id BIGINT")
+    g = G.Graph(vertices, edges)
+    assert {r["id"]: r["pagerank"] for r in G.pagerank(g).collect()} == pytest.approx({"a": 1.0, "b": 1.0})
+    assert {r["id"]: r["label"] for r in G.label_propagation(g).collect()} == {"a": "a", "b": "b"}
+    assert {r["id"]: r["count"] for r in G.triangle_count(g).collect()} == {"a": 0, "b": 0}
+    assert G.directed_cycles3(g).count() == 0
+    assert [tuple(r) for r in G.shortest_paths(g, ["a"]).collect()] == [("a", "a", 0)]
+    assert G.bfs_paths(g, "a", "b", 2, ("trip_id",)).count() == 0
+    assert [tuple(r) for r in G.bfs_layers(edges, "a").collect()] == [("a", 0)]
+    assert G.top_routes(g).count() == 0 and G.degree_ratio(g).count() == 0
