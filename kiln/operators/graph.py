@@ -186,15 +186,19 @@ def pagerank_edge_weights(g: Graph) -> DataFrame:
 # ---------------------------------------------------------------- triangles
 
 
-def _undirected_pairs(g: Graph) -> DataFrame:
-    """Distinct unordered adjacent pairs ``x < y``; direction, multiplicity and loops ignored."""
-    e = g.edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+def _undirected_pairs(g: Graph, pairs: DataFrame | None = None) -> DataFrame:
+    """Distinct unordered adjacent pairs ``x < y``; direction, multiplicity and loops ignored.
+
+    ``pairs`` may give already-aggregated ``src, dst`` rows (such as
+    :func:`route_counts`) so the edges are not scanned again.
+    """
+    e = (g.edges if pairs is None else pairs).select("src", "dst").where(F.col("src") != F.col("dst"))
     return e.select(
         F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y")
     ).distinct()
 
 
-def undirected_triangles(g: Graph) -> DataFrame:
+def undirected_triangles(g: Graph, pairs: DataFrame | None = None) -> DataFrame:
     """Each undirected triangle once as ``x < y < z``.
 
     Edges are oriented from the endpoint with the smaller ``(degree, id)`` to
@@ -202,7 +206,7 @@ def undirected_triangles(g: Graph) -> DataFrame:
     out-neighbours ``v < w`` of some ``u`` closed by the oriented edge
     ``v -> w``.  Oriented out-degree is at most ``sqrt(2E)``.
     """
-    und = _undirected_pairs(g)
+    und = _undirected_pairs(g, pairs)
     deg = (
         und.select(F.col("x").alias("id"))
         .union(und.select(F.col("y").alias("id")))
@@ -261,7 +265,7 @@ def directed_cycles3(g: Graph) -> DataFrame:
     m = rc.select(F.col("src").alias("p"), F.col("dst").alias("q"), F.col("count").alias("m"))
 
     # Three distinct vertices: both cyclic directions of each triangle, all rotations.
-    tri = undirected_triangles(g)
+    tri = undirected_triangles(g, rc)
     candidates = tri.select(
         F.explode(
             F.array(
