@@ -62,14 +62,15 @@ def test_parity_fixture_and_odd_tokens(spark):
 
 
 def test_secondary_sort_fixture(spark):
+    # Name lines made up for the test.
     df = spark.createDataFrame(
-        [("names", "saikumar", "reddy"), ("names", "saikumar", "seelapureddy"), ("names", "rahul", "dhar"),
-         ("names", "rahul", "dhamerla"), ("Names", "rahul", "b"), ("names", "rahul", "dhar"), ("names", "solo", None)],
+        [("names", "juno", "orvel"), ("names", "juno", "tamsin"), ("names", "lumi", "dara"),
+         ("names", "lumi", "dalen"), ("Names", "lumi", "b"), ("names", "lumi", "dara"), ("names", "solo", None)],
         "k1 STRING, k2 STRING, value STRING",
     )
     got = {(r["k1"], r["k2"]): r["values"] for r in X.secondary_sort(df, ["k1", "k2"], "value").collect()}
-    assert got == {("names", "saikumar"): ["reddy", "seelapureddy"], ("names", "rahul"): ["dhamerla", "dhar", "dhar"],
-                   ("Names", "rahul"): ["b"], ("names", "solo"): []}
+    assert got == {("names", "juno"): ["orvel", "tamsin"], ("names", "lumi"): ["dalen", "dara", "dara"],
+                   ("Names", "lumi"): ["b"], ("names", "solo"): []}
 
 
 def test_inverted_index_keeps_repeats(spark):
