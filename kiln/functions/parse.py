@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed run of ASCII decimal digits.
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optionally signed run of ASCII decimal digits (\z: the very end of the text).
+SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Money text: optional '$', digits with optional thousands commas, optional
 # point with up to two decimals.
-MONEY_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{0,2})?$"
+MONEY_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{0,2})?\z"
 # Leading or trailing Unicode white space.
-EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
+EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+\z"
 
 
 def _col(c: str | Column) -> Column:

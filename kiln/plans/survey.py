@@ -53,8 +53,8 @@ def survey_distinct(spark: SparkSession, root: str) -> DataFrame:
 AGE_STATS_QUERY = """
 SELECT max(age_n) AS max_age, min(age_n) AS min_age, avg(age_n) AS avg_age, sum(age_n) AS sum_age
 FROM (
-  SELECT CASE WHEN regexp_replace(age, '(?U)^\\\\s+|\\\\s+$', '') RLIKE '^[+-]?[0-9]+$'
-              THEN try_cast(regexp_replace(age, '(?U)^\\\\s+|\\\\s+$', '') AS BIGINT) END AS age_n
+  SELECT CASE WHEN regexp_replace(age, '(?U)^\\\\s+|\\\\s+\\\\z', '') RLIKE '^[+-]?[0-9]+\\\\z'
+              THEN try_cast(regexp_replace(age, '(?U)^\\\\s+|\\\\s+\\\\z', '') AS BIGINT) END AS age_n
   FROM {view}
 )
 """
@@ -74,8 +74,8 @@ def survey_age_stats(spark: SparkSession, root: str) -> DataFrame:
 # SQL functions registered for survey analysis; they run inside the JVM.
 SURVEY_FUNCTIONS = [
     """CREATE OR REPLACE TEMPORARY FUNCTION survey_age(age STRING) RETURNS BIGINT
-       RETURN CASE WHEN regexp_replace(age, '(?U)^\\\\s+|\\\\s+$', '') RLIKE '^[+-]?[0-9]+$'
-                   THEN try_cast(regexp_replace(age, '(?U)^\\\\s+|\\\\s+$', '') AS BIGINT) END""",
+       RETURN CASE WHEN regexp_replace(age, '(?U)^\\\\s+|\\\\s+\\\\z', '') RLIKE '^[+-]?[0-9]+\\\\z'
+                   THEN try_cast(regexp_replace(age, '(?U)^\\\\s+|\\\\s+\\\\z', '') AS BIGINT) END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION age_band(age STRING) RETURNS STRING
        RETURN CASE WHEN survey_age(age) IS NULL OR survey_age(age) < 15 OR survey_age(age) > 100 THEN 'unknown'
                    WHEN survey_age(age) < 25 THEN '15-24'
