@@ -14,6 +14,12 @@ from kiln.plans import stations as S
 from kiln.plans import text_files as TF
 
 
+@pytest.fixture(autouse=True)
+def _uncached(spark):
+    # Other tests cache the station graph on purpose; these check scans of the files.
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
