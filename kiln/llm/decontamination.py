@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.words import gram_hashes, text_slices, word_hashes
+from kiln.session import materialize, scratch_path
 
 SEED_WORDS = 3
 #: A seed is rare if the product of its words' shares of the corpus is at most this.
@@ -173,3 +174,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = [_leaks_in_block(docs, items.where(block == k).collect(), least) for k in range(blocks)]
     return reduce(DataFrame.union, found)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
+    row_key = F.xxhash64("doc_id", "text")
+    leaks = benchmark_leaks(docs.select(row_key.alias("doc_id"), "text"), benchmark, least)
+    leaks = materialize(leaks.select(F.col("doc_id").alias("leak")).distinct(), scratch_path(docs.sparkSession, "leaks"))
+    return docs.join(leaks, row_key == F.col("leak"), "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm import (
     decontamination,
+    extraction,
     license_scan,
     near_duplicates,
     packing,
@@ -50,6 +51,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_verdicts(read_table(spark, root, "documents"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract_main_text(read_table(spark, root, "pages"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it stands for its group."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.components import connected_components
@@ -90,11 +90,12 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
+                batch.column(2),
                 pa.array(sizes, pa.int64()),
                 pa.array(keys, pa.int64()),
                 _lists(bands),
             ],
-            names=["doc_id", "n_shingles", "node", "bands"],
+            names=["doc_id", "text_key", "n_shingles", "node", "bands"],
         )
 
 
@@ -126,8 +127,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Reads ``doc_id`` and ``text`` of ``docs``; other columns are ignored.
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest doc_id reachable over links), ``kept``
-    (doc_id = component_id) and ``group_key`` (equal within a group, different
-    between groups, null where there is nothing to link).
+    (doc_id = component_id), ``group_key`` (equal within a group, different
+    between groups, null where there is nothing to link) and ``text_key``.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows without a doc_id cannot be named in a group: they stay on their own
@@ -136,7 +137,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     prints = materialize(
-        docs.mapInArrow(_fingerprints, "doc_id long, n_shingles long, node long, bands array<long>"),
+        docs.withColumn("text_key", text_key()).mapInArrow(
+            _fingerprints, "doc_id long, text_key long, n_shingles long, node long, bands array<long>"
+        ),
         scratch_path(spark, "minhash"),
     )
     linkable = prints.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -189,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     named = groups.join(firsts, "group_key").select("node", "group_key", "component_id")
     alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
     return (
-        prints.select("doc_id", "n_shingles", F.when(~alone, F.col("node")).alias("node"))
+        prints.select("doc_id", "text_key", "n_shingles", F.when(~alone, F.col("node")).alias("node"))
         .join(named, "node", "left")
         .select(
             "doc_id",
@@ -197,5 +200,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"),
             "group_key",
+            "text_key",
         )
     )
+
+
+def text_key() -> Column:
+    """Hash of the column ``text``, which tells rows with the same doc_id apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def one_per_group(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group, with all its columns: that of the smallest doc_id."""
+    found = near_duplicates(docs, percent).where("kept")
+    alone = found.where("group_key IS NULL").select("doc_id", "text_key")
+    first = F.min(F.struct("doc_id", "text_key")).alias("first")
+    grouped = found.where("group_key IS NOT NULL").groupBy("group_key").agg(first).select("first.*")
+    chosen = materialize(alone.union(grouped).distinct(), scratch_path(docs.sparkSession, "chosen"))
+    keyed = docs.select(F.struct("*").alias("document"), "doc_id", text_key().alias("text_key"))
+    same = (keyed["doc_id"].eqNullSafe(chosen["doc_id"])) & (keyed["text_key"] == chosen["text_key"])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("document.*")

@@ -61,19 +61,23 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(windows) > 1, F.size(F.array_distinct(covered))).otherwise(0).cast("long")
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
+def rule_ledger(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Measure every document and record which rules it fails.
 
+    ``carry`` names columns of ``docs`` that are passed through.
+
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``n_exclamations``, ``n_lines`` and the
     bit set ``failures``.  Null and blank texts measure 0 throughout and fail
     ``few_words``.  Repeated rows are measured as often as they occur.
     """
+    carry = carry or []
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(BLANKS))
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_BLANK_ONLY))
     parts = docs.select(
         "doc_id",
+        *carry,
         F.when(trimmed != "", F.split(trimmed, _BLANK_RUN)).otherwise(F.array().cast("array<string>")).alias("words"),
         lines.alias("lines"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -89,6 +93,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     ).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
     measured = parts.select(
         "doc_id",
+        *carry,
         F.size(word).cast("long").alias("n_words"),
         F.length(F.array_join(word, "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -98,8 +103,9 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
         grams.alias("grams"),
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    measured = measured.select("doc_id", *counts, "n_exclamations", "n_lines", windows.alias("windows")).select(
+    measured = measured.select("doc_id", *carry, *counts, "n_exclamations", "n_lines", windows.alias("windows")).select(
         "doc_id",
+        *carry,
         *counts,
         _repeated_words(F.col("windows")).alias("n_repeat_words"),
         "n_exclamations",
@@ -152,3 +158,9 @@ def quality_verdicts(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
         "n_lines",
         "failures",
     )
+
+
+def accepted_documents(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The rows of ``docs`` that pass the base rules and ``policy``, with all their columns."""
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return rule_ledger(whole, ["document"]).where(~fails(BASE) & ~fails(policy)).select("document.*")
