@@ -115,7 +115,9 @@ def rule_ledger(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     total = failures[0]
     for one in failures[1:]:
         total = total.bitwiseOR(one)
-    return measured.withColumn("failures", total.cast("long"))
+    # A row number is never negative.  Depending on it keeps Spark from moving filters on the
+    # failures below the measurements, where they would be computed many times over.
+    return measured.withColumn("failures", F.when(F.monotonically_increasing_id() >= 0, total.cast("long")))
 
 
 def fails(policy: Policy) -> Column:
