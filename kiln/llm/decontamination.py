@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.words import gram_hashes, text_slices, word_hashes
+from kiln.llm.words import HashLookup, gram_hashes, text_slices, word_hashes
 from kiln.session import materialize, scratch_path
 
 SEED_WORDS = 3
@@ -45,24 +45,6 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
-class _Lookup:
-    """Positions of hashes in a sorted array, with a bit table that passes over most others."""
-
-    def __init__(self, values: np.ndarray):
-        self.values = np.unique(values)
-        self.table = np.zeros(1 << 20, bool)
-        self.table[(self.values & np.uint64(0xFFFFF)).astype(np.int64)] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indexes into ``hashes`` of those known, and their indexes in ``values``."""
-        at = np.flatnonzero(self.table[(hashes & np.uint64(0xFFFFF)).astype(np.int64)])
-        if not len(at) or not len(self.values):
-            return at[:0], at[:0]
-        where = np.minimum(np.searchsorted(self.values, hashes[at]), len(self.values) - 1)
-        known = self.values[where] == hashes[at]
-        return at[known], where[known]
-
-
 def _words(texts: list[str | None]) -> list[np.ndarray]:
     out = []
     for _, data, offsets in text_slices(pa.array(texts, pa.string())):
@@ -73,7 +55,7 @@ def _words(texts: list[str | None]) -> list[np.ndarray]:
 
 def _word_shares(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """Share of all corpus words that each of ``words`` (sorted, distinct) has."""
-    lookup = _Lookup(words)
+    lookup = HashLookup(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(words) + 1, np.int64)
@@ -119,7 +101,7 @@ def _leaks_in_block(docs: DataFrame, block: list, least: float) -> DataFrame:
     items = _words([row["text"] for row in block])
     ids = [row["item_id"] for row in block]
     hashes, owners, places = _seeds(items, docs)
-    lookup = _Lookup(hashes)
+    lookup = HashLookup(hashes)
     first = np.append(np.searchsorted(hashes, lookup.values), len(hashes))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kiln.llm import (
     decontamination,
     extraction,
+    language_model,
     license_scan,
     near_duplicates,
     packing,
@@ -56,6 +57,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return extraction.extract_main_text(read_table(spark, root, "pages"))
 
 
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document under a language model trained on four fifths of them."""
+    return language_model.score_documents(read_table(spark, root, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it stands for its group."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
