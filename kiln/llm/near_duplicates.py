@@ -6,9 +6,10 @@ of the first filled bin in a random order of its own (optimal densification).
 Bands of bins give bucket keys.  Equal sets are collapsed to one node first.
 In each bucket every node is paired with one centre only, the node that shares
 most buckets with others, so pairs grow with the bucket and not with its
-square.  Pairs count only if the full sets confirm them.  Nodes that a centre
-did not take in are then paired with the nodes of other components in their
-bucket, so no link is lost because two documents both differ from the centre.
+square.  Pairs count only if the full sets confirm them.  Two documents may be
+alike though both differ from the centre; so nodes that it left out become
+centres themselves, a different one in each bucket and turn, until a turn finds
+no further link.
 """
 
 from __future__ import annotations
@@ -121,6 +122,28 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
+def _left_out_pairs(members: DataFrame, centres: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """Pair one node that its bucket's centre left out with the bucket's nodes of other components.
+
+    The hash that picks the node differs between buckets and turns, so the many
+    buckets of a group try many nodes at once.
+    """
+    placed = members.join(found, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component")
+    )
+    main = centres.join(placed, (centres["centre"] == placed["node"]) & (centres["bucket"] == placed["bucket"]))
+    main = main.select(centres["bucket"], "centre", F.col("component").alias("main"))
+    placed = placed.join(main, "bucket")
+    draw = F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node", "component")
+    picked = placed.where("component <> main").groupBy("bucket").agg(F.max(draw).alias("picked"))
+    return (
+        placed.join(picked, "bucket")
+        .where((F.col("node") != F.col("centre")) & (F.col("component") != F.col("picked.component")))
+        .select(F.col("node").alias("a"), F.col("picked.node").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -146,8 +169,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
     keys = linkable.join(nodes, ["node", "doc_id"], "left_semi").select("node", F.explode("bands").alias("bucket"))
-    shared = keys.distinct().groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(keys.distinct().join(shared, "bucket"), scratch_path(spark, "minhash-buckets"))
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(keys.join(shared, "bucket").distinct(), scratch_path(spark, "minhash-buckets"))
 
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     centres = (
@@ -171,21 +194,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     links = materialize(confirmed_links(stars, sets, percent), scratch_path(spark, "minhash-links"))
 
-    placed = members.join(connected_components(links), "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
-    )
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(split.where("low <> high"), "bucket").join(centres, "bucket").where("node <> centre")
-    others = placed.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    rest = (
-        placed.withColumnRenamed("node", "a")
-        .join(others, "bucket")
-        .where("component < component_b")
-        .select("a", "b")
-        .distinct()
-    )
-    more = materialize(confirmed_links(rest, sets, percent), scratch_path(spark, "minhash-links"))
-    found = connected_components(links.union(more))
+    found = connected_components(links)
+    turn = 0
+    while True:
+        turn += 1
+        more = materialize(
+            confirmed_links(_left_out_pairs(members, centres, found, turn), sets, percent),
+            scratch_path(spark, "minhash-links"),
+        )
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        found = connected_components(links)
 
     groups = nodes.join(found, "node", "left").withColumn("group_key", F.coalesce("component", "node"))
     firsts = groups.groupBy("group_key").agg(F.min("doc_id").alias("component_id"))

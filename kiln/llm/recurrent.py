@@ -94,20 +94,23 @@ def _run(model: Model, inputs: np.ndarray, starts: np.ndarray, state: np.ndarray
     return steps
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _chosen(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-softmax of each row's wanted column, and minus the softmax, made in place of ``scores``."""
+    rows = np.arange(len(wanted))
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[rows, wanted]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1, keepdims=True)
+    return own - np.log(total[:, 0]), np.divide(scores, -total, out=scores)
 
 
 def _output(model: Model, hidden: np.ndarray, words: np.ndarray, grads: Model | None) -> tuple:
     """Log-probability of each word after its hidden state and, if asked for, the gradients."""
     rows = np.arange(len(words))
-    group = words // CLASS_WORDS
-    by_class = _log_softmax(hidden @ model["class"] + model["class_bias"])
-    total = by_class[rows, group]
+    group = (words // CLASS_WORDS).astype(np.int16)
+    total, error = _chosen(hidden @ model["class"] + model["class_bias"], group)
     back = None
     if grads is not None:
-        error = -np.exp(by_class)
         error[rows, group] += 1
         grads["class"], grads["class_bias"] = hidden.T @ error, error.sum(axis=0)
         back = error @ model["class"].T
@@ -118,13 +121,12 @@ def _output(model: Model, hidden: np.ndarray, words: np.ndarray, grads: Model |
         at = order[borders[k] : borders[k + 1]]
         if not len(at):
             continue
-        inner = words[at] - k * CLASS_WORDS
-        within = _log_softmax(hidden[at] @ model["word"][k] + model["word_bias"][k])
-        total[at] += within[rows[: len(at)], inner]
+        inner, state = words[at] - k * CLASS_WORDS, hidden[at]
+        own, error = _chosen(state @ model["word"][k] + model["word_bias"][k], inner)
+        total[at] += own
         if grads is not None:
-            error = -np.exp(within)
             error[rows[: len(at)], inner] += 1
-            grads["word"][k], grads["word_bias"][k] = hidden[at].T @ error, error.sum(axis=0)
+            grads["word"][k], grads["word_bias"][k] = state.T @ error, error.sum(axis=0)
             back[at] += error @ model["word"][k].T
     return total, back
 
