@@ -454,14 +454,15 @@ def pagerank(
     g: Graph,
     reset: float = 0.15,
     tol: float = 0.01,
-    max_iter: int = 100,
+    max_iter: int | None = None,
     rounds_per_job: int = 4,
 ) -> DataFrame:
     """PageRank by synchronous rounds until no rank moves more than ``tol``.
 
     Ranks start at ``reset``; each round ``r(v) = reset + (1 - reset) *
     sum over edges u->v of r(u) / out_degree(u)``, parallel edges each passing
-    a share.  Final ranks are scaled to sum to the vertex count.
+    a share.  Final ranks are scaled to sum to the vertex count.  Fails if
+    ``max_iter`` rounds are given and do not suffice.
 
     The per-round join uses distinct pairs weighted by multiplicity.  Every
     vertex also gets a zero-weight self link, which carries its previous rank
@@ -482,8 +483,10 @@ def pagerank(
     )
     ranks = ids.select("id", F.lit(float(reset)).alias("rank"))
     done = 0
-    while done < max_iter:
-        steps = min(rounds_per_job, max_iter - done)
+    while True:
+        if max_iter is not None and done >= max_iter:
+            raise RuntimeError(f"PageRank still moved by more than {tol} after {max_iter} rounds")
+        steps = rounds_per_job if max_iter is None else min(rounds_per_job, max_iter - done)
         state = ranks.select("id", F.col("rank").alias("r0"))
         for j in range(1, steps + 1):
             carried = [f"r{i}" for i in range(j)] + [f"d{i}" for i in range(1, j)]

@@ -67,7 +67,11 @@ def trip_rules() -> dict:
 
 def load_trips_validated(spark: SparkSession, root: str) -> DataFrame:
     """Read trips with the declared schema, quarantine invalid rows, write the clean table."""
-    raw = spark.read.schema(TRIPS_SCHEMA).parquet(f"{root.rstrip('/')}/trips.parquet")
+    source = f"{root.rstrip('/')}/trips.parquet"
+    missing = set(TRIP_COLUMNS) - set(spark.read.parquet(source).columns)
+    if missing:
+        raise ValueError(f"{source} lacks the columns {sorted(missing)}")
+    raw = spark.read.schema(TRIPS_SCHEMA).parquet(source)
     path = scratch_path(spark, "trips-validated")
     write_validated(raw, trip_rules(), path)
     clean_table, quarantine_table = unique_name("trips_clean"), unique_name("trips_quarantine")
@@ -101,14 +105,13 @@ SELECT * EXCLUDE (rn) FROM (
 def station_daily_flow(spark: SparkSession, root: str) -> DataFrame:
     """Departures, arrivals and net inflow per station and day, for dock rebalancing.
 
-    Each trip counts once, by its latest loaded version, and only when that
-    version is valid.  A trip departs on its start day from its start station
+    Each trip counts once, by the latest loaded of its valid versions.  A trip departs on its start day from its start station
     and arrives on its end day at its end station; both ends come from one
     aggregation over the trips.
     """
     rows = spark.read.schema(TRIPS_SCHEMA).parquet(f"{root.rstrip('/')}/trips.parquet")
-    latest = latest_versions(rows, ["trip_id"], "loaded_at")
-    ends = latest.where(reject_reason(trip_rules()).isNull()).select(
+    latest = latest_versions(rows.where(reject_reason(trip_rules()).isNull()), ["trip_id"], "loaded_at")
+    ends = latest.select(
         F.explode(
             F.array(
                 F.struct(F.col("start_station").alias("station"), F.to_date("start_date").alias("day"), F.lit(0).alias("arrival")),
@@ -127,10 +130,10 @@ def station_daily_flow(spark: SparkSession, root: str) -> DataFrame:
 
 
 STATION_DAILY_FLOW_SQL = """
-WITH latest AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn FROM trips) WHERE rn = 1
+WITH sound AS (
+  SELECT * FROM trips WHERE duration >= 0 AND coalesce(end_date >= start_date, true)
 ), valid AS (
-  SELECT * FROM latest WHERE duration IS NOT NULL AND duration >= 0 AND NOT (end_date < start_date)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn FROM sound) WHERE rn = 1
 ), ends AS (
   SELECT start_station AS station, CAST(start_date AS DATE) AS day, 0 AS arrival FROM valid
   UNION ALL

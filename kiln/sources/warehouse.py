@@ -27,6 +27,8 @@ def create_table(spark: SparkSession, name: str, schema_ddl: str, location: str,
 def load_into_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Append rows to an existing table, matching its columns by position."""
     target = spark.table(name)
+    if len(rows.columns) != len(target.columns):
+        raise ValueError(f"{name} has {len(target.columns)} columns, the rows have {len(rows.columns)}")
     casted = rows.select(
         *[F.col(src).cast(field.dataType).alias(field.name) for src, field in zip(rows.columns, target.schema.fields)]
     )

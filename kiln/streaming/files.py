@@ -40,6 +40,9 @@ def _session_partitions(spark: SparkSession, partitions: int | None):
     finally:
         spark.conf.set(key, before)
 
+#: File age limit that no file reaches: copied and restored files keep old modification times.
+ANY_AGE = "36500d"
+
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
     """Start a stream query, with ``partitions`` shuffle/state partitions if given."""
@@ -77,7 +80,7 @@ def run_file_batches(
 
     reader = spark.readStream.format(fmt).option("maxFilesPerTrigger", files_per_batch).option(
         "recursiveFileLookup", "true"
-    )
+    ).option("maxFileAge", ANY_AGE)
     if schema is not None:
         reader = reader.schema(schema)
     writer = (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kiln.functions.text import space_pieces
+from kiln.functions.times import wall_clock_second
 
 
 def word_counts_per_second(lines: DataFrame, value_col: str, time_col: str) -> DataFrame:
@@ -24,7 +25,7 @@ def word_counts_per_second(lines: DataFrame, value_col: str, time_col: str) -> D
     """
     return (
         lines.select(
-            F.date_trunc("second", F.col(time_col)).cast("timestamp_ntz").alias("batch_start"),
+            wall_clock_second(time_col).alias("batch_start"),
             F.explode(space_pieces(value_col)).alias("word"),
         )
         .groupBy("batch_start", "word")

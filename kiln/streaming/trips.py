@@ -13,10 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.times import wall_clock_hour
 from kiln.operators.validate import reject_reason
-from kiln.streaming.files import start_query
-
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+from kiln.streaming.files import ANY_AGE, start_query
 
 
 def _trip_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -24,6 +23,7 @@ def _trip_stream(spark: SparkSession, source: str, schema: str, files_per_batch:
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
         .parquet(source)
     )
 
@@ -36,32 +36,35 @@ def land_trips(
     checkpoint: str,
     sink: str,
     files_per_batch: int = 1,
-    watermark: str = "1 day",
     partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Land trip files into ``status=clean`` and ``status=quarantine`` under ``sink``.
 
-    Exact re-deliveries (same ``trip_id`` and ``loaded_at``) are dropped by a
-    streaming de-duplication whose state is bounded by a watermark on
-    ``loaded_at``; rows breaking any of ``rules`` go to quarantine with a
-    reason.  ``partitions`` sets the de-duplication state's partition count.  One write per batch, partitioned by status and ``batch_id`` and
+    Exact re-deliveries (same ``trip_id`` and ``loaded_at``) are dropped by
+    comparison with the batch itself and with the landed rows of the same load
+    days, so files may arrive in any order and no row is lost; rows breaking any of ``rules`` go to quarantine with a
+    reason.  ``partitions`` sets the shuffle partition count.  One write per
+    batch, partitioned by status, load day and ``batch_id`` and
     overwriting only that batch, makes a replayed batch idempotent.
     """
-    # Watermarks need a TIMESTAMP column; read the wall-clock load time as UTC
-    # so the conversion is one-to-one.
-    event_time = F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, loaded_at)"))
-    stream = (
-        _trip_stream(spark, source, schema, files_per_batch)
-        .withColumn("_event_time", event_time)
-        .withWatermark("_event_time", watermark)
-        .dropDuplicates(["trip_id", "loaded_at", "_event_time"])
-        .drop("_event_time")
-    )
+    stream = _trip_stream(spark, source, schema, files_per_batch)
+    keys = ["trip_id", "loaded_at"]
     reason = reject_reason(rules)
 
     def _write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(keys).withColumn("load_day", F.to_date("loaded_at"))
+        if batch_id:
+            days = [row["load_day"] for row in fresh.select("load_day").distinct().collect()]
+            landed = (
+                batch.sparkSession.read.schema(f"{schema}, load_day DATE, batch_id BIGINT")
+                .parquet(sink)
+                .where((F.col("batch_id") != batch_id) & (F.col("load_day").isin(days) | F.col("load_day").isNull()))
+                .select(*[F.col(key).alias(f"landed_{key}") for key in keys])
+            )
+            same = [F.col(key).eqNullSafe(F.col(f"landed_{key}")) for key in keys]
+            fresh = fresh.join(landed, same, "left_anti")
         (
-            batch.withColumns(
+            fresh.withColumns(
                 {
                     "reject_reason": reason,
                     "status": F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantine")),
@@ -70,7 +73,7 @@ def land_trips(
             )
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("status", "batch_id")
+            .partitionBy("status", "load_day", "batch_id")
             .parquet(sink)
         )
 
@@ -84,8 +87,8 @@ def land_trips(
     if query.exception() is not None:
         raise query.exception()
     stored = spark.read.parquet(sink)
-    clean = stored.where(F.col("status") == "clean").drop("status", "reject_reason", "batch_id")
-    quarantine = stored.where(F.col("status") == "quarantine").drop("status", "batch_id")
+    clean = stored.where(F.col("status") == "clean").drop("status", "reject_reason", "load_day", "batch_id")
+    quarantine = stored.where(F.col("status") == "quarantine").drop("status", "load_day", "batch_id")
     return clean, quarantine
 
 
@@ -113,7 +116,7 @@ def hourly_routes(
     stream = _trip_stream(spark, source, schema, files_per_batch)
     version = F.struct(
         F.col("loaded_at"),
-        F.date_trunc("HOUR", F.col("start_date")).cast("timestamp_ntz").alias("start_hour"),
+        wall_clock_hour("start_date").alias("start_hour"),
         F.col("start_station"),
         F.col("end_station"),
     )
