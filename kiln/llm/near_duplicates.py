@@ -28,6 +28,8 @@ from kiln.session import materialize, scratch_path
 SHINGLE_WORDS = 5
 BANDS = 64
 BINS_PER_BAND = 6
+#: Remainders of doc_ids told apart when texts are picked for confirmation; a power of two.
+ID_SLOTS = 1 << 20
 _BINS = BANDS * BINS_PER_BAND
 _RNG = np.random.default_rng(11)
 #: For each bin, its own random order of all bins.
@@ -111,6 +113,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), _lists(sets)], names=["node", "shingles"])
 
 
+def _possible_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Pass over most rows of ``docs`` whose doc_id is not in ``wanted``, so that their texts are not shuffled.
+
+    The table of id remainders has a fixed size; the join that follows is exact.
+    """
+    held = np.zeros(ID_SLOTS, bool)
+    held[[row[0] for row in wanted.select(F.pmod("doc_id", F.lit(ID_SLOTS))).distinct().collect()]] = True
+
+    def pass_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(held[ids & (ID_SLOTS - 1)]))
+
+    return docs.where("doc_id IS NOT NULL").mapInArrow(pass_over, "doc_id long, text string")
+
+
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets have a Jaccard similarity of ``percent`` or more."""
     both = (
@@ -186,7 +204,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     wanted = materialize(nodes.join(company, "node", "left_semi"), scratch_path(spark, "minhash-candidates"))
     sets = materialize(
-        docs.join(wanted, "doc_id")
+        _possible_rows(docs, wanted)
+        .join(wanted, "doc_id")
         .select("node", "text")
         .mapInArrow(_sets, "node long, shingles array<long>")
         .dropDuplicates(["node"]),
