@@ -7,7 +7,6 @@ works on the whole table with production settings and returns the full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kiln.llm import (
     decontamination,
