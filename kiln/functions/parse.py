@@ -14,6 +14,8 @@ SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Money text: optional '$', digits with optional thousands commas, optional
 # point with up to two decimals.
 MONEY_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{0,2})?\z"
+# An optional sign and ASCII decimal digits with at most one point.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Leading or trailing Unicode white space.
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+\z"
 
@@ -44,6 +46,12 @@ def parse_long_strict(c: str | Column, what: str = "value") -> Column:
     ).cast("bigint")
 
 
+def parse_double(c: str | Column) -> Column:
+    """Text to DOUBLE: surrounding spaces ignored, plain decimal notation only; other text gives NULL."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
 def parse_money(c: str | Column, precision: int = 12, scale: int = 2) -> Column:
     """Dollar text such as ``$1,204.55`` to DECIMAL; other text gives NULL."""
     t = strip_space(c)

@@ -119,7 +119,13 @@ def save_graph(g: Graph, path: str) -> tuple[str, str]:
 
 
 def route_counts(g: Graph) -> DataFrame:
-    """One row per distinct directed pair: ``src, dst, count`` (edge multiplicity)."""
+    """One row per distinct directed pair: ``src, dst, count`` (edge multiplicity).
+
+    Edges that already have a ``count`` column, such as those of a graph built
+    from stored route counts, stand for that many parallel edges.
+    """
+    if "count" in g.edges.columns:
+        return g.edges.groupBy("src", "dst").agg(F.sum("count").alias("count"))
     return g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -176,8 +182,8 @@ def degree_ratio(g: Graph, k: int | None = 10) -> DataFrame:
 
 def pagerank_edge_weights(g: Graph) -> DataFrame:
     """Distinct pairs with ``weight = 1 / out_degree(src)`` (parallel edges counted in the degree)."""
-    pairs = g.edges.select("src", "dst").distinct()
-    outs = out_degrees(g).withColumnRenamed("id", "src")
+    pairs = route_counts(g)
+    outs = pairs.groupBy("src").agg(F.sum("count").alias("out_degree"))
     return pairs.join(outs, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("weight")
     )
@@ -255,13 +261,14 @@ def directed_cycles3(g: Graph) -> DataFrame:
     """All matches of the motif ``a -> b -> c -> a`` with their edge multiplicity.
 
     One row per ordered triple whose three directed pairs all exist;
-    ``matches = m(a,b) * m(b,c) * m(c,a)``.  Vertices need not be distinct,
+    ``matches = m(a,b) * m(b,c) * m(c,a)``, exact as DECIMAL(38,0).  Vertices need not be distinct,
     so every rotation is its own row and self-loops match.  Distinct triples
     come from the oriented triangle listing, triples with a repeated vertex
     from two-cycles and self-loops, which avoids enumerating all two-step
     paths through a hub.
     """
     rc = route_counts(g)
+    rc = rc.withColumn("count", F.col("count").cast("decimal(20,0)"))
     m = rc.select(F.col("src").alias("p"), F.col("dst").alias("q"), F.col("count").alias("m"))
 
     # Three distinct vertices: both cyclic directions of each triangle, all rotations.

@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,6 +150,26 @@ def random_forest(train: DataFrame, test: DataFrame, label: str, features: Seque
     return _indexed_classifier(est, train, test, label, features, keep)
 
 
+def event_risk(rows: DataFrame, event: str, training: Column, features: Sequence[str],
+               num_trees: int = 20, max_depth: int = 5, least_rows: int = 100, seed: int = 7) -> DataFrame:
+    """Add ``risk``, the estimated probability that the boolean column ``event`` is true.
+
+    A forest learns from the rows where ``training`` holds; each leaf gives its
+    share of events.  Leaves hold at least ``least_rows`` rows, and one part in
+    a hundred of each estimate comes from the share over all training rows, so
+    no risk is exactly 0 or 1 while both outcomes occur.
+    """
+    ready = assemble_features(rows, features).withColumn("_event", F.col(event).cast("double"))
+    train = ready.where(training)
+    forest = RandomForestRegressor(
+        featuresCol=FEATURES, labelCol="_event", predictionCol="_share", numTrees=num_trees, maxDepth=max_depth,
+        minInstancesPerNode=least_rows, featureSubsetStrategy="all", seed=seed,
+    )
+    overall = train.agg(F.avg("_event")).first()[0]
+    scored = forest.fit(train).transform(ready)
+    return scored.withColumn("risk", 0.99 * F.col("_share") + 0.01 * F.lit(overall)).drop(FEATURES, "_event", "_share")
+
+
 # -------------------------------------------------------------- metrics
 
 

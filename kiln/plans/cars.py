@@ -4,12 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kiln.functions.parse import parse_double
 from kiln.operators import ml
 from kiln.operators.relational import binary_label
 from kiln.session import read_table
+from kiln.sources import files
 
 FEATURES = ["length", "width", "height"]
 
+#: Columns of a listings file, in order.
+LISTING_SCHEMA = (
+    "car_id BIGINT, symboling INT, normalized_losses STRING, make STRING, fuel_type STRING, aspiration STRING, "
+    "num_of_doors STRING, body_style STRING, drive_wheels STRING, engine_location STRING, wheel_base DOUBLE, "
+    "length DOUBLE, width DOUBLE, height DOUBLE, curb_weight INT, engine_type STRING, num_of_cylinders STRING, "
+    "engine_size INT, fuel_system STRING, bore STRING, stroke STRING, compression_ratio DOUBLE, horsepower STRING, "
+    "peak_rpm STRING, city_mpg INT, highway_mpg INT, price STRING"
+)
+#: Measures that are delivered as text, with marks such as ``?`` where they are unknown.
+TEXT_MEASURES = ["normalized_losses", "bore", "stroke", "horsepower", "peak_rpm", "price"]
+
+
+def load_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Car listings from CSV files with a header, typed for models; unknown measures are NULL."""
+    cars = files.read_csv_exact(spark, path, LISTING_SCHEMA)
+    return cars.withColumns({name: parse_double(name) for name in TEXT_MEASURES})
+
 
 def _cars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "cars").select("car_id", "wheel_base", "num_of_doors", *FEATURES)

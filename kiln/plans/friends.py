@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.parse import parse_id_list
@@ -34,6 +34,33 @@ def mutual_friends(spark: SparkSession, root: str) -> DataFrame:
     return G.mutual_friends(friend_lists(spark, root), "user_id", "friends")
 
 
+def friend_suggestions(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+    """Up to ``most`` accounts per user that the user's friends list but the user does not.
+
+    Accounts listed by more of the friends come first, ties by smaller id.  The
+    user's own list travels along as marked rows, so one aggregation both counts
+    the friends and leaves known accounts out.
+    """
+    links = G.adjacency_edges(friend_lists(spark, root), "user_id", "friends").distinct()
+    introduced = links.withColumnRenamed("dst", "friend").join(
+        links.select(F.col("src").alias("friend"), "dst"), "friend"
+    )
+    candidates = (
+        introduced.where("src <> dst")
+        .select("src", "dst", F.lit(1).alias("common"), F.lit(False).alias("known"))
+        .union(links.select("src", "dst", F.lit(0), F.lit(True)))
+        .groupBy("src", "dst")
+        .agg(F.sum("common").alias("common"), F.bool_or("known").alias("known"))
+        .where("NOT known")
+    )
+    best = Window.partitionBy("src").orderBy(F.desc("common"), "dst")
+    return (
+        candidates.withColumn("position", F.row_number().over(best))
+        .where(F.col("position") <= most)
+        .select(F.col("src").alias("user_id"), "position", F.col("dst").alias("suggested_id"), "common")
+    )
+
+
 _LISTS = """
 lists AS (
   SELECT user_id,
@@ -65,3 +92,13 @@ walk(user_id, depth) AS (
 )
 SELECT user_id, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY user_id
 """
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH {_LISTS},
+e AS (SELECT DISTINCT user_id AS s, unnest(friends) AS d FROM lists),
+c AS (
+  SELECT a.s, b.d, count(*) AS common FROM e a JOIN e b ON a.d = b.s
+  WHERE a.s <> b.d AND NOT EXISTS (SELECT 1 FROM e k WHERE k.s = a.s AND k.d = b.d) GROUP BY ALL
+), r AS (SELECT *, CAST(row_number() OVER (PARTITION BY s ORDER BY common DESC, d) AS INTEGER) AS position FROM c)
+SELECT s AS user_id, position, d AS suggested_id, common FROM r WHERE position <= 10
+"""

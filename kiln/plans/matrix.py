@@ -23,6 +23,11 @@ def matrix_multiply(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Matrix cells from headerless text lines ``tag,row,column,value``; a malformed line fails the load."""
+    return files.read_delimited(spark, path, "tag STRING, i BIGINT, j BIGINT, v DOUBLE", allow_empty=False)
+
+
 MATRIX_MULTIPLY_SQL = """
 WITH m AS (SELECT i, j, sum(v) AS v FROM matrix_cells WHERE tag = 'M' GROUP BY 1, 2),
      n AS (SELECT i, j, sum(v) AS v FROM matrix_cells WHERE tag = 'N' GROUP BY 1, 2)

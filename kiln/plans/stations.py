@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.text import concat_strict
 from kiln.operators import graph as G
-from kiln.session import read_table, scratch_path
+from kiln.session import materialize, read_table, scratch_path
 
 HUB = "Harbor Gate Transit Center"
 DEPOT = "Quarry Lane Depot"
@@ -36,6 +36,19 @@ def station_graph(spark: SparkSession, root: str) -> G.Graph:
     )
 
 
+def route_graph(spark: SparkSession, root: str) -> G.Graph:
+    """The station graph with one edge per route and its number of trips as ``count``.
+
+    The trips are read once; all further steps work on the stored routes.
+    """
+    trips = read_table(spark, root, "trips")
+    routes = trips.groupBy("start_station", "end_station").agg(F.count(F.lit(1)).alias("count"))
+    return G.build_graph(
+        read_table(spark, root, "stations"), materialize(routes, scratch_path(spark, "routes")),
+        id_col="name", src_col="start_station", dst_col="end_station", prefer_col="station_id",
+    )
+
+
 def build_station_graph(spark: SparkSession, root: str) -> DataFrame:
     """Vertex table of the station graph; both tables stay cached for later queries."""
     g = station_graph(spark, root).persist()
@@ -80,25 +93,32 @@ def degree_ratio_top(spark: SparkSession, root: str) -> DataFrame:
 
 def triangle_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Directed three-station cycles with the number of edge triples realising each."""
-    return G.directed_cycles3(station_graph(spark, root))
+    cycles = G.directed_cycles3(route_graph(spark, root))
+    return cycles.withColumn("matches", F.col("matches").cast("bigint"))
+
+
+def triangle_cycles_top(spark: SparkSession, root: str) -> DataFrame:
+    """The five directed three-station cycles that the most combinations of trips realise."""
+    cycles = G.directed_cycles3(route_graph(spark, root))
+    return cycles.orderBy(F.desc("matches"), "a", "b", "c").limit(5)
 
 
 def triangle_count(spark: SparkSession, root: str) -> DataFrame:
-    return G.triangle_count(station_graph(spark, root))
+    return G.triangle_count(route_graph(spark, root))
 
 
 def shortest_paths_landmarks(spark: SparkSession, root: str) -> DataFrame:
     """Hops from every station to each landmark station along trip direction."""
-    return G.shortest_paths(station_graph(spark, root), list(LANDMARKS))
+    return G.shortest_paths(route_graph(spark, root), list(LANDMARKS))
 
 
 def pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank, reset 0.15, until no rank moves more than 0.01, scaled to sum to N."""
-    return G.pagerank(station_graph(spark, root), reset=0.15, tol=0.01)
+    return G.pagerank(route_graph(spark, root), reset=0.15, tol=0.01)
 
 
 def pagerank_edge_weights(spark: SparkSession, root: str) -> DataFrame:
-    return G.pagerank_edge_weights(station_graph(spark, root))
+    return G.pagerank_edge_weights(route_graph(spark, root))
 
 
 def bfs_hub_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +133,7 @@ def bfs_hub_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def label_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Community labels after five synchronous rounds over trip edges."""
-    return G.label_propagation(station_graph(spark, root), rounds=5)
+    return G.label_propagation(route_graph(spark, root), rounds=5)
 
 
 # SQL statements of the same results over the raw ``stations`` and ``trips`` tables.
@@ -172,6 +192,13 @@ SELECT ab.p AS a, bc.p AS b, ca.p AS c, ab.m * bc.m * ca.m AS matches
 FROM m ab JOIN m bc ON ab.q = bc.p JOIN m ca ON bc.q = ca.p AND ca.q = ab.p
 """
 
+TRIANGLE_CYCLES_TOP_SQL = """
+WITH m AS (SELECT start_station AS p, end_station AS q, count(*)::HUGEINT AS m FROM trips GROUP BY 1, 2)
+SELECT ab.p AS a, bc.p AS b, ca.p AS c, ab.m * bc.m * ca.m AS matches
+FROM m ab JOIN m bc ON ab.q = bc.p JOIN m ca ON bc.q = ca.p AND ca.q = ab.p
+ORDER BY matches DESC, a, b, c LIMIT 5
+"""
+
 TRIANGLE_COUNT_SQL = """
 WITH e AS (
   SELECT DISTINCT least(start_station, end_station) AS x, greatest(start_station, end_station) AS y

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.validate import reject_reason, write_validated
-from kiln.session import read_table, scratch_path, unique_name
+from kiln.session import materialize, read_table, scratch_path, unique_name
 from kiln.sources.warehouse import latest_versions, merge_latest
 
 # HyperLogLog sketch size (log2 of buckets): 2^14 buckets give about 0.8%
@@ -102,6 +102,66 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+def valid_trips(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` of every trip, each trip once by the latest loaded of its valid versions."""
+    rows = read_table(spark, root, "trips").where(reject_reason(trip_rules()).isNull())
+    return latest_versions(rows.select("trip_id", "loaded_at", *columns), ["trip_id"], "loaded_at").drop("loaded_at")
+
+
+def route_duration_stats(spark: SparkSession, root: str, least_trips: int = 30) -> DataFrame:
+    """Median and 90th-percentile duration of each route with at least ``least_trips`` trips.
+
+    Trips are first counted per route and duration, so a busy route is sorted
+    by its distinct durations and not by its trips.  Both values are durations
+    that occur: those at positions n/2 and 9n/10, rounded up.
+    """
+    route = ["start_station", "end_station"]
+    counts = valid_trips(spark, root, *route, "duration").groupBy(*route, "duration").agg(F.count("*").alias("trips"))
+    whole = Window.partitionBy(*route)
+    placed = counts.select(
+        *route,
+        "duration",
+        F.sum("trips").over(whole).alias("n"),
+        F.sum("trips").over(whole.orderBy("duration")).alias("up_to"),
+    ).where(F.col("n") >= least_trips)
+    return placed.groupBy(*route).agg(
+        F.max("n").alias("n"),
+        F.min(F.when(2 * F.col("up_to") >= F.col("n"), F.col("duration"))).alias("p50"),
+        F.min(F.when(10 * F.col("up_to") >= 9 * F.col("n"), F.col("duration"))).alias("p90"),
+    )
+
+
+def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of bikes between rides: the next trip starts elsewhere than the last one ended.
+
+    Each bike's trips are compared in order of start, first within a day and
+    then from the end of one day of use to the start of the next, so that no
+    task has to sort all trips of one bike.
+    """
+    rides = valid_trips(spark, root, "bike_id", "start_date", "start_station", "end_station").select(
+        "bike_id",
+        F.to_date("start_date").alias("day"),
+        F.struct("start_date", "trip_id").alias("place"),
+        F.trim("start_station").alias("start"),
+        F.trim("end_station").alias("end"),
+    )
+    rides = materialize(rides, scratch_path(spark, "rides"))
+    in_day = Window.partitionBy("bike_id", "day").orderBy("place")
+    within = rides.select("bike_id", F.lag("end").over(in_day).alias("from_station"), F.col("start").alias("to_station"))
+    days = rides.groupBy("bike_id", "day").agg(
+        F.min_by("start", "place").alias("to_station"), F.max_by("end", "place").alias("last_end")
+    )
+    by_day = Window.partitionBy("bike_id").orderBy("day")
+    between = days.select("bike_id", F.lag("last_end").over(by_day).alias("from_station"), "to_station")
+    moves = within.union(between).where("from_station <> to_station")
+    return (
+        moves.groupBy("from_station", "to_station", "bike_id")
+        .agg(F.count("*").alias("moves"))
+        .groupBy("from_station", "to_station")
+        .agg(F.sum("moves").alias("moves"), F.count("*").alias("bikes"))
+    )
+
+
 def station_daily_flow(spark: SparkSession, root: str) -> DataFrame:
     """Departures, arrivals and net inflow per station and day, for dock rebalancing.
 
@@ -143,3 +203,41 @@ SELECT station, day, CAST(sum(1 - arrival) AS BIGINT) AS departures, CAST(sum(ar
        CAST(sum(arrival) - sum(1 - arrival) AS BIGINT) AS net_inflow
 FROM ends GROUP BY station, day
 """
+
+_VALID_TRIPS = """
+valid AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn
+    FROM trips WHERE duration >= 0 AND coalesce(end_date >= start_date, true)
+  ) WHERE rn = 1
+)"""
+
+ROUTE_DURATION_STATS_SQL = f"""
+WITH {_VALID_TRIPS}, placed AS (
+  SELECT start_station, end_station, duration,
+         row_number() OVER (PARTITION BY start_station, end_station ORDER BY duration) AS place,
+         count(*) OVER (PARTITION BY start_station, end_station) AS n
+  FROM valid
+)
+SELECT start_station, end_station, n, max(duration) FILTER (place = (n + 1) // 2) AS p50,
+       max(duration) FILTER (place = (9 * n + 9) // 10) AS p90
+FROM placed WHERE n >= 30 GROUP BY ALL
+"""
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH {_VALID_TRIPS}, rides AS (
+  SELECT bike_id, trim(start_station, ' ') AS to_station,
+         lag(trim(end_station, ' ')) OVER (PARTITION BY bike_id ORDER BY start_date, trip_id) AS from_station
+  FROM valid
+)
+SELECT from_station, to_station, count(*) AS moves, count(DISTINCT bike_id) AS bikes
+FROM rides WHERE from_station <> to_station GROUP BY ALL
+"""
+
+BIKES_AT_STATIONS_SQL = f"""
+WITH {_VALID_TRIPS}, last AS (
+  SELECT bike_id, end_station, row_number() OVER (PARTITION BY bike_id ORDER BY end_date DESC, trip_id DESC) AS place
+  FROM valid
+)
+SELECT trim(end_station, ' ') AS station, count(*) AS bikes FROM last WHERE place = 1 GROUP BY ALL
+"""

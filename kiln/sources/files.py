@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,9 +24,26 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     return spark.read.options(header=True, inferSchema=True, sep=sep).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
-    """Headerless positional records with a declared schema; quotes are not special."""
-    return spark.read.schema(schema).options(sep=sep, quote="\u0000", header=False).csv(path)
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", allow_empty: bool = True
+) -> DataFrame:
+    """Headerless positional records with a declared schema; quotes are not special.
+
+    A line with another number of fields, or with a field that is not of its
+    column's type, fails the job.  Empty fields of typed columns are NULL if
+    ``allow_empty``, else they fail the job too.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    columns = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
+    parts = F.split("value", re.escape(sep), -1)
+    typed = [F.get(parts, k).try_cast(column.dataType) for k, column in enumerate(columns)]
+    sound = F.size(parts) == len(columns)
+    for k, value in enumerate(typed):
+        sound = sound & (value.isNotNull() | ((F.get(parts, k) == "") & F.lit(allow_empty)))
+    failed = F.raise_error(F.concat(F.lit("malformed line: "), F.col("value"))).cast("boolean")
+    return lines.where(F.when(sound, F.lit(True)).otherwise(failed)).select(
+        *[value.alias(column.name) for value, column in zip(typed, columns, strict=True)]
+    )
 
 
 def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:

@@ -1,9 +1,8 @@
 """Streaming jobs over delivered trip records, read in load order.
 
 ``land_trips`` drops exact re-deliveries and quarantines invalid rows;
-``hourly_routes`` keeps each trip's latest loaded version in streaming state
-and counts trips per start hour and route from it, so a corrected version
-moves the trip from its old group to its new one.
+``hourly_routes`` counts trips per start hour and route and ``bikes_at_stations``
+tells where the bikes stand, both from a log of the trip versions that arrived.
 """
 
 from __future__ import annotations
@@ -92,49 +91,41 @@ def land_trips(
     return clean, quarantine
 
 
-def hourly_routes(
+def latest_trips(
     spark: SparkSession,
     source: str,
     schema: str,
     checkpoint: str,
     sink: str,
+    columns: Mapping[str, Column],
+    rules: Mapping[str, Column] | None = None,
     files_per_batch: int = 1,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Trips per ``(start_hour, start_station, end_station)``, each trip by its latest version.
-
-    A streaming aggregation keyed by ``trip_id`` keeps each trip's latest
-    loaded version in the state store (update mode), so a corrected version
-    replaces the earlier one and a late row still lands in its start hour.
-    Each micro-batch writes the trips whose latest version it changed to a
-    changelog partitioned by ``batch_id`` (a replayed batch overwrites its own
-    partition).  The counts are folded from the changelog: the last version
-    of every trip, counted per route and hour.  The checkpoint holds the state,
-    so a restart neither loses nor double-counts rows.  ``partitions`` sets the
-    number of state partitions, fixed by the first run of a checkpoint.
+    """Log the trip versions that arrive and return ``trip_id``, ``loaded_at`` and ``columns`` of each version.
+
+    Each micro-batch writes the latest version of each of its trips to its own
+    part of the log under ``sink``, without rows that break any of ``rules``.  A
+    replayed batch overwrites its own part and a restart goes on after the last
+    one, so rows are neither lost nor counted twice.  Nothing is kept in stream
+    state.  A trip that arrived in several batches has several versions here;
+    readers take the one loaded last.
     """
     stream = _trip_stream(spark, source, schema, files_per_batch)
-    version = F.struct(
-        F.col("loaded_at"),
-        wall_clock_hour("start_date").alias("start_hour"),
-        F.col("start_station"),
-        F.col("end_station"),
-    )
-    latest = stream.groupBy("trip_id").agg(F.max_by(version, F.col("loaded_at")).alias("v"))
+    version = F.struct("loaded_at", *[value.alias(name) for name, value in columns.items()])
 
     def _write(batch: DataFrame, batch_id: int) -> None:
+        sound = batch.where(reject_reason(rules).isNull()) if rules else batch
         (
-            batch.select("trip_id", "v.*")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            sound.groupBy("trip_id")
+            .agg(F.max_by(version, "loaded_at").alias("v"))
+            .select("trip_id", "v.*")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink)
+            .parquet(f"{sink}/batch_id={batch_id}")
         )
 
     writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_write)
+        stream.writeStream.foreachBatch(_write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
@@ -142,7 +133,60 @@ def hourly_routes(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return route_counts_from_changelog(spark.read.parquet(sink))
+    return spark.read.parquet(sink)
+
+
+def hourly_routes(
+    spark: SparkSession,
+    source: str,
+    schema: str,
+    checkpoint: str,
+    sink: str,
+    files_per_batch: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Trips per ``(start_hour, start_station, end_station)``, each trip by its latest version.
+
+    A corrected version moves its trip from the old group to the new one, and a
+    late row still counts in its start hour.
+    """
+    columns = {
+        "start_hour": wall_clock_hour("start_date"),
+        "start_station": F.col("start_station"),
+        "end_station": F.col("end_station"),
+    }
+    return route_counts_from_changelog(
+        latest_trips(spark, source, schema, checkpoint, sink, columns, None, files_per_batch, partitions)
+    )
+
+
+def bikes_at_stations(
+    spark: SparkSession,
+    source: str,
+    schema: str,
+    rules: Mapping[str, Column],
+    checkpoint: str,
+    sink: str,
+    files_per_batch: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number of bikes at each station: ``station``, ``bikes``.
+
+    A bike stands where its trip with the latest ``end_date`` ended, ties by
+    the greatest ``trip_id``.  Each trip counts by its latest version that
+    breaks none of ``rules``, so late and corrected rows can move a bike, also
+    back to where an earlier trip ended.
+    """
+    columns = {
+        "bike_id": F.col("bike_id"),
+        "end_date": F.col("end_date"),
+        "station": F.trim("end_station"),
+    }
+    versions = latest_trips(spark, source, schema, checkpoint, sink, columns, rules, files_per_batch, partitions)
+    trip = F.struct("bike_id", "end_date", "trip_id", "station")
+    trips = versions.groupBy("trip_id").agg(F.max_by(trip, "loaded_at").alias("trip")).select("trip.*")
+    places = trips.groupBy("bike_id").agg(F.max_by("station", F.struct("end_date", "trip_id")).alias("station"))
+    return places.groupBy("station").agg(F.count("*").alias("bikes"))
 
 
 def route_counts_from_changelog(changes: DataFrame) -> DataFrame:
