@@ -78,57 +78,75 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _run(model: Model, inputs: np.ndarray, starts: np.ndarray, state: np.ndarray) -> list[tuple]:
-    """States before and after each step, with the gates."""
+def _run(model: Model, inputs: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """States before and after each step, with the gates, the proposed states and their recurrent parts."""
     entry, recurrent = model["input"][inputs], model["state"]
-    steps = []
+    live = ~starts[:, :, None]
+    before, after, new, inner = np.empty((4, *inputs.shape, HIDDEN), np.float32)
+    gates = np.empty((*inputs.shape, 2 * HIDDEN), np.float32)
     for t in range(len(inputs)):
-        state = np.where(starts[t][:, None], np.float32(0), state)
-        inner = state @ recurrent
-        gates = _sigmoid(entry[t, :, : 2 * HIDDEN] + inner[:, : 2 * HIDDEN])
-        reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(entry[t, :, 2 * HIDDEN :] + reset * inner[:, 2 * HIDDEN :])
-        after = new + keep * (state - new)
-        steps.append((state, after, reset, keep, new, inner[:, 2 * HIDDEN :]))
-        state = after
-    return steps
-
-
-def _chosen(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-softmax of each row's wanted column, and minus the softmax, made in place of ``scores``."""
+        np.multiply(state, live[t], out=before[t])
+        through = before[t] @ recurrent
+        inner[t] = through[:, 2 * HIDDEN :]
+        gates[t] = _sigmoid(entry[t, :, : 2 * HIDDEN] + through[:, : 2 * HIDDEN])
+        reset, keep = gates[t, :, :HIDDEN], gates[t, :, HIDDEN:]
+        np.tanh(entry[t, :, 2 * HIDDEN :] + reset * inner[t], out=new[t])
+        state = np.add(new[t], keep * (before[t] - new[t]), out=after[t])
+    return before, after, gates, new, inner
+
+
+def _exponents(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Scores of all choices, shifted so that their exponentials neither overflow nor all vanish."""
+    reach = np.abs(weights).sum(axis=0)  # hidden values lie between -1 and 1
+    most = (bias + reach).max()
+    scores = hidden @ weights
+    if most - (bias - reach).max() < 60:
+        scores += bias - most
+    else:
+        scores += bias
+        scores -= scores.max(axis=1, keepdims=True)
+    return scores
+
+
+def _chosen(scores: np.ndarray, wanted: np.ndarray, with_error: bool) -> np.ndarray:
+    """Log-softmax of each row's wanted column; ``scores`` becomes its gradient if asked for."""
     rows = np.arange(len(wanted))
-    scores -= scores.max(axis=1, keepdims=True)
     own = scores[rows, wanted]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=1, keepdims=True)
-    return own - np.log(total[:, 0]), np.divide(scores, -total, out=scores)
+    total = scores @ np.ones(scores.shape[1], np.float32)
+    if with_error:
+        scores *= (-1 / total)[:, None]
+        scores[rows, wanted] += 1
+    return own - np.log(total)
 
 
 def _output(model: Model, hidden: np.ndarray, words: np.ndarray, grads: Model | None) -> tuple:
     """Log-probability of each word after its hidden state and, if asked for, the gradients."""
-    rows = np.arange(len(words))
+    learn = grads is not None
     group = (words // CLASS_WORDS).astype(np.int16)
-    total, error = _chosen(hidden @ model["class"] + model["class_bias"], group)
-    back = None
-    if grads is not None:
-        error[rows, group] += 1
+    order = np.argsort(group, kind="stable")
+    hidden, words, group = hidden[order], words[order], group[order]
+    error = _exponents(hidden, model["class"], model["class_bias"])
+    total = _chosen(error, group, learn)
+    if learn:
         grads["class"], grads["class_bias"] = hidden.T @ error, error.sum(axis=0)
         back = error @ model["class"].T
         grads["word"], grads["word_bias"] = np.zeros_like(model["word"]), np.zeros_like(model["word_bias"])
-    order = np.argsort(group, kind="stable")
-    borders = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
-        at = order[borders[k] : borders[k + 1]]
-        if not len(at):
-            continue
-        inner, state = words[at] - k * CLASS_WORDS, hidden[at]
-        own, error = _chosen(state @ model["word"][k] + model["word_bias"][k], inner)
-        total[at] += own
-        if grads is not None:
-            error[rows[: len(at)], inner] += 1
-            grads["word"][k], grads["word_bias"][k] = state.T @ error, error.sum(axis=0)
+    borders = np.searchsorted(group, np.arange(CLASSES + 1))
+    for k in np.flatnonzero(np.diff(borders)):
+        at = slice(borders[k], borders[k + 1])
+        error = _exponents(hidden[at], model["word"][k], model["word_bias"][k])
+        total[at] += _chosen(error, words[at] - k * CLASS_WORDS, learn)
+        if learn:
+            grads["word"][k], grads["word_bias"][k] = hidden[at].T @ error, error.sum(axis=0)
             back[at] += error @ model["word"][k].T
-    return total, back
+    own = np.empty_like(total)
+    own[order] = total
+    if not learn:
+        return own, None
+    out = np.empty_like(back)
+    out[order] = back
+    return own, out
 
 
 def log_likelihood(model: Model, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -136,10 +154,9 @@ def log_likelihood(model: Model, words: np.ndarray, firsts: np.ndarray) -> np.nd
     out = np.zeros(len(words))
     state = np.zeros((LANES, HIDDEN), np.float32)
     for place, inputs, inside, starts, used in _windows(words, firsts):
-        steps = _run(model, inputs, starts, state[:used])
-        state = steps[-1][1]
-        hidden = np.stack([s[1] for s in steps])
-        out[place[inside]] = _output(model, hidden[inside], words[place[inside]], None)[0]
+        after = _run(model, inputs, starts, state[:used])[1]
+        state = after[-1]
+        out[place[inside]] = _output(model, after[inside], words[place[inside]], None)[0]
     return out
 
 
@@ -147,27 +164,28 @@ def train(model: Model, squares: Model, words: np.ndarray, firsts: np.ndarray) -
     """One pass of truncated backpropagation over the texts; changes ``model`` and its ``squares`` in place."""
     state = np.zeros((LANES, HIDDEN), np.float32)
     for place, inputs, inside, starts, used in _windows(words, firsts):
-        steps = _run(model, inputs, starts, state[:used])
-        state = steps[-1][1]
+        before, after, gates, new, inner = _run(model, inputs, starts, state[:used])
+        state = after[-1]
         grads: Model = {}
-        hidden = np.stack([s[1] for s in steps])
-        back = np.zeros_like(hidden)
-        back[inside] = _output(model, hidden[inside], words[place[inside]], grads)[1]
-        entry = np.zeros((*inputs.shape, 3 * HIDDEN), np.float32)
-        grads["state"] = np.zeros_like(model["state"])
-        later = np.zeros((used, HIDDEN), np.float32)
-        for t in range(len(steps) - 1, -1, -1):
-            before, _, reset, keep, new, inner = steps[t]
-            error = back[t] + later
-            to_new = error * (1 - keep) * (1 - new * new)
-            to_keep = error * (before - new) * keep * (1 - keep)
-            to_reset = to_new * inner * reset * (1 - reset)
-            entry[t] = np.concatenate([to_reset, to_keep, to_new], axis=1)
-            through = np.concatenate([to_reset, to_keep, to_new * reset], axis=1)
-            grads["state"] += before.T @ through
-            later = np.where(starts[t][:, None], np.float32(0), error * keep + through @ model["state"].T)
-        flat, entry = inputs[inside], entry[inside]
-        order = np.argsort(flat, kind="stable")
+        error = np.zeros_like(after)
+        error[inside] = _output(model, after[inside], words[place[inside]], grads)[1]
+        reset, keep = gates[..., :HIDDEN], gates[..., HIDDEN:]
+        # How an error of a state acts on the reset gate, the keep gate and the proposed state.
+        slopes = np.empty((*inputs.shape, 3, HIDDEN), np.float32)
+        to_new = (1 - keep) * (1 - new * new)
+        slopes[:, :, 0] = to_new * inner * reset * (1 - reset)
+        slopes[:, :, 1] = (before - new) * keep * (1 - keep)
+        slopes[:, :, 2] = to_new * reset
+        live, back = ~starts[:, :, None], model["state"].T.copy()
+        for t in range(len(inputs) - 1, -1, -1):
+            slopes[t] *= error[t][:, None]
+            if t:
+                error[t - 1] += live[t] * (error[t] * keep[t] + slopes[t].reshape(used, -1) @ back)
+        entry = slopes.reshape(-1, 3 * HIDDEN)
+        grads["state"] = before.reshape(-1, HIDDEN).T @ entry
+        slopes[:, :, 2] = error * to_new
+        flat, entry = inputs[inside], entry[inside.ravel()]
+        order = np.argsort(flat.astype(np.int16), kind="stable")
         seen, first = np.unique(flat[order], return_index=True)
         scale = np.float32(1 / max(len(flat), 1))
         step = np.add.reduceat(entry[order], first) * scale
