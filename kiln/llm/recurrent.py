@@ -22,6 +22,7 @@ _START = RARE + 1
 LANES = 256
 WINDOW = 32
 RATE = 0.1
+_ONES = np.ones(max(CLASSES + 1, CLASS_WORDS), np.float32)
 
 Model = dict[str, np.ndarray]
 
@@ -78,33 +79,45 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _run(model: Model, inputs: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """States before and after each step, with the gates, the proposed states and their recurrent parts."""
-    entry, recurrent = model["input"][inputs], model["state"]
-    live = ~starts[:, :, None]
-    before, after, new, inner = np.empty((4, *inputs.shape, HIDDEN), np.float32)
-    gates = np.empty((*inputs.shape, 2 * HIDDEN), np.float32)
+def _rows(x: np.ndarray) -> np.ndarray:
+    """Swap the last two axes: values by lane to lanes by value, or back."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
+def _run(model: Model, inputs: np.ndarray, live: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """States before and after each step, with the gates, the proposed states and their recurrent parts.
+
+    Lanes are on the last axis.  ``live`` is 0 where a text begins, else 1.
+    """
+    entry, recurrent = _rows(model["input"][inputs]), model["state"].T
+    before, after, new, inner = np.empty((4, len(inputs), *state.shape), np.float32)
+    gates = np.empty((len(inputs), 2 * HIDDEN, state.shape[1]), np.float32)
     for t in range(len(inputs)):
         np.multiply(state, live[t], out=before[t])
-        through = before[t] @ recurrent
-        inner[t] = through[:, 2 * HIDDEN :]
-        gates[t] = _sigmoid(entry[t, :, : 2 * HIDDEN] + through[:, : 2 * HIDDEN])
-        reset, keep = gates[t, :, :HIDDEN], gates[t, :, HIDDEN:]
-        np.tanh(entry[t, :, 2 * HIDDEN :] + reset * inner[t], out=new[t])
+        through = recurrent @ before[t]
+        inner[t] = through[2 * HIDDEN :]
+        gates[t] = _sigmoid(entry[t, : 2 * HIDDEN] + through[: 2 * HIDDEN])
+        reset, keep = gates[t, :HIDDEN], gates[t, HIDDEN:]
+        np.tanh(entry[t, 2 * HIDDEN :] + reset * inner[t], out=new[t])
         state = np.add(new[t], keep * (before[t] - new[t]), out=after[t])
     return before, after, gates, new, inner
 
 
-def _exponents(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+def _shifts(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """For each softmax, a bound on its scores, or NaN if exponentials below that bound might all vanish."""
+    reach = np.abs(weights).sum(axis=-2)  # hidden values lie between -1 and 1
+    most = (bias + reach).max(axis=-1)
+    return np.where(most - (bias - reach).max(axis=-1) < 60, most, np.nan)
+
+
+def _exponents(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray, shift: np.ndarray) -> np.ndarray:
     """Scores of all choices, shifted so that their exponentials neither overflow nor all vanish."""
-    reach = np.abs(weights).sum(axis=0)  # hidden values lie between -1 and 1
-    most = (bias + reach).max()
     scores = hidden @ weights
-    if most - (bias - reach).max() < 60:
-        scores += bias - most
-    else:
+    if np.isnan(shift):
         scores += bias
         scores -= scores.max(axis=1, keepdims=True)
+    else:
+        scores += bias - shift
     return scores
 
 
@@ -113,7 +126,7 @@ def _chosen(scores: np.ndarray, wanted: np.ndarray, with_error: bool) -> np.ndar
     rows = np.arange(len(wanted))
     own = scores[rows, wanted]
     np.exp(scores, out=scores)
-    total = scores @ np.ones(scores.shape[1], np.float32)
+    total = scores @ _ONES[: scores.shape[1]]
     if with_error:
         scores *= (-1 / total)[:, None]
         scores[rows, wanted] += 1
@@ -126,16 +139,19 @@ def _output(model: Model, hidden: np.ndarray, words: np.ndarray, grads: Model |
     group = (words // CLASS_WORDS).astype(np.int16)
     order = np.argsort(group, kind="stable")
     hidden, words, group = hidden[order], words[order], group[order]
-    error = _exponents(hidden, model["class"], model["class_bias"])
+    error = _exponents(
+        hidden, model["class"], model["class_bias"], _shifts(model["class"], model["class_bias"])
+    )
     total = _chosen(error, group, learn)
     if learn:
         grads["class"], grads["class_bias"] = hidden.T @ error, error.sum(axis=0)
         back = error @ model["class"].T
         grads["word"], grads["word_bias"] = np.zeros_like(model["word"]), np.zeros_like(model["word_bias"])
     borders = np.searchsorted(group, np.arange(CLASSES + 1))
+    shifts = _shifts(model["word"], model["word_bias"])
     for k in np.flatnonzero(np.diff(borders)):
         at = slice(borders[k], borders[k + 1])
-        error = _exponents(hidden[at], model["word"][k], model["word_bias"][k])
+        error = _exponents(hidden[at], model["word"][k], model["word_bias"][k], shifts[k])
         total[at] += _chosen(error, words[at] - k * CLASS_WORDS, learn)
         if learn:
             grads["word"][k], grads["word_bias"][k] = hidden[at].T @ error, error.sum(axis=0)
@@ -152,43 +168,45 @@ def _output(model: Model, hidden: np.ndarray, words: np.ndarray, grads: Model |
 def log_likelihood(model: Model, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Natural log-probability of every word given the words before it in its text."""
     out = np.zeros(len(words))
-    state = np.zeros((LANES, HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, LANES), np.float32)
     for place, inputs, inside, starts, used in _windows(words, firsts):
-        after = _run(model, inputs, starts, state[:used])[1]
+        after = _run(model, inputs, (~starts).astype(np.float32), state[:, :used])[1]
         state = after[-1]
-        out[place[inside]] = _output(model, after[inside], words[place[inside]], None)[0]
+        out[place[inside]] = _output(model, _rows(after)[inside], words[place[inside]], None)[0]
     return out
 
 
 def train(model: Model, squares: Model, words: np.ndarray, firsts: np.ndarray) -> None:
     """One pass of truncated backpropagation over the texts; changes ``model`` and its ``squares`` in place."""
-    state = np.zeros((LANES, HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, LANES), np.float32)
     for place, inputs, inside, starts, used in _windows(words, firsts):
-        before, after, gates, new, inner = _run(model, inputs, starts, state[:used])
+        live = (~starts).astype(np.float32)
+        before, after, gates, new, inner = _run(model, inputs, live, state[:, :used])
         state = after[-1]
         grads: Model = {}
-        error = np.zeros_like(after)
-        error[inside] = _output(model, after[inside], words[place[inside]], grads)[1]
-        reset, keep = gates[..., :HIDDEN], gates[..., HIDDEN:]
-        # How an error of a state acts on the reset gate, the keep gate and the proposed state.
-        slopes = np.empty((*inputs.shape, 3, HIDDEN), np.float32)
+        error = np.zeros((*inputs.shape, HIDDEN), np.float32)
+        error[inside] = _output(model, _rows(after)[inside], words[place[inside]], grads)[1]
+        error = _rows(error)
+        reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
+        # How an error of a state acts on the reset gate, the keep gate and the recurrent part of the proposed state.
+        slopes = np.empty((len(inputs), 3, HIDDEN, used), np.float32)
+        through = slopes.reshape(len(inputs), 3 * HIDDEN, used)
         to_new = (1 - keep) * (1 - new * new)
-        slopes[:, :, 0] = to_new * inner * reset * (1 - reset)
-        slopes[:, :, 1] = (before - new) * keep * (1 - keep)
-        slopes[:, :, 2] = to_new * reset
-        live, back = ~starts[:, :, None], model["state"].T.copy()
+        np.multiply(to_new, reset, out=slopes[:, 2])
+        np.multiply(slopes[:, 2], inner * (1 - reset), out=slopes[:, 0])
+        np.multiply((before - new) * keep, 1 - keep, out=slopes[:, 1])
         for t in range(len(inputs) - 1, -1, -1):
-            slopes[t] *= error[t][:, None]
+            slopes[t] *= error[t]
             if t:
-                error[t - 1] += live[t] * (error[t] * keep[t] + slopes[t].reshape(used, -1) @ back)
-        entry = slopes.reshape(-1, 3 * HIDDEN)
-        grads["state"] = before.reshape(-1, HIDDEN).T @ entry
-        slopes[:, :, 2] = error * to_new
-        flat, entry = inputs[inside], entry[inside.ravel()]
+                error[t - 1] += live[t] * (error[t] * keep[t] + model["state"] @ through[t])
+        grads["state"] = np.matmul(before, through.transpose(0, 2, 1)).sum(axis=0)
+        np.multiply(error, to_new, out=slopes[:, 2])
+        flat = inputs[inside]
         order = np.argsort(flat.astype(np.int16), kind="stable")
+        entry = _rows(through).reshape(-1, 3 * HIDDEN)[np.flatnonzero(inside)[order]]
         seen, first = np.unique(flat[order], return_index=True)
         scale = np.float32(1 / max(len(flat), 1))
-        step = np.add.reduceat(entry[order], first) * scale
+        step = np.add.reduceat(entry, first) * scale
         squares["input"][seen] += step * step
         model["input"][seen] += RATE * step / np.sqrt(squares["input"][seen])
         for name, grad in grads.items():
