@@ -7,9 +7,10 @@ Bands of bins give bucket keys.  Equal sets are collapsed to one node first.
 In each bucket every node is paired with one centre only, the node that shares
 most buckets with others, so pairs grow with the bucket and not with its
 square.  Pairs count only if the full sets confirm them.  Two documents may be
-alike though both differ from the centre; so nodes that it left out become
-centres themselves, a different one in each bucket and turn, until a turn finds
-no further link.
+alike though both differ from the centre; so in each bucket whose nodes are not
+yet in one component, all pairs across components are compared as well.  That
+is done on bit sketches, in blocks of limited size.  A sketch bounds how much
+two sets differ from below, so it only rules out pairs that cannot be links.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ BANDS = 64
 BINS_PER_BAND = 6
 #: Remainders of doc_ids told apart when texts are picked for confirmation; a power of two.
 ID_SLOTS = 1 << 20
+#: Bits of a set's sketch; a multiple of 64.
+SKETCH_BITS = 2048
+#: Nodes of a bucket on each side of one block of comparisons.
+BLOCK = 1024
 _BINS = BANDS * BINS_PER_BAND
 _RNG = np.random.default_rng(11)
 #: For each bin, its own random order of all bins.
@@ -73,6 +78,15 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(shingles * np.uint64(5)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each remainder of the hashes, whether an odd number of them has it.
+
+    Two sketches differ in at most as many bits as their sets have unshared shingles.
+    """
+    counts = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     lengths = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
     flat = np.concatenate(arrays) if arrays else np.zeros(0, np.int64)
@@ -105,12 +119,17 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sets of the candidate nodes; where a doc_id is repeated with other texts, those are passed over."""
     for batch in batches:
-        nodes, sets = [], []
+        nodes, sets, sketches = [], [], []
         for node, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1)), strict=True):
             if _node(shingles) == node:
                 nodes.append(node)
                 sets.append(shingles.view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), _lists(sets)], names=["node", "shingles"])
+                sketches.append(sketch(shingles))
+        sizes = pa.array([len(x) for x in sets], pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(nodes, pa.int64()), _lists(sets), sizes, pa.array(sketches, pa.binary())],
+            names=["node", "shingles", "n", "sketch"],
+        )
 
 
 def _possible_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -140,28 +159,92 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
-def _left_out_pairs(members: DataFrame, centres: DataFrame, found: DataFrame, turn: int) -> DataFrame:
-    """Pair one node that its bucket's centre left out with the bucket's nodes of other components.
+def _blocks(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Deal the nodes of each bucket with several components to blocks of comparisons.
 
-    The hash that picks the node differs between buckets and turns, so the many
-    buckets of a group try many nodes at once.
+    Every node outside the bucket's largest component (``outer``) meets every
+    node of the bucket in exactly one block.
     """
     placed = members.join(found, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")
     )
-    main = centres.join(placed, (centres["centre"] == placed["node"]) & (centres["bucket"] == placed["bucket"]))
-    main = main.select(centres["bucket"], "centre", F.col("component").alias("main"))
-    placed = placed.join(main, "bucket")
-    draw = F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node", "component")
-    picked = placed.where("component <> main").groupBy("bucket").agg(F.max(draw).alias("picked"))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    parts = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
+    divided = parts.where("size > main.n").select(
+        "bucket",
+        F.col("main.component").alias("main"),
+        F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("rows"),
+        F.ceil(F.col("size") / BLOCK).alias("columns"),
+    )
+    spot = F.xxhash64("node")
+    row, column = F.pmod(spot, F.col("rows")), F.pmod(spot, F.col("columns"))
+    inner = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("rows") - 1),
+        lambda k: F.struct(k.alias("row"), column.alias("column"), F.lit(False).alias("outer")),
+    )
+    outer = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("columns") - 1),
+        lambda k: F.struct(row.alias("row"), k.alias("column"), F.lit(True).alias("outer")),
+    )
+    places = F.when(F.col("component") == F.col("main"), inner).otherwise(F.concat(inner, outer))
     return (
-        placed.join(picked, "bucket")
-        .where((F.col("node") != F.col("centre")) & (F.col("component") != F.col("picked.component")))
-        .select(F.col("node").alias("a"), F.col("picked.node").alias("b"))
-        .distinct()
+        placed.join(divided, "bucket")
+        .join(sets.select("node", "n", "sketch"), "node")
+        .select("bucket", F.explode(places).alias("place"), "node", "component", "n", "sketch")
+        .select("bucket", "place.*", "node", "component", "n", "sketch")
     )
 
 
+def _possible_links(block: pa.RecordBatch, percent: int, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs across components that the sketches do not rule out, or only each outer node's nearest."""
+    outer = block.column("outer").to_numpy(zero_copy_only=False)
+    node, component, n = (block.column(name).to_numpy() for name in ("node", "component", "n"))
+    bits = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+    a, b = np.flatnonzero(outer), np.flatnonzero(~outer)
+    apart = np.zeros((len(a), len(b)), np.int64)
+    for word in range(bits.shape[1]):
+        apart += np.bitwise_count(bits[a, word][:, None] ^ bits[b, word])
+    np.maximum(apart, np.abs(n[a][:, None] - n[b]), out=apart)
+    # J >= p for sets of sizes m and n with d unshared shingles if and only if d (1 + p) <= (m + n) (1 - p).
+    excess = (100 + percent) * apart - (100 - percent) * (n[a][:, None] + n[b])
+    possible = (excess <= 0) & (component[a][:, None] != component[b])
+    if nearest and len(b):
+        best = np.where(possible, excess, 1).argmin(axis=1)
+        rows = np.flatnonzero(possible[np.arange(len(a)), best])
+        columns = best[rows]
+    else:
+        rows, columns = np.nonzero(possible)
+    first, second = node[a[rows]], node[b[columns]]
+    return np.minimum(first, second), np.maximum(first, second)
+
+
+def _pairs_across(blocks: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that may be links."""
+    keys = ["bucket", "row", "column"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(block: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in _possible_links(block, percent, nearest)], names=["a", "b"]
+            )
+
+        held: list[pa.RecordBatch] = []  # the last block may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            if held:
+                batch = pa.concat_batches([*held, batch])
+            key = np.stack([batch.column(name).to_numpy() for name in keys])
+            borders = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1)]
+            for start, end in zip(borders[:-1], borders[1:], strict=True):
+                yield pairs(batch.slice(start, end - start))
+            held = [batch.slice(borders[-1])]
+        for block in held:
+            yield pairs(block)
+
+    return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -207,24 +290,28 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         _possible_rows(docs, wanted)
         .join(wanted, "doc_id")
         .select("node", "text")
-        .mapInArrow(_sets, "node long, shingles array<long>")
+        .mapInArrow(_sets, "node long, shingles array<long>, n long, sketch binary")
         .dropDuplicates(["node"]),
         scratch_path(spark, "minhash-sets"),
     )
     links = materialize(confirmed_links(stars, sets, percent), scratch_path(spark, "minhash-links"))
 
     found = connected_components(links)
-    turn = 0
+    nearest = True  # joins most components with few pairs, before all pairs that are left are confirmed
     while True:
-        turn += 1
-        more = materialize(
-            confirmed_links(_left_out_pairs(members, centres, found, turn), sets, percent),
-            scratch_path(spark, "minhash-links"),
+        pairs = materialize(
+            _pairs_across(_blocks(members, sets, found), percent, nearest), scratch_path(spark, "minhash-pairs")
         )
-        if more.isEmpty():
+        if pairs.isEmpty():
+            break
+        more = materialize(confirmed_links(pairs, sets, percent), scratch_path(spark, "minhash-links"))
+        joined = not more.isEmpty()
+        if joined:
+            links = links.union(more)
+            found = connected_components(links)
+        if not nearest:
             break
-        links = links.union(more)
-        found = connected_components(links)
+        nearest = joined
 
     groups = nodes.join(found, "node", "left").withColumn("group_key", F.coalesce("component", "node"))
     firsts = groups.groupBy("group_key").agg(F.min("doc_id").alias("component_id"))

@@ -83,6 +83,27 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert kept.where("doc_id IS NOT NULL").count() == len({c for d, _, c in want if d is not None})
 
 
+def test_near_duplicates_among_many_edited_copies(spark):
+    draw = random.Random(8)
+    base = [f"w{k}" for k in range(120)]
+    copies = []
+    for k in range(700):
+        copy = list(base)
+        for place in draw.sample(range(120), draw.choice([2, 3, 4, 5])):
+            copy[place] = f"edit{k}at{place}" if draw.random() < 0.5 else f"edit{place}"
+        copies.append(copy)
+    sets = [{tuple(c[k : k + 5]) for k in range(116)} for c in copies]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(k, " ".join(c)) for k, c in enumerate(copies)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(root))
+
+
 def test_quality_measurements_equal_brute_force(docs, texts):
     want = Counter()
     for d, text in texts:
