@@ -15,6 +15,7 @@ from kiln.llm import (
     license_scan,
     near_duplicates,
     packing,
+    page_labels,
     quality,
     sharding,
     token_counts,
@@ -73,7 +74,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by standing rules and learned path templates."""
-    return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+    pages = read_table(spark, root, "pages")
+    labelled = page_labels.labelled_urls(
+        pages, read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    )
+    return url_filter.judge_urls(pages, URL_RULES, labelled)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """URL verdicts from host rules and learned path templates.
 
 Listed rules decide first: the longest rule whose host covers the URL's host
-and whose path starts the URL's path.  The URLs they decide also serve as
-labelled examples for the rest.  For each host a tree of path templates is
+and whose path starts the URL's path.  For the rest, URLs whose pages have
+labels serve as examples, and so do those that rules decide.  For each host a tree of path templates is
 grown: segments with digits, and segments among too many siblings, become
 wildcards; sibling branches with enough examples and similar shares of blocked
 ones are merged into one wildcard branch.  A template is rejected if the
-smoothed share of blocked examples in it is high.
+smoothed share of blocked examples in it is high; the labelled pages of the
+whole host set the share that a template with few examples starts from.
 """
 
 from __future__ import annotations
@@ -90,8 +91,9 @@ def template_verdicts(paths: DataFrame) -> DataFrame:
     """Grow the template tree and judge its leaves.
 
     ``paths`` has one row per ``host`` and ``segments`` with the number of
-    labelled ``examples`` and of ``blocked`` ones.  Returns ``host``,
-    ``segments``, ``template`` and ``rejected``.
+    ``examples`` and of ``blocked`` ones, and how many of both come from page
+    labels (``labelled``, ``unwanted``).  Returns ``host``, ``segments``,
+    ``template`` and ``rejected``.
     """
     paths = paths.withColumn("node", F.lit(""))
     for level in range(DEPTH):
@@ -100,15 +102,27 @@ def template_verdicts(paths: DataFrame) -> DataFrame:
         grown = paths.withColumn("segment", segment).join(_branches(paths, level), ["host", "node", "segment"])
         grown = grown.withColumn("node", below).drop("segment", "branch")
         paths = materialize(grown, scratch_path(paths.sparkSession, "url-tree"))
-    purity = paths.groupBy("host", "node").agg(
-        ((F.sum("blocked") + PRIOR_WEIGHT * PRIOR) / (F.sum("examples") + PRIOR_WEIGHT) >= REJECT).alias("rejected")
+    # Rules hold for their own paths only, so they say nothing about the host as a whole.
+    hosts = paths.groupBy("host").agg(
+        ((F.sum("unwanted") + PRIOR_WEIGHT * PRIOR) / (F.sum("labelled") + PRIOR_WEIGHT)).alias("prior")
     )
+    purity = paths.groupBy("host", "node").agg(F.sum("blocked").alias("bad"), F.sum("examples").alias("n"))
+    share = (F.col("bad") + PRIOR_WEIGHT * F.col("prior")) / (F.col("n") + PRIOR_WEIGHT)
+    purity = purity.join(hosts, "host").select("host", "node", (share >= REJECT).alias("rejected"))
     return paths.join(purity, ["host", "node"]).select("host", "segments", F.col("node").alias("template"), "rejected")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
+def _segments(path: Column) -> Column:
+    """The first segments of a path, with a wildcard for those that have digits."""
+    pieces = F.filter(F.split(path, "/"), lambda x: x != "")
+    return F.transform(F.slice(pieces, 1, DEPTH), lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None) -> DataFrame:
     """Judge the ``url`` of every row of ``pages`` (``page_id``, ``url``).
 
+    ``labelled`` has the number of labelled pages (``examples``) of a ``url``
+    and of ``unwanted`` ones among them.
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits,
     else null), ``verdict`` (``block`` or ``allow``) and the learned
     ``template``.  A null URL or one without ``://`` has an empty host and path
@@ -116,19 +130,24 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     host, path = url_parts(F.col("url"))
     blocks = [rule.name for rule in rules if rule.verdict == "block"]
-    pieces = F.filter(F.split("path", "/"), lambda x: x != "")
     urls = (
         pages.select("page_id", host.alias("host"), path.alias("path"))
         .withColumn("rule", matching_rule(rules, F.col("host"), F.col("path")))
         .withColumn("blocked", F.coalesce(F.col("rule").isin(blocks), F.lit(False)))
-        .withColumn(
-            "segments",
-            F.transform(F.slice(pieces, 1, DEPTH), lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x)),
-        )
+        .withColumn("segments", _segments(F.col("path")))
     )
     paths = urls.groupBy("host", "segments").agg(
         F.count("rule").alias("examples"), F.sum(F.col("blocked").cast("long")).alias("blocked")
     )
+    none = F.lit(0).cast("long")
+    paths = paths.select("*", none.alias("labelled"), none.alias("unwanted"))
+    if labelled is not None:
+        more = labelled.select(
+            host.alias("host"), _segments(path).alias("segments"), "examples", F.col("unwanted").alias("blocked")
+        )
+        paths = paths.union(more.select("*", F.col("examples").alias("labelled"), F.col("blocked").alias("unwanted")))
+        sums = [F.sum(name).alias(name) for name in ("examples", "blocked", "labelled", "unwanted")]
+        paths = paths.groupBy("host", "segments").agg(*sums)
     judged = template_verdicts(materialize(paths, scratch_path(pages.sparkSession, "url-paths")))
     bad = F.when(F.col("rule").isNotNull(), F.col("blocked")).otherwise(F.col("rejected"))
     return urls.join(judged, ["host", "segments"], "left").select(

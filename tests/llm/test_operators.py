@@ -22,6 +22,7 @@ from kiln.llm import (
     license_scan,
     near_duplicates,
     packing,
+    page_labels,
     quality,
     sharding,
     token_counts,
@@ -215,6 +216,22 @@ def test_url_rules_and_learned_templates(spark):
     assert got[4][2:] == (None, "allow")
 
 
+def test_labelled_page_texts_decide_urls_without_rules(spark):
+    docs = [(k, f"Text  number {k}\nline {k}") for k in range(60)]
+    labels = [(k, int(k >= 30), 0) for k in range(60)]
+    page = "<html><body><article>{1}<p>Text number {0}</p><p>line {0}</p></article></body></html>"
+    rows = [(k, f"http://{'poor' if k < 30 else 'good'}.example/{'ab'[k % 2]}/{k}", page.format(k, f"<h1>Title {k}</h1>" * (k % 3 > 0))) for k in range(60)]
+    rows += [(60, "http://poor.example/new/1", None), (61, "http://good.example/new/1", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    labelled = page_labels.labelled_urls(
+        pages,
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),
+    )
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, [], labelled).collect()}
+    assert got == {k: "block" if k < 30 or k == 60 else "allow" for k in range(62)}
+
+
 def test_licenses_by_sentence_rules():
     wrapped = "// Redistribution and use in source and binary forms, with or without\n// modification, are permitted provided that the following conditions are met:"
     assert license_scan.sentence_ids(wrapped)[0] == ["bsd-grant"]
