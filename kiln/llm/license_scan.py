@@ -60,6 +60,10 @@ SENTENCES = {
         "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
         "following disclaimer in the documentation and or other materials provided with the distribution"
     ],
+    "bsd-endorse": [
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission"
+    ],
     "bsd-short": ["licensed under the bsd license", "released under the bsd license"],
     "gpl3-short": [
         "this work is licensed under the gnu general public license version 3",
@@ -79,6 +83,63 @@ SENTENCES = {
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
         "the free software foundation either version 2 of the license or at your option any later version"
     ],
+    "lgpl3-later": [
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
+        "published by the free software foundation either version 3 of the license or at your option any later version"
+    ],
+    "lgpl3-short": [
+        "this work is licensed under the gnu lesser general public license version 3",
+        "licensed under the gnu lesser general public license version 3",
+    ],
+    "lgpl2.1-later": [
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
+        "published by the free software foundation either version 2.1 of the license or at your option any later version"
+    ],
+    "lgpl2.1-short": [
+        "this work is licensed under the gnu lesser general public license version 2.1",
+        "licensed under the gnu lesser general public license version 2.1",
+    ],
+    "agpl3-later": [
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license as "
+        "published by the free software foundation either version 3 of the license or at your option any later version"
+    ],
+    "agpl3-short": [
+        "this work is licensed under the gnu affero general public license version 3",
+        "licensed under the gnu affero general public license version 3",
+    ],
+    "epl2": [
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "2.0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "2.0 which is available at https www.eclipse.org legal epl-2.0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "v2.0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "v2.0 which is available at https www.eclipse.org legal epl-2.0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "v. 2.0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "v. 2.0 which is available at https www.eclipse.org legal epl-2.0",
+        "licensed under the eclipse public license version 2.0",
+    ],
+    "epl1": [
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "v1.0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "v1.0 which accompanies this distribution",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "v. 1.0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "v. 1.0 which accompanies this distribution",
+        "licensed under the eclipse public license version 1.0",
+    ],
+    "cc0": [
+        "to the extent possible under law the author has waived all copyright and related or neighboring rights to "
+        "this work",
+        "this work is licensed under cc0 1.0",
+        "licensed under cc0 1.0",
+        "released under cc0 1.0",
+    ],
     "mpl2": [
         "this source code form is subject to the terms of the mozilla public license v. 2.0",
         "licensed under the mozilla public license version 2.0",
@@ -104,6 +165,7 @@ SENTENCES = {
 RULES = [
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant",)),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl3-later")),
     ("GPL-2.0-or-later", ("gpl-free", "gpl2-later")),
@@ -113,6 +175,15 @@ RULES = [
     ("BSD", ("bsd-short",)),
     ("GPL-3.0", ("gpl3-short",)),
     ("GPL-2.0", ("gpl2-short",)),
+    ("LGPL-3.0-or-later", ("lgpl3-later",)),
+    ("LGPL-2.1-or-later", ("lgpl2.1-later",)),
+    ("AGPL-3.0-or-later", ("agpl3-later",)),
+    ("LGPL-3.0", ("lgpl3-short",)),
+    ("LGPL-2.1", ("lgpl2.1-short",)),
+    ("AGPL-3.0", ("agpl3-short",)),
+    ("EPL-2.0", ("epl2",)),
+    ("EPL-1.0", ("epl1",)),
+    ("CC0-1.0", ("cc0",)),
     ("MPL-2.0", ("mpl2",)),
     ("CC-BY-4.0", ("cc-by4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa4",)),
@@ -128,7 +199,15 @@ _BEGINNINGS = {
 _BREAK = re.compile(r"\n|[.;:!?](?=\s|$)|[()\"]")
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 #: A text without any of these words has no licence sentence.
-_HINT = re.compile(r"licen[sc]e|permission|redistribut|copyright|free software|rights reserved|public domain|\bcc by", re.I)
+_HINT = re.compile(
+    r"licen[sc]e|permission|redistribut|copyright|free[\W_]+software|rights[\W_]+reserved|public[\W_]+domain"
+    r"|\bcc[\W_]+by|\bcc0",
+    re.I,
+)
+#: The owner that a BSD licence names in its third clause.
+_OWNER = re.compile(
+    r"(neither[\W_]+the[\W_]+name[\W_]+of[\W_]).{1,200}?([\W_]nor[\W_]+the[\W_]+names[\W_]+of[\W_]+its\b)", re.I | re.S
+)
 
 
 def normalized(text: str) -> str:
@@ -138,6 +217,7 @@ def normalized(text: str) -> str:
 
 def sentence_ids(text: str) -> tuple[list[str], int]:
     """Identifiers of the known licence sentences in order, and the number of unknown ones that name a licence."""
+    text = _OWNER.sub(r"\1the copyright holder\2", text)
     fragments = [f for f in map(normalized, _BREAK.split(text)) if f]
     ids, unknown, k = [], 0, 0
     while k < len(fragments):

@@ -240,6 +240,20 @@ def test_licenses_by_sentence_rules():
     assert license_scan.sentence_ids("Licensed under the Moon License.") == ([], 1)
 
 
+def test_third_bsd_clause_and_wrapped_hints(spark):
+    known = license_scan.SENTENCES
+    two = ". ".join(known[name][0] for name in ("bsd-grant", "bsd-source", "bsd-binary"))
+    third = (
+        "3. Neither the name of Example Inc. nor the names of its\n * contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    )
+    lesser = known["lgpl3-later"][0]
+    texts = [two, f"{two}.\n{third}", "All rights\nreserved.", f"This library is free software; {lesser}."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licenses"] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {0: ["BSD-2-Clause"], 1: ["BSD-3-Clause"], 2: ["All-rights-reserved"], 3: ["LGPL-3.0-or-later"]}
+
+
 def test_language_model_beats_counts_on_held_out_texts(spark):
     languages = [RANDOM.sample(VOCABULARY, 40) for _ in range(4)]
     rows = [(k, " ".join(RANDOM.choices(languages[k % 4], k=60))) for k in range(1200)] + [(None, None), (5000, "")]
