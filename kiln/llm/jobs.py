@@ -12,7 +12,9 @@ from kiln.llm import (
     decontamination,
     extraction,
     language_model,
+    lexical_search,
     license_scan,
+    mixing,
     near_duplicates,
     packing,
     page_labels,
@@ -20,6 +22,7 @@ from kiln.llm import (
     sharding,
     token_counts,
     url_filter,
+    whitening,
 )
 from kiln.session import read_table
 
@@ -84,3 +87,18 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item, exactly or edited."""
     return decontamination.benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How much a mix of one and a half times all words takes of every document, by its source's weight."""
+    return mixing.taken_words(mixing.mix_sources(read_table(spark, root, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the first eight principal components, in standard deviations."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def benchmark_searches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -66,10 +66,15 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of each text's first word (one more at the end)."""
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of each text's first word (one more at the end).
+
+    ``in_word`` tells for each of the 256 bytes whether words hold it.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = in_word[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     # A text border parts words that would otherwise run together.
@@ -82,9 +87,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every lower-cased word, and the index of each text's first word."""
-    starts, ends, firsts = word_bounds(data, offsets)
+    starts, ends, firsts = word_bounds(data, offsets, in_word)
     if not len(starts):
         return np.zeros(0, np.uint64), firsts
     up, down = _power_tables(len(data) + 1)
