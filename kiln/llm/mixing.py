@@ -29,7 +29,7 @@ BLOCK_WORDS = 256
 #: Slots in an output shard, and shards whose source counts one task draws.
 SHARD_SLOTS, TASK_SHARDS = 1024, 64
 #: Documents of a source that are numbered together, about.
-_PART_ROWS = 50_000
+_PART_ROWS = 10_000
 
 _SLOTS = "shard long, slot int, source_no int, block long, take int"
 
@@ -231,8 +231,10 @@ def mix_sources(
             (F.least("end", (block + 1) * block_words) - start).cast("int").alias("n_words"),
         )
     )
+    # The planner takes the slots for as few as the tasks that make them, and would broadcast them.
     mixed = (
-        slots.join(pieces, ["source_no", "block"])
+        slots.hint("merge")
+        .join(pieces, ["source_no", "block"])
         .where("place < take")
         .select(
             "shard",
