@@ -16,6 +16,8 @@ SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 MONEY_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{0,2})?\z"
 # An optional sign and ASCII decimal digits with at most one point.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+# The same, also with an exponent, as numbers are written to text files.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Leading or trailing Unicode white space.
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+\z"
 

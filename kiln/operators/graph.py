@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kiln.session import materialize, scratch_path
+from kiln.session import materialize, scratch_path, unique_name
 
 
 @dataclass(frozen=True)
@@ -326,81 +326,89 @@ def directed_cycles3(g: Graph) -> DataFrame:
 # ------------------------------------------------------------ traversals
 
 
-def _distinct_links(g: Graph) -> DataFrame:
-    return g.edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+#: Links of one vertex that are stored together, about; a vertex with more has its links in several parts.
+PART_LINKS = 1_000_000
 
 
-def bfs_layers(edges: DataFrame, start, max_depth: int | None = None) -> DataFrame:
-    """Vertices reachable from ``start`` along ``src -> dst`` with their least depth.
+def _stored_links(links: DataFrame, part_links: int = PART_LINKS) -> DataFrame:
+    """Store ``links`` (``near``, ``far``) in buckets by ``near`` and part, ready to be walked from ``near`` to ``far``.
+
+    A traversal joins its frontier with them in every round; in buckets by the
+    join key they are neither shuffled nor sorted again.  ``part`` spreads the
+    links of a vertex with very many; ``far_parts`` tells in how many parts the
+    links of ``far`` lie, so that a frontier knows where to look.
+    """
+    spark = links.sparkSession
+    links = _cut(links.where(F.col("near") != F.col("far")).distinct())
+    parts = links.groupBy("near").agg(F.ceil(F.count("*") / part_links).cast("int").alias("parts"))
+    rows = (
+        links.join(parts, "near")
+        .join(parts.withColumnsRenamed({"near": "far", "parts": "far_parts"}), "far", "left")
+        .select(
+            "near",
+            F.pmod(F.xxhash64("far"), F.col("parts")).cast("int").alias("part"),
+            "far",
+            F.coalesce("far_parts", F.lit(0)).alias("far_parts"),
+        )
+    )
+    name, buckets = unique_name("links"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, "near", "part").write.bucketBy(buckets, "near", "part").sortBy("near", "part")
+    writer.option("path", scratch_path(spark, "links")).saveAsTable(name)
+    return spark.table(name)
+
+
+def _walk(frontier: DataFrame, links: DataFrame, *carried: str) -> DataFrame:
+    """The vertices one link away from ``frontier`` (``near``, ``parts``), each once per value of ``carried``."""
+    places = frontier.where("parts > 0").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    step = places.join(links, ["near", "part"])
+    return step.select(F.col("far").alias("near"), F.col("far_parts").alias("parts"), *carried).distinct()
+
+
+def _layers(start: DataFrame, links: DataFrame, carried: tuple[str, ...] = (), max_depth: int | None = None) -> DataFrame:
+    """Walk from ``start`` (``near``, ``carried``) and return each vertex reached with its least ``depth``.
 
-    A frontier loop: each round joins the frontier to the distinct edges,
-    removes already-visited vertices with an anti-join and checkpoints the
-    new frontier.  Rounds equal the depth of the deepest layer.
+    A frontier loop: each round joins the frontier to the links, removes
+    already-visited vertices with an anti-join and stores the new frontier.
+    Rounds equal the depth of the deepest layer.
     """
-    spark = edges.sparkSession
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    links = _cut(links)
-    frontier = _cut(spark.range(1).select(F.lit(start).alias("id"), F.lit(0).alias("depth")))
-    layers = [frontier]
-    visited = frontier.select("id")
-    depth = 0
+    key = ["near", *carried]
+    parts = links.groupBy("near").agg((F.max("part") + 1).alias("parts"))
+    frontier = _cut(start.join(parts, "near", "left").fillna(0, ["parts"]).withColumn("depth", F.lit(0)))
+    layers, visited, depth = [frontier.drop("parts")], frontier.select(*key), 0
     while max_depth is None or depth < max_depth:
         depth += 1
-        nxt = (
-            frontier.join(links, frontier["id"] == links["src"])
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(visited, "id", "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        nxt, found = _cut_counted(nxt)
+        reached = _walk(frontier, links, *carried).join(visited, key, "left_anti")
+        frontier, found = _cut_counted(reached.withColumn("depth", F.lit(depth)))
         if not found:
             break
-        layers.append(nxt)
-        visited = _cut(visited.unionByName(nxt.select("id"))) if depth % 8 == 0 else visited.unionByName(nxt.select("id"))
-        frontier = nxt
+        layers.append(frontier.drop("parts"))
+        visited = visited.unionByName(frontier.select(*key))
+        if depth % 8 == 0:
+            visited = _cut(visited)
     out = layers[0]
     for layer in layers[1:]:
         out = out.unionByName(layer)
     return out
 
 
+def bfs_layers(edges: DataFrame, start, max_depth: int | None = None) -> DataFrame:
+    """Vertices reachable from ``start`` along ``src -> dst`` with their least depth: ``id, depth``."""
+    links = _stored_links(edges.select(F.col("src").alias("near"), F.col("dst").alias("far")))
+    first = edges.sparkSession.range(1).select(F.lit(start).cast(edges.schema["src"].dataType).alias("near"))
+    return _layers(first, links, max_depth=max_depth).withColumnRenamed("near", "id")
+
+
 def shortest_paths(g: Graph, landmarks: list) -> DataFrame:
     """Least hop count from every vertex to each landmark along edge direction.
 
-    Runs one multi-source BFS over reversed edges keyed by ``(id, landmark)``;
-    unreachable pairs are absent and a landmark is 0 from itself.
+    Walks edges backwards from all landmarks at once; unreachable pairs are
+    absent and a landmark is 0 from itself.
     """
-    links = _cut(_distinct_links(g))
-    frontier = _cut(
-        g.vertices.where(F.col("id").isin(list(landmarks))).select(
-            "id", F.col("id").alias("landmark"), F.lit(0).alias("distance")
-        )
+    links = _stored_links(g.edges.select(F.col("dst").alias("near"), F.col("src").alias("far")))
+    first = g.vertices.where(F.col("id").isin(list(landmarks))).select(F.col("id").alias("near"), F.col("id").alias("landmark"))
+    return _layers(first, links, ("landmark",)).select(
+        F.col("near").alias("id"), "landmark", F.col("depth").alias("distance")
     )
-    parts = [frontier]
-    visited = frontier.select("id", "landmark")
-    dist = 0
-    while True:
-        dist += 1
-        nxt = (
-            frontier.join(links, frontier["id"] == links["dst"])
-            .select(F.col("src").alias("id"), "landmark")
-            .distinct()
-            .join(visited, ["id", "landmark"], "left_anti")
-            .withColumn("distance", F.lit(dist))
-        )
-        nxt, found = _cut_counted(nxt)
-        if not found:
-            break
-        parts.append(nxt)
-        visited = visited.unionByName(nxt.select("id", "landmark"))
-        if dist % 8 == 0:
-            visited = _cut(visited)
-        frontier = nxt
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("id", "landmark", F.col("distance").cast("int"))
 
 
 def bfs_paths(
@@ -461,69 +469,98 @@ def pagerank(
     g: Graph,
     reset: float = 0.15,
     tol: float = 0.01,
+    error: float = 0.03,
     max_iter: int | None = None,
     rounds_per_job: int = 4,
 ) -> DataFrame:
-    """PageRank by synchronous rounds until no rank moves more than ``tol``.
+    """PageRank by synchronous rounds until no rank moves more than ``tol`` and every rank is right within ``error``.
 
     Ranks start at ``reset``; each round ``r(v) = reset + (1 - reset) *
     sum over edges u->v of r(u) / out_degree(u)``, parallel edges each passing
     a share.  Final ranks are scaled to sum to the vertex count.  Fails if
     ``max_iter`` rounds are given and do not suffice.
 
+    Small last moves alone do not mean that ranks are nearly final, for
+    instance at the end of a long path.  Ranks only ever grow, and a round
+    turns the changes of the last one into the next by a fixed linear map
+    without negative parts.  Two bounds on what any rank still lacks follow,
+    and the smaller counts:
+
+    * changes summed over all vertices shrink by ``1 - reset`` a round, so no
+      rank lacks more than that sum times ``(1 - reset) / reset``;
+    * if every vertex's change is at most ``q`` times its change two rounds
+      ago, this stays so, and a rank lacks at most ``q / (1 - q)`` times what
+      it gained in the last two rounds.
+
     The per-round join uses distinct pairs weighted by multiplicity.  Every
     vertex also gets a zero-weight self link, which carries its previous rank
     (and earlier results) through the one join and one aggregation of a
     round, so ``rounds_per_job`` rounds run as one linear plan.  Each job
-    records every round's rank and per-vertex change; the observed maximum
-    change of each round decides where the iteration stops, exactly as if
-    rounds ran one per job.
+    records every round's ranks; observed maxima and sums decide where the
+    iteration stops, exactly as if rounds ran one per job.
     """
     spark = g.edges.sparkSession
     rc = route_counts(g)
     outs = rc.groupBy("src").agg(F.sum("count").alias("out_degree"))
     ids = _cut(g.vertices.select("id"))
-    links = _cut(
-        rc.join(outs, "src")
-        .select("src", "dst", (F.col("count") / F.col("out_degree")).alias("share"), F.lit(False).alias("self"))
-        .unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("self")))
-    )
+    self_links = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("self"))
+    shares = (F.col("count") / F.col("out_degree")).alias("share")
+    links = _cut(rc.join(outs, "src").select("src", "dst", shares, F.lit(False).alias("self")).unionByName(self_links))
     ranks = ids.select("id", F.lit(float(reset)).alias("rank"))
-    done = 0
-    while True:
+    done, stop = 0, None
+    while stop is None:
         if max_iter is not None and done >= max_iter:
-            raise RuntimeError(f"PageRank still moved by more than {tol} after {max_iter} rounds")
+            raise RuntimeError(f"PageRank is not settled after {max_iter} rounds")
         steps = rounds_per_job if max_iter is None else min(rounds_per_job, max_iter - done)
         state = ranks.select("id", F.col("rank").alias("r0"))
         for j in range(1, steps + 1):
-            carried = [f"r{i}" for i in range(j)] + [f"d{i}" for i in range(1, j)]
-            joined = state.join(links, state["id"] == links["src"])
-            rows = joined.select(
+            carried = [f"r{i}" for i in range(j)]
+            rows = state.join(links, state["id"] == links["src"]).select(
                 F.col("dst").alias("id"),
                 (F.col(f"r{j - 1}") * F.col("share")).alias("_c"),
                 *[F.when(F.col("self"), F.col(c)).alias(c) for c in carried],
             )
             summed = rows.groupBy("id").agg(F.sum("_c").alias("_in"), *[F.max(c).alias(c) for c in carried])
-            rank = F.lit(reset) + F.lit(1.0 - reset) * F.col("_in")
-            state = summed.select(
-                "id", *carried, rank.alias(f"r{j}"), F.abs(rank - F.col(f"r{j - 1}")).alias(f"d{j}")
-            )
+            state = summed.select("id", *carried, (F.lit(reset) + F.lit(1.0 - reset) * F.col("_in")).alias(f"r{j}"))
         observation = Observation()
         path = scratch_path(spark, "pagerank-rounds")
-        state.observe(observation, *[F.max(f"d{j}").alias(f"d{j}") for j in range(1, steps + 1)]).write.parquet(path)
-        deltas = observation.get
-        stored = spark.read.parquet(path)
-        stop = next((j for j in range(1, steps + 1) if deltas[f"d{j}"] is None or deltas[f"d{j}"] <= tol), None)
-        last = stop or steps
-        ranks = stored.select("id", F.col(f"r{last}").alias("rank"))
-        done += last
-        if stop is not None:
-            break
+        measured = [m for j in range(1, steps + 1) for m in _round_measures(j)]
+        state.observe(observation, *measured).write.parquet(path)
+        seen = observation.get
+        stop = next((j for j in range(1, steps + 1) if _settled(seen, j, reset, tol, error)), None)
+        ranks = spark.read.parquet(path).select("id", F.col(f"r{stop or steps}").alias("rank"))
+        done += stop or steps
     n, total = ranks.agg(F.count(F.lit(1)), F.sum("rank")).first()
     scale = (n / total) if total else 1.0
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
 
 
+def _round_measures(j: int) -> list[Column]:
+    """Over all vertices: greatest and summed change of round ``j``; from round 3 on, how changes and ranks grew in two rounds."""
+    rank = F.col(f"r{j}")
+    change = F.abs(rank - F.col(f"r{j - 1}"))
+    out = [F.max(change).alias(f"most{j}"), F.sum(change).alias(f"sum{j}")]
+    if j >= 3:
+        before = F.abs(F.col(f"r{j - 2}") - F.col(f"r{j - 3}"))
+        # Differences that may be rounding say nothing about the trend.
+        ratio = F.when(change > 1e-13 * rank, F.when(before > 0, change / before).otherwise(F.lit(float("inf"))))
+        out += [F.max(ratio).alias(f"ratio{j}"), F.max((rank - F.col(f"r{j - 2}")) / rank).alias(f"gain{j}")]
+    return out
+
+
+def _settled(seen: dict, j: int, reset: float, tol: float, error: float) -> bool:
+    """Whether round ``j`` moved no rank by more than ``tol`` and left none short by more than ``error`` of itself."""
+    if seen[f"most{j}"] is None:
+        return True
+    # No rank is below the reset value.
+    lacking = seen[f"sum{j}"] * (1 - reset) / reset / reset
+    ratio = (seen[f"ratio{j}"] or 0.0) if j >= 3 else 1.0
+    if ratio < 1:
+        lacking = min(lacking, seen[f"gain{j}"] * ratio / (1 - ratio))
+    # Scaling to the vertex count can add the same error once more, in the other direction.
+    return seen[f"most{j}"] <= tol and lacking <= error / (1 + error)
+
+
 def label_propagation(g: Graph, rounds: int = 5) -> DataFrame:
     """Community labels after ``rounds`` synchronous label-propagation rounds.
 
@@ -571,24 +608,30 @@ def mutual_friends(adjacency: DataFrame, id_col: str, list_col: str) -> DataFram
     """Common friends of every befriended pair ``a < b`` where both have a list.
 
     A pair qualifies when either lists the other.  ``mutual`` is the set of ids
-    in both lists, ascending.  The candidate pairs come from the edges
-    themselves (never from all pairs of users), and each pair is then joined
-    with both lists.
+    in both lists, ascending, and empty if there are none.  Only the ids of the
+    pair's shorter list travel, and each is looked up among the links of the
+    longer one, so an account with a very long list is never copied to all its
+    friends.
     """
-    lists = adjacency.select(
-        F.col(id_col).alias("uid"), F.array_distinct(F.col(list_col)).alias("ids")
-    )
-    owners = lists.select(F.col("uid").alias("dst"))
-    edges = adjacency_edges(adjacency, id_col, list_col).where(F.col("src") != F.col("dst"))
-    pairs = (
-        edges.join(owners, "dst", "left_semi")
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
+    links = _cut(adjacency_edges(adjacency, id_col, list_col).distinct())
+    sizes = adjacency.select(F.col(id_col).alias("id"), F.size(F.array_distinct(F.col(list_col))).alias("n"))
+    pairs = links.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    size_a, size_b = (sizes.withColumnsRenamed({"id": end, "n": f"n_{end}"}) for end in ("a", "b"))
+    a_shorter = F.col("n_a") <= F.col("n_b")
+    pairs = _cut(
+        pairs.join(size_a, "a")
+        .join(size_b, "b")
+        .select(
+            "a",
+            "b",
+            F.when(a_shorter, F.col("a")).otherwise(F.col("b")).alias("shorter"),
+            F.when(a_shorter, F.col("b")).otherwise(F.col("a")).alias("longer"),
+        )
     )
-    la = lists.withColumnsRenamed({"uid": "a", "ids": "la"})
-    lb = lists.withColumnsRenamed({"uid": "b", "ids": "lb"})
-    return (
-        pairs.join(la, "a")
-        .join(lb, "b")
-        .select("a", "b", F.array_sort(F.array_intersect("la", "lb")).alias("mutual"))
+    found = (
+        pairs.join(links.withColumnsRenamed({"src": "shorter", "dst": "friend"}), "shorter")
+        .join(links.withColumnsRenamed({"src": "longer", "dst": "friend"}), ["longer", "friend"], "left_semi")
+        .select("a", "b", "friend")
     )
+    none = pairs.select("a", "b", F.lit(None).cast(links.schema["dst"].dataType).alias("friend"))
+    return found.unionByName(none).groupBy("a", "b").agg(F.array_sort(F.collect_list("friend")).alias("mutual"))

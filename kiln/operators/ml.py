@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -23,7 +24,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEATURES = "features"
@@ -88,57 +89,102 @@ def naive_bayes(
     """Multinomial naive Bayes on non-negative count features.
 
     Per class ``c`` with ``n_c`` training rows and feature totals ``t_cf``:
-    ``score = log(n_c / n) + sum_f x_f * log((t_cf + a) / (sum_f t_cf + a * F))``.
+    ``score = log(n_c) + sum_f x_f * log((t_cf + a) / (sum_f t_cf + a * F))``.
     The prediction is the class with the highest score, ties to the smaller
-    label.  Training is one grouped aggregation; the fitted table has one row
-    per class and is applied to test rows as a JVM expression.
+    label.  Training is one grouped aggregation.  Its result, one entry per
+    class, reaches the test rows as a subquery: nothing passes through the
+    calling process, and the plan is the same for any number of classes.
+    Without training rows predictions are NULL.
     """
-    stats = train.groupBy(label).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(f).cast("double")).alias(f"_t{i}") for i, f in enumerate(features)]
+    totals = [F.sum(F.col(f).cast("double")).alias(f"t{k}") for k, f in enumerate(features)]
+    classes = train.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("n"), *totals)
+    entry = F.struct("label", F.log("n").alias("prior"), F.array(*(F.coalesce(f"t{k}", F.lit(0.0)) for k in range(len(features)))).alias("t"))
+    model = classes.agg(F.collect_list(entry).alias("classes")).select(
+        F.transform(
+            "classes",
+            lambda c: F.struct(
+                c["label"].alias("label"),
+                c["prior"].alias("prior"),
+                F.transform(
+                    c["t"],
+                    lambda t: F.log(
+                        (t + smoothing) / (F.aggregate(c["t"], F.lit(smoothing * len(features)), lambda x, y: x + y))
+                    ),
+                ).alias("weights"),
+            ),
+        )
     )
-    model = stats.collect()
-    if not model:
-        raise ValueError("no training rows")
-    n = float(sum(r["_n"] for r in model))
-    a = float(smoothing)
-    nf = len(features)
-    entries = []
-    for r in model:
-        totals = [r[f"_t{i}"] or 0.0 for i in range(nf)]
-        denom = sum(totals) + a * nf
-        weights = [math.log((t + a) / denom) for t in totals]
-        entries.append((r[label], math.log(r["_n"] / n), weights))
-    label_type = train.schema[label].dataType
-
-    def score(entry) -> Column:
-        value, prior, weights = entry
-        s = F.lit(prior)
-        for f, w in zip(features, weights):
-            s = s + F.col(f).cast("double") * F.lit(w)
-        return F.struct(s.alias("s"), (-F.lit(value).cast("double")).alias("neg"), F.lit(value).cast(label_type).alias("v"))
-
-    best = F.array_max(F.array(*[score(e) for e in entries]))
-    return test.select(*keep, F.col(label).alias("label"), best["v"].alias("prediction"))
-
-
-def _indexed_classifier(estimator, train: DataFrame, test: DataFrame, label: str, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+
+    def score(c: Column) -> Column:
+        total = c["prior"]
+        for k, f in enumerate(features):
+            total = total + F.col(f).cast("double") * c["weights"][k]
+        return F.struct(total.alias("score"), (-c["label"].cast("double")).alias("smaller"), c["label"].alias("label"))
+
+    best = F.array_max(F.transform("_classes", score))
+    return test.withColumn("_classes", model.scalar()).select(
+        *keep, F.col(label).alias("label"), best["label"].alias("prediction")
+    )
+
+
+def _label_positions(train: DataFrame, label: str):
+    """Fitted mapping of the label's values to positions, most frequent first."""
+    return StringIndexer(inputCol="_label_s", outputCol="_label_i").fit(train.select(F.col(label).cast("string").alias("_label_s")))
+
+
+def _fit_predict(estimator, positions, train: DataFrame, test: DataFrame, label: str, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Fit ``estimator`` on label positions and map predictions back to label values."""
-    label_type = train.schema[label].dataType
-    train_x = assemble_features(train.withColumn("_label_s", F.col(label).cast("string")), features)
-    indexer = StringIndexer(inputCol="_label_s", outputCol="_label_i").fit(train_x)
-    fitted = estimator.setLabelCol("_label_i").setFeaturesCol(FEATURES).fit(indexer.transform(train_x))
-    scored = fitted.transform(assemble_features(test, features))
-    back = IndexToString(inputCol="prediction", outputCol="_pred_s", labels=indexer.labels)
-    return back.transform(scored).select(
-        *keep, F.col(label).alias("label"), F.col("_pred_s").cast(label_type).alias("prediction")
+    train_x = positions.transform(assemble_features(train.withColumn("_label_s", F.col(label).cast("string")), features))
+    fitted = estimator.setLabelCol("_label_i").setFeaturesCol(FEATURES).fit(train_x)
+    back = IndexToString(inputCol="prediction", outputCol="_pred_s", labels=positions.labels)
+    return back.transform(fitted.transform(assemble_features(test, features))).select(
+        *keep, F.col(label).alias("label"), F.col("_pred_s").cast(train.schema[label].dataType).alias("prediction")
     )
 
 
 def decision_tree(train: DataFrame, test: DataFrame, label: str, features: Sequence[str], keep: Sequence[str] = (),
                   max_depth: int = 5, max_bins: int = 32, seed: int = 7) -> DataFrame:
-    """Gini decision tree; predictions are label values seen in training."""
-    est = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=seed)
-    return _indexed_classifier(est, train, test, label, features, keep)
+    """Gini decision tree of at most ``max_depth``; predictions are label values seen in training.
+
+    ``keep`` names the columns that identify a row; they come back with its prediction.
+
+    The depth is chosen on a fifth of the training rows, held out for it: the
+    least whose weighted F1 there is within a standard error of the best.  On
+    few rows or without a pattern that is depth 0, which always predicts the
+    most common label.
+    """
+    positions = _label_positions(train, label)
+    fold = hash_fraction(F.xxhash64(*(keep or [label, *features])), seed)
+
+    def tree(depth: int) -> DecisionTreeClassifier:
+        return DecisionTreeClassifier(maxDepth=depth, maxBins=max_bins, impurity="gini", seed=seed)
+
+    folds = train.select(label, *features, (fold < 0.2).alias("_held")).persist()
+    fitting, held = folds.where(~F.col("_held")), folds.where("_held")
+    depth = 0
+    if not fitting.isEmpty() and not held.isEmpty():
+        tried = [
+            _fit_predict(tree(d), positions, fitting, held, label, features, []).withColumn("depth", F.lit(d))
+            for d in range(max_depth + 1)
+        ]
+        depth = least_good_depth(reduce(DataFrame.unionByName, tried))
+    folds.unpersist()
+    return _fit_predict(tree(depth), positions, train, test, label, features, keep)
+
+
+def least_good_depth(tried: DataFrame) -> int:
+    """The least ``depth`` whose weighted F1 is within a standard error of the best, from ``depth, label, prediction``."""
+    hits = tried.groupBy("depth", "label", "prediction").count().withColumns({
+        "support": F.sum("count").over(Window.partitionBy("depth", "label")),
+        "predicted": F.sum("count").over(Window.partitionBy("depth", "prediction")),
+    })
+    f1 = F.when(F.col("label") == F.col("prediction"), 2 * F.col("count") * F.col("support") / (F.col("support") + F.col("predicted")))
+    scores = hits.groupBy("depth").agg(F.coalesce(F.sum(f1), F.lit(0.0)).alias("f1"), F.sum("count").alias("n")).collect()
+    score = {r["depth"]: r["f1"] / r["n"] for r in scores}
+    best, n = max(score.values()), scores[0]["n"]
+    # One row more or less always counts as chance.
+    margin = max(math.sqrt(best * (1 - best) / n), 1 / n)
+    return min(d for d, value in score.items() if value >= best - margin)
 
 
 def random_forest(train: DataFrame, test: DataFrame, label: str, features: Sequence[str], keep: Sequence[str] = (),
@@ -147,7 +193,7 @@ def random_forest(train: DataFrame, test: DataFrame, label: str, features: Seque
     est = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="gini", bootstrap=True, seed=seed
     )
-    return _indexed_classifier(est, train, test, label, features, keep)
+    return _fit_predict(est, _label_positions(train, label), train, test, label, features, keep)
 
 
 def event_risk(rows: DataFrame, event: str, training: Column, features: Sequence[str],
@@ -308,9 +354,10 @@ def elastic_net_regression(
 ) -> LinearFit:
     """Elastic-net least squares with an unpenalised intercept, on standardized data.
 
-    Minimises ``mean((y_s - X_s w)^2) / 2 + reg * (a * |w|_1 + (1 - a) / 2 * |w|^2)``
+    Minimises ``mean((y_s - X_s w)^2) / 2 + reg / s * (a * |w|_1 + (1 - a) / 2 * |w|^2)``
     where features and label are centred and scaled to unit (sample) standard
-    deviation.  The data are read once: one distributed aggregation yields the
+    deviation and ``s`` is the label's deviation before scaling, as
+    ``pyspark.ml`` weighs the penalty.  The data are read once: one distributed aggregation yields the
     means and the Gram matrix, and coordinate descent runs on that small
     ``p x p`` system.  Each iteration is one sweep over the coordinates
     followed by an exact solve on the current sign pattern.
@@ -323,8 +370,8 @@ def elastic_net_regression(
     corr = [[cov[i][j] / (sd[i] * sd[j]) for j in range(k)] for i in range(k)]
     g = [[corr[i + 1][j + 1] for j in range(k - 1)] for i in range(k - 1)]
     c = [corr[i + 1][0] for i in range(k - 1)]
-    l1 = reg_param * elastic_net
-    l2 = reg_param * (1.0 - elastic_net)
+    l1 = reg_param / sd[0] * elastic_net
+    l2 = reg_param / sd[0] * (1.0 - elastic_net)
     w = [0.0] * (k - 1)
 
     def objective(w):

@@ -1,8 +1,7 @@
-"""Relational building blocks: projection, renaming, filters, joins, aggregates, ordering.
+"""Relational building blocks: pattern filters, labels, joins, counts, ordering and column types.
 
-Each is a thin, typed wrapper over the DataFrame API so jobs compose with
-``DataFrame.transform`` and Catalyst sees one declarative plan (filters and
-projections reach the scan; ordered limits become a bounded top-k).
+Each states one plan on the DataFrame API, so that filters and projections
+reach the scan and ordered limits become a bounded top-k.
 """
 
 from __future__ import annotations
@@ -13,34 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, *exprs: str | Column) -> DataFrame:
-    """Select, alias and compute columns."""
-    return df.select(*exprs)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename many columns at once; names not present are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
-    """Keep rows matching a SQL predicate or Column expression."""
-    return df.where(predicate)
-
-
 def filter_like(df: DataFrame, col: str, pattern: str, ignore_case: bool = True) -> DataFrame:
     """Keep rows whose ``col`` matches a SQL ``LIKE`` pattern; NULL never matches."""
     c = F.col(col)
     return df.where(c.ilike(pattern) if ignore_case else c.like(pattern))
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
-    """Cast columns; bad text becomes NULL unless ``strict``."""
-    return df.withColumns(
-        {c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in types.items()}
-    )
-
-
 def binary_label(df: DataFrame, col: str, positive: str, out: str = "label") -> DataFrame:
     """1.0 where ``col`` equals ``positive`` exactly, else 0.0 (NULL gives 0.0)."""
     return df.withColumn(out, F.when(F.col(col) == F.lit(positive), 1.0).otherwise(0.0))
@@ -53,11 +30,6 @@ def sql_query(spark: SparkSession, views: Mapping[str, DataFrame], text: str) ->
     return spark.sql(text)
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
-    """Inner equi-join keeping one copy of the key columns."""
-    return left.join(right, on, "inner")
-
-
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     """All columns renamed with ``prefix``."""
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
@@ -77,17 +49,6 @@ def group_count(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def column_stats(df: DataFrame, col: str | Column, name: str) -> DataFrame:
-    """One row: ``max_<name>, min_<name>, avg_<name>, sum_<name>`` over non-NULL values."""
-    c = F.col(col) if isinstance(col, str) else col
-    return df.agg(
-        F.max(c).alias(f"max_{name}"),
-        F.min(c).alias(f"min_{name}"),
-        F.avg(c).alias(f"avg_{name}"),
-        F.sum(c).alias(f"sum_{name}"),
-    )
-
-
 def distinct_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Remove whole-row duplicates (or duplicates on ``subset``)."""
     return df.dropDuplicates(subset) if subset else df.distinct()
@@ -107,11 +68,6 @@ def nth_row(df: DataFrame, n: int, *order: str | Column) -> DataFrame:
     return df.orderBy(*order).offset(n - 1).limit(1)
 
 
-def top_k(df: DataFrame, by: str, k: int, *ties: str | Column) -> DataFrame:
-    """The ``k`` rows with the largest ``by``, ties broken by ``ties``."""
-    return df.orderBy(F.desc(by), *ties).limit(k)
-
-
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     """Bag union by column position; duplicates stay."""
     return a.union(b)
@@ -120,3 +76,20 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 def sort_rows(df: DataFrame, *order: str | Column) -> DataFrame:
     """Global sort (range-partitioned; use only when the whole order is the result)."""
     return df.orderBy(*order)
+
+
+def column_types(df: DataFrame, unknown: str = "?") -> DataFrame:
+    """One row per column: ``position`` (from 1), ``column_name``, ``type`` and ``unknown``.
+
+    ``unknown`` counts the rows that hold exactly that mark; only text columns can.
+    """
+    rows = [
+        F.struct(
+            F.lit(place).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("type"),
+            (F.count_if(F.col(f"`{name}`") == unknown) if kind == "string" else F.lit(0)).cast("bigint").alias("unknown"),
+        )
+        for place, (name, kind) in enumerate(df.dtypes, 1)
+    ]
+    return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))

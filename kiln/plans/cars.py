@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kiln.functions.parse import parse_double
 from kiln.operators import ml
-from kiln.operators.relational import binary_label
+from kiln.operators.relational import binary_label, column_types
 from kiln.session import read_table
 from kiln.sources import files
 
@@ -30,6 +30,16 @@ def load_listings(spark: SparkSession, path: str) -> DataFrame:
     return cars.withColumns({name: parse_double(name) for name in TEXT_MEASURES})
 
 
+def listing_types(spark: SparkSession, path: str) -> DataFrame:
+    """The type found for each column of CSV listings with a header, and how often it holds ``?``.
+
+    Types come from all listings: whole numbers, decimal numbers or, where any
+    value is neither, text.  A file of another vintage thus shows at once which
+    columns need cleaning before a model can use them.
+    """
+    return column_types(files.read_csv_inferred(spark, path))
+
+
 def _cars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "cars").select("car_id", "wheel_base", "num_of_doors", *FEATURES)
 

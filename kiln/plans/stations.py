@@ -18,6 +18,18 @@ HUB = "Harbor Gate Transit Center"
 DEPOT = "Quarry Lane Depot"
 LANDMARKS = ("Quarry Lane Depot", "Civic Plaza Station")
 
+#: Names of the trip columns on the graph's edges; the ends become ``src`` and ``dst``.
+EDGE_NAMES = {
+    "trip_id": "tripid",
+    "start_date": "StartDate",
+    "end_date": "EndDate",
+    "start_terminal": "StartTerminal",
+    "end_terminal": "EndTerminal",
+    "bike_id": "bike",
+    "subscriber_type": "SubscriberType",
+    "zip_code": "ZipCode",
+}
+
 VERTEX_COLUMNS = ["id", "station_id", "lat", "long", "dock_count", "landmark", "installation"]
 
 
@@ -26,10 +38,11 @@ def station_graph(spark: SparkSession, root: str) -> G.Graph:
 
     A relocated station (one name, several rows) keeps its row with the
     greatest ``station_id``; trip endpoints missing from ``stations`` become
-    vertices with NULL attributes.  Names compare exactly.
+    vertices with NULL attributes.  Names compare exactly.  Edges keep all
+    trip columns, renamed as in ``EDGE_NAMES``.
     """
     stations = read_table(spark, root, "stations")
-    trips = read_table(spark, root, "trips")
+    trips = read_table(spark, root, "trips").withColumnsRenamed(EDGE_NAMES)
     return G.build_graph(
         stations, trips, id_col="name", src_col="start_station", dst_col="end_station",
         prefer_col="station_id",
@@ -124,9 +137,9 @@ def pagerank_edge_weights(spark: SparkSession, root: str) -> DataFrame:
 def bfs_hub_paths(spark: SparkSession, root: str) -> DataFrame:
     """All least-length trip paths of at most two hops from the hub to the depot."""
     paths = G.bfs_paths(
-        station_graph(spark, root), HUB, DEPOT, max_len=2, edge_cols=("trip_id", "loaded_at")
+        station_graph(spark, root), HUB, DEPOT, max_len=2, edge_cols=("tripid", "loaded_at")
     )
-    return paths.select(
+    return paths.withColumnsRenamed({"e0_tripid": "e0_trip_id", "e1_tripid": "e1_trip_id"}).select(
         "from_id", "e0_trip_id", "e0_loaded_at", "v1", "e1_trip_id", "e1_loaded_at", "to_id"
     )
 

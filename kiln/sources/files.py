@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
+
+from kiln.functions.parse import NUMBER_PATTERN, SIGNED_INTEGER_PATTERN
 
 
 def read_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -20,8 +22,12 @@ def read_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header and inferred column types (costs one extra scan)."""
-    return spark.read.options(header=True, inferSchema=True, sep=sep).csv(path)
+    """CSV with a header, each column typed by all its values (costs one extra scan).
+
+    Quoted fields may hold separators, doubled quotes and line breaks, as
+    :func:`write_csv` writes them.  Empty fields have no say in the type.
+    """
+    return spark.read.options(**_CSV_COMMON, inferSchema=True, sep=sep).csv(path)
 
 
 def read_delimited(
@@ -30,13 +36,15 @@ def read_delimited(
     """Headerless positional records with a declared schema; quotes are not special.
 
     A line with another number of fields, or with a field that is not of its
-    column's type, fails the job.  Empty fields of typed columns are NULL if
-    ``allow_empty``, else they fail the job too.
+    column's type, fails the job.  Numbers are ASCII digits with an optional
+    sign, and a point and exponent where the type has fractions; ``NaN``,
+    ``Infinity`` and ``5d`` are not numbers.  Empty fields of typed columns are
+    NULL if ``allow_empty``, else they fail the job too.
     """
     lines = spark.read.text(path, lineSep="\n")
     columns = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
     parts = F.split("value", re.escape(sep), -1)
-    typed = [F.get(parts, k).try_cast(column.dataType) for k, column in enumerate(columns)]
+    typed = [_typed(F.get(parts, k), column.dataType) for k, column in enumerate(columns)]
     sound = F.size(parts) == len(columns)
     for k, value in enumerate(typed):
         sound = sound & (value.isNotNull() | ((F.get(parts, k) == "") & F.lit(allow_empty)))
@@ -46,10 +54,45 @@ def read_delimited(
     )
 
 
-def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
-    """Write each row as one text line of its columns joined by ``sep``."""
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
-    df.select(line.alias("value")).write.mode(mode).text(path)
+def _typed(text: Column, kind: DataType) -> Column:
+    """``text`` as a value of type ``kind``, NULL if it is none."""
+    if isinstance(kind, IntegralType):
+        return F.when(F.trim(text).rlike(SIGNED_INTEGER_PATTERN), text.try_cast(kind))
+    if isinstance(kind, FractionalType):
+        return F.when(F.trim(text).rlike(NUMBER_PATTERN), text.try_cast(kind))
+    return text.try_cast(kind)
+
+
+def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists", escape: bool = False) -> None:
+    """Write each row as one text line of its columns joined by ``sep``.
+
+    With ``escape``, line breaks, tabs and backslashes inside values become
+    two-letter codes (see :data:`LINE_CODES`), so that every value survives a
+    round trip through :func:`read_escaped_lines`.
+    """
+    values = [F.col(c).cast("string") for c in df.columns]
+    if escape:
+        for char, code in LINE_CODES.items():
+            values = [F.replace(value, F.lit(char), F.lit(code)) for value in values]
+    df.select(F.concat_ws(sep, *values).alias("value")).write.mode(mode).text(path, lineSep="\n")
+
+
+#: Codes for the characters that would end a line or a field.  A backslash is coded too, first when writing and
+#: last when reading, so that codes found in the data itself are kept apart.
+LINE_CODES = {"\\": r"\s", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+
+
+def read_escaped_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Rows written by :func:`write_lines` with tabs and ``escape``; columns must not be NULL."""
+    columns = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
+    parts = F.split("value", "\t", -1)
+    values = []
+    for k, column in enumerate(columns):
+        value = parts[k]
+        for char, code in reversed(LINE_CODES.items()):
+            value = F.replace(value, F.lit(code), F.lit(char))
+        values.append(value.cast(column.dataType).alias(column.name))
+    return spark.read.text(path, lineSep="\n").select(*values)
 
 
 def write_routed(df: DataFrame, route_col: str, path: str, sep: str = "\t") -> None:

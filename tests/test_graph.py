@@ -111,6 +111,35 @@ def test_pagerank_converges_to_fixed_point(spark):
     assert abs(sum(got.values()) - len(vertices)) < 1e-6
 
 
+def _path(n):
+    return [(k, k + 1) for k in range(n - 1)]
+
+
+def _tree_into_a_path(depth, n):
+    """A binary tree whose edges lead to its root, from which a path goes on."""
+    return [(k, k // 2) for k in range(2, 2**depth)] + [(1, 10_000), *((10_000 + a, 10_000 + b) for a, b in _path(n))]
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [
+        _path(61),
+        _path(61) + [(60, 0)],
+        [(k, 0) for k in range(1, 90)] + [(0, k) for k in range(1, 90)],
+        _tree_into_a_path(6, 12),
+        [(a, b) for a, b in itertools.product(range(40), repeat=2) if (a * 7 + b * 3) % 11 == 1 and a % 5],
+    ],
+    ids=["path", "ring", "star", "tree", "sinks"],
+)
+def test_default_pagerank_is_within_three_percent(spark, edges):
+    vertices = sorted({v for e in edges for v in e})
+    g = G.Graph(spark.createDataFrame([(v,) for v in vertices], "id INT"), spark.createDataFrame(edges, "src INT, dst INT"))
+    want = _pagerank_fixed_point(vertices, [(a, b, 1) for a, b in edges])
+    got = {row["id"]: row["pagerank"] for row in G.pagerank(g).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[v] - want[v]) / want[v] for v in vertices) <= 0.03
+
+
 def test_station_pagerank_within_three_percent(spark, root_small, duck_small):
     vertices = [r[0] for r in duck_small.execute(
         "SELECT name FROM stations UNION SELECT start_station FROM trips UNION SELECT end_station FROM trips"
@@ -169,6 +198,40 @@ def test_bfs_layers_directed(spark):
     assert got == {1: 0, 2: 1, 3: 1, 5: 1, 6: 1, 7: 1, 4: 2}
 
 
+def test_traversal_finds_links_spread_over_parts(spark, monkeypatch):
+    g, vertices, edges = _random_graph(spark, 12, n=30, m=90)
+    whole = {(r["id"], r["depth"]) for r in G.bfs_layers(g.edges, "v00").collect()}
+    monkeypatch.setattr(G._stored_links, "__defaults__", (2,))
+    assert {(r["id"], r["depth"]) for r in G.bfs_layers(g.edges, "v00").collect()} == whole
+    adj = defaultdict(set)
+    for a, b in edges:
+        adj[a].add(b)
+    layer, depth, want = {"v00"}, 0, {}
+    while layer:
+        want |= dict.fromkeys(layer, depth)
+        layer, depth = {b for a in layer for b in adj[a]} - set(want), depth + 1
+    assert whole == set(want.items())
+
+
+def test_traversal_shuffles_only_the_frontier(spark):
+    pairs = spark.range(20_000).selectExpr("id AS near", "(id * 7) % 20000 AS far")
+    links = G._stored_links(pairs)
+    frontier = G._cut(spark.range(5).selectExpr("id AS near", "1 AS parts"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = G._walk(frontier, links)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    side = plan[plan.index("SortMergeJoin") :].split("\n")
+    scan = next(k for k, line in enumerate(side) if "Bucketed: true" in line)
+    depth = side[scan].index("FileScan")
+    above = [line for line in side[:scan] if len(line) - len(line.lstrip(" :+-")) < depth]
+    exchanges = [k for k, line in enumerate(above) if "Exchange" in line]
+    frontier_scan = next(k for k, line in enumerate(side) if "FileScan" in line and "Bucketed: true" not in line)
+    assert all(k < frontier_scan for k in exchanges) and plan.count("Exchange hashpartitioning(near") == 2
+
+
 def test_bfs_paths_least_length(spark):
     edges = spark.createDataFrame(
         [(1, "h", "m"), (2, "m", "t"), (3, "m", "t"), (4, "h", "x"), (5, "x", "t"), (6, "h", "h")],
@@ -192,6 +255,18 @@ def test_mutual_friends_fixture(spark):
     assert got == {(0, 1): [5], (0, 2): []}
 
 
+def test_mutual_friends_match_brute_force(spark):
+    draw = random.Random(9)
+    lists = {u: [draw.choice([0, 1, draw.randrange(50)]) for _ in range(draw.choice([0, 2, 9, 40]))] for u in range(40)}
+    want = {
+        (a, b): sorted(set(lists[a]) & set(lists[b]))
+        for a, b in itertools.combinations(lists, 2)
+        if b in lists[a] or a in lists[b]
+    }
+    adj = spark.createDataFrame(list(lists.items()), "uid BIGINT, ids ARRAY<BIGINT>")
+    assert {(r["a"], r["b"]): r["mutual"] for r in G.mutual_friends(adj, "uid", "ids").collect()} == want
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
@@ -216,6 +291,13 @@ def test_station_jobs_match_sql(spark, root_small, duck_small, job, sql):
     assert_same_rows(job(spark, root_small), duck_small, sql)
 
 
+def test_station_edges_keep_all_trip_columns_renamed(spark, root_small):
+    trips = spark.read.parquet(f"{root_small}/trips.parquet")
+    edges = S.station_graph(spark, root_small).edges
+    assert len(edges.columns) == len(trips.columns)
+    assert {"src", "dst", "tripid", "StartDate", "EndTerminal", "bike", "ZipCode"} <= set(edges.columns)
+
+
 def test_top_routes_is_ordered(spark, root_small):
     rows = S.top_routes(spark, root_small).collect()
     keys = [(-r["count"], r["src"], r["dst"]) for r in rows]

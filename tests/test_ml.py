@@ -98,6 +98,33 @@ def test_tree_models_beat_majority_and_predict_seen_ages(spark, root_small, job,
     assert _weighted_f1([(r["label"], r["prediction"]) for r in rows]) >= baseline
 
 
+def test_tree_is_not_below_the_majority_on_few_rows(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    train, test = _split_rows(spark, root, [0.85, 0.15])
+    counts = Counter(r["age"] for r in train)
+    rows = [(r["label"], r["prediction"]) for r in CE.census_decision_tree(spark, root).collect()]
+    majority = [age for age, n in counts.items() if n == max(counts.values())]
+    assert _weighted_f1(rows) >= min(_weighted_f1([(r["age"], age) for r in test]) for age in majority)
+
+
+def test_tree_grows_where_there_is_a_pattern(spark):
+    rows = [(k, (k // 10) % 4, k // 10 % 4, k % 10) for k in range(2000)]
+    df = spark.createDataFrame(rows, "id INT, y INT, a INT, b INT")
+    found = ml.decision_tree(df.where("id % 5 > 0"), df.where("id % 5 = 0"), "y", ["a", "b"], keep=["id"]).collect()
+    assert len(found) == 400 and all(r["label"] == r["prediction"] for r in found)
+
+
+def test_naive_bayes_plan_does_not_grow_with_classes(spark):
+    def plan(classes):
+        df = spark.range(classes * 3).selectExpr("id", f"CAST(id % {classes} AS INT) AS y", "id % 5 AS a", "id % 7 AS b")
+        return ml.naive_bayes(df, df, "y", ["a", "b"])._jdf.queryExecution().optimizedPlan().toString()
+
+    assert abs(len(plan(400)) - len(plan(3))) < 50
+    none = spark.createDataFrame([], "y INT, a INT, b INT")
+    some = spark.createDataFrame([(1, 2, 3)], none.schema)
+    assert ml.naive_bayes(none, some, "y", ["a", "b"]).first()["prediction"] is None
+
+
 def test_metrics_match_recomputation(spark):
     # Labels with gaps and over 99, a class never predicted, an asymmetric confusion matrix.
     pairs = [(20, 20), (20, 50), (50, 50), (50, 50), (101, 20), (7, 50), (20, 20)]
@@ -135,6 +162,7 @@ def test_kmeans_laws(spark, root_small):
 
 def _enet_least_squares(x, y, lam=0.3, alpha=0.8):
     xs, ys = _standardize(x), _standardize(y[:, None])[:, 0]
+    lam = lam / y.std(ddof=1)
     n, p = xs.shape
     w = np.zeros(p)
     for _ in range(20000):

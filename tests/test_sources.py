@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from kiln.plans import cars, matrix, text_files
 from kiln.session import scratch_path
 from kiln.sources import files
 
@@ -38,3 +41,37 @@ def test_routed_and_line_writers(spark):
     lines = scratch_path(spark, "lines")
     files.write_lines(df.select("number", "count"), lines, sep=",")
     assert sorted(r["value"] for r in files.read_text(spark, lines).collect()) == ["2,1", "3,2", "4,1"]
+
+
+def test_types_come_from_all_values(spark):
+    path = scratch_path(spark, "listings")
+    rows = [("1", "3000000000", "1.5", "?", "", "1e3", 'a, "b"\nc', "7"), ("-2", "4", "2", "5", None, ".5", "6", "+8")]
+    names = ["small", "large", "price", "marked", "nothing", "exponent", "text", "signed"]
+    files.write_csv(spark.createDataFrame(rows, ", ".join(f"{n} STRING" for n in names)).repartition(2), path)
+    found = [tuple(r) for r in cars.listing_types(spark, path).collect()]
+    kinds = ["int", "bigint", "double", "string", "string", "double", "string", "int"]
+    assert found == [(k + 1, n, t, int(n == "marked")) for k, (n, t) in enumerate(zip(names, kinds, strict=True))]
+
+
+@pytest.mark.parametrize("bad", ["M,1,2,NaN", "M,1,2,Infinity", "M,1,2,5d", "M,1,2", "M,1,2,", "M,1.5,2,3", "M,1,x,3"])
+def test_matrix_load_fails_on_what_is_no_number(spark, bad):
+    path = scratch_path(spark, "cells")
+    _write_text(spark, path, ["M,0,1,2.5", "N,1,2,1.0E10", bad])
+    with pytest.raises(Exception, match="malformed line"):
+        matrix.load_cells(spark, path).collect()
+
+
+def test_every_token_survives_escaped_lines(spark):
+    # Made-up tokens with all kinds of line breaks, tabs and things that look like codes.
+    tokens = ["", "a\tb", "c\rd", "e\u2028f", "g\x85h", "\\", "\\t", "\\s\\", "i\nj", "\r", "\\\\n", "k\x0bl"]
+    df = spark.createDataFrame([(t, n) for n, t in enumerate(tokens)], "word STRING, count BIGINT")
+    path = scratch_path(spark, "escaped")
+    files.write_lines(df, path, escape=True)
+    assert sorted(map(tuple, files.read_escaped_lines(spark, path, df.schema).collect())) == sorted(zip(tokens, range(12)))
+
+
+def test_only_spaces_split_tokens(spark, tmp_path):
+    lines = [("log/a", "x\ty z\rw  q\u2028r"), ("log/b", "x\ty")]
+    spark.createDataFrame(lines, "path STRING, value STRING").write.parquet(str(tmp_path / "text_files.parquet"))
+    found = {r["word"]: r["count"] for r in text_files.word_count_space_split(spark, str(tmp_path)).collect()}
+    assert found == {"x\ty": 2, "z\rw": 1, "": 1, "q\u2028r": 1}
