@@ -12,9 +12,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -163,10 +165,12 @@ def decision_tree(train: DataFrame, test: DataFrame, label: str, features: Seque
     fitting, held = folds.where(~F.col("_held")), folds.where("_held")
     depth = 0
     if not fitting.isEmpty() and not held.isEmpty():
-        tried = [
-            _fit_predict(tree(d), positions, fitting, held, label, features, []).withColumn("depth", F.lit(d))
-            for d in range(max_depth + 1)
-        ]
+
+        def try_depth(d: int) -> DataFrame:
+            return _fit_predict(tree(d), positions, fitting, held, label, features, []).withColumn("depth", F.lit(d))
+
+        with ThreadPool(max_depth + 1) as pool:
+            tried = pool.map(inheritable_thread_target(train.sparkSession)(try_depth), range(max_depth + 1))
         depth = least_good_depth(reduce(DataFrame.unionByName, tried))
     folds.unpersist()
     return _fit_predict(tree(depth), positions, train, test, label, features, keep)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.operators.relational import filter_like
 from kiln.operators.text import words_per_row as count_words
 from kiln.session import read_table, scratch_path, unique_name
-from kiln.sources.warehouse import merge_latest, save_new_table
+from kiln.sources.warehouse import merge_history, merge_latest, save_new_table
 from kiln.sources.warehouse import table_statistics as stats
 
 
@@ -28,6 +29,21 @@ def employees_latest_merge(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def employee_note_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all note versions into a warehouse table that tells when each was the valid one."""
+    emp = read_table(spark, root, "employees").select("emp_id", "emp_name", "all_lines", F.col("updated_at").alias("valid_from"))
+    return merge_history(
+        spark, unique_name("employee_history"), emp, ["emp_id"], "valid_from", "valid_to", scratch_path(spark, "employee-history")
+    )
+
+
+EMPLOYEE_NOTE_HISTORY_SQL = """
+SELECT emp_id, emp_name, all_lines, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY emp_id ORDER BY updated_at) AS valid_to
+FROM (SELECT DISTINCT * FROM employees)
+"""
+
+
 def table_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Save all note rows as a warehouse table, then compute and report its catalog statistics."""
     name = unique_name("employee_notes")

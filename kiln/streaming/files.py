@@ -14,40 +14,62 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from kiln.operators import text as X
 
 
 @contextmanager
-def _session_partitions(spark: SparkSession, partitions: int | None):
-    """Temporarily set the shuffle partition count while a stream query starts.
+def _session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Set session ``settings`` while a stream query starts.
 
     A streaming query copies the session settings when it starts and keeps
-    its shuffle (and state) partition count in its checkpoint, so the value
-    only needs to hold during ``start()``.
+    its shuffle (and state) partition count in its checkpoint, so the values
+    only need to hold during ``start()``.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 #: File age limit that no file reaches: copied and restored files keep old modification times.
 ANY_AGE = "36500d"
 
 
-def start_query(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
-    """Start a stream query, with ``partitions`` shuffle/state partitions if given."""
-    with _session_partitions(spark, partitions):
-        return writer.start()
+def run_query(
+    spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None, settings: dict[str, str] | None = None
+) -> None:
+    """Run a stream query until its input is used up, with ``partitions`` shuffle and state partitions if given."""
+    settings = dict(settings or {})
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    with _session_settings(spark, settings):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def read_sink(spark: SparkSession, sink: str, schema: StructType | str) -> DataFrame:
+    """What a stream has written to ``sink`` so far; no rows if nothing has arrived yet."""
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_file_batches(
@@ -87,12 +109,8 @@ def run_file_batches(
         reader.load(source)
         .writeStream.foreachBatch(_write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
     )
-    query = start_query(spark, writer, partitions)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_query(spark, writer, partitions)
     # Partition discovery would type the batch id as INT; keep it BIGINT.
     return spark.read.parquet(sink).withColumn("batch_id", F.col("batch_id").cast("bigint"))
 

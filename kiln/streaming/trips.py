@@ -1,8 +1,9 @@
 """Streaming jobs over delivered trip records, read in load order.
 
 ``land_trips`` drops exact re-deliveries and quarantines invalid rows;
-``hourly_routes`` counts trips per start hour and route and ``bikes_at_stations``
-tells where the bikes stand, both from a log of the trip versions that arrived.
+``hourly_routes`` keeps counts of trips per start hour and route up to date;
+``bikes_at_stations`` tells where the bikes stand, from a log of the trip
+versions that arrived.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.times import wall_clock_hour
 from kiln.operators.validate import reject_reason
-from kiln.streaming.files import ANY_AGE, start_query
+from kiln.streaming.files import ANY_AGE, read_sink, run_query
 
 
 def _trip_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -76,16 +77,8 @@ def land_trips(
             .parquet(sink)
         )
 
-    writer = (
-        stream.writeStream.foreachBatch(_write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    query = start_query(spark, writer, partitions)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    stored = spark.read.parquet(sink)
+    run_query(spark, stream.writeStream.foreachBatch(_write).option("checkpointLocation", checkpoint), partitions)
+    stored = read_sink(spark, sink, f"{schema}, reject_reason STRING, status STRING, load_day DATE, batch_id BIGINT")
     clean = stored.where(F.col("status") == "clean").drop("status", "reject_reason", "load_day", "batch_id")
     quarantine = stored.where(F.col("status") == "quarantine").drop("status", "load_day", "batch_id")
     return clean, quarantine
@@ -112,7 +105,8 @@ def latest_trips(
     readers take the one loaded last.
     """
     stream = _trip_stream(spark, source, schema, files_per_batch)
-    version = F.struct("loaded_at", *[value.alias(name) for name, value in columns.items()])
+    version_columns = [F.col("loaded_at"), *[value.alias(name) for name, value in columns.items()]]
+    version = F.struct(*version_columns)
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         sound = batch.where(reject_reason(rules).isNull()) if rules else batch
@@ -124,16 +118,15 @@ def latest_trips(
             .parquet(f"{sink}/batch_id={batch_id}")
         )
 
-    writer = (
-        stream.writeStream.foreachBatch(_write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    query = start_query(spark, writer, partitions)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.parquet(sink)
+    run_query(spark, stream.writeStream.foreachBatch(_write).option("checkpointLocation", checkpoint), partitions)
+    kinds = spark.createDataFrame([], schema).select("trip_id", *version_columns).schema
+    return read_sink(spark, sink, kinds)
+
+
+#: State is kept on the executors' disks, not in their memory.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 
 
 def hourly_routes(
@@ -147,18 +140,48 @@ def hourly_routes(
 ) -> DataFrame:
     """Trips per ``(start_hour, start_station, end_station)``, each trip by its latest version.
 
-    A corrected version moves its trip from the old group to the new one, and a
-    late row still counts in its start hour.
+    The stream's state remembers the versions of every trip.  A batch takes a
+    trip off the count of the version that was latest before it and adds it to
+    that of the latest now, so a corrected version moves its trip, a late row
+    still counts in its start hour, and a repeated one changes nothing.  Only
+    these changes are written, summed by route and hour, and only they are read:
+    neither a batch nor a read goes back to old trips.
+
+    A replayed batch starts from the same state and overwrites its own changes,
+    so a restart neither loses nor double-counts rows.
     """
-    columns = {
-        "start_hour": wall_clock_hour("start_date"),
-        "start_station": F.col("start_station"),
-        "end_station": F.col("end_station"),
-    }
-    return route_counts_from_changelog(
-        latest_trips(spark, source, schema, checkpoint, sink, columns, None, files_per_batch, partitions)
+    group = ["start_hour", "start_station", "end_station"]
+    # All rows of a batch carry the batch's own time, also when it is replayed.
+    rows = _trip_stream(spark, source, schema, files_per_batch).select(
+        "trip_id", "loaded_at", wall_clock_hour("start_date").alias("start_hour"), *group[1:], F.current_timestamp().alias("batch")
+    )
+    trips = (
+        rows.groupBy("trip_id")
+        .agg(F.collect_set(F.struct("loaded_at", *group, "batch")).alias("versions"))
+        .withColumn("batch", F.current_timestamp())
     )
 
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        latest = F.array_max("versions")
+        earlier = F.array_max(F.filter("versions", lambda v: v["batch"] != F.col("batch")))
+        moves = F.array(
+            F.struct(latest.alias("version"), F.lit(1).alias("trips")), F.struct(earlier.alias("version"), F.lit(-1).alias("trips"))
+        )
+        (
+            batch.select(F.inline(moves))
+            .where("version IS NOT NULL")
+            .groupBy(*[F.col("version")[name].alias(name) for name in group])
+            .agg(F.sum("trips").alias("trips"))
+            .where("trips <> 0")
+            .write.mode("overwrite")
+            .parquet(f"{sink}/batch_id={batch_id}")
+        )
+
+    writer = trips.writeStream.outputMode("update").foreachBatch(_write).option("checkpointLocation", checkpoint)
+    run_query(spark, writer, partitions, DISK_STATE)
+    changes = read_sink(spark, sink, "start_hour TIMESTAMP_NTZ, start_station STRING, end_station STRING, trips BIGINT")
+    return changes.groupBy(*group).agg(F.sum("trips").alias("trips")).where("trips > 0")
+
 
 def bikes_at_stations(
     spark: SparkSession,
@@ -187,14 +210,3 @@ def bikes_at_stations(
     trips = versions.groupBy("trip_id").agg(F.max_by(trip, "loaded_at").alias("trip")).select("trip.*")
     places = trips.groupBy("bike_id").agg(F.max_by("station", F.struct("end_date", "trip_id")).alias("station"))
     return places.groupBy("station").agg(F.count("*").alias("bikes"))
-
-
-def route_counts_from_changelog(changes: DataFrame) -> DataFrame:
-    """Fold a latest-version changelog into trips per start hour and route."""
-    group = F.struct("start_hour", "start_station", "end_station")
-    last = changes.groupBy("trip_id").agg(F.max_by(group, F.col("loaded_at")).alias("g"))
-    return (
-        last.groupBy("g.start_hour", "g.start_station", "g.end_station")
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select("start_hour", "start_station", "end_station", "trips")
-    )

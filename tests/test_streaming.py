@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from kiln.plans.trips import TRIP_COLUMNS, TRIPS_SCHEMA, trip_rules
 from kiln.sources.jdbc import contains_ignoring_case_query
 from kiln.streaming import files as S
 from kiln.streaming import socket as K
@@ -44,14 +45,43 @@ def test_socket_source_is_declared_lazily(spark):
     assert df.isStreaming and df.columns == ["value", "timestamp"]
 
 
-def test_route_counts_fold_keeps_last_version(spark):
-    t = dt.datetime(2026, 1, 1, 8)
-    changes = spark.createDataFrame(
-        [(1, t, t, "A", "B"), (1, t + dt.timedelta(days=2), t, "A", "C"), (2, t, t, "A", "B"), (2, t, t, "A", "B")],
-        "trip_id BIGINT, loaded_at TIMESTAMP_NTZ, start_hour TIMESTAMP_NTZ, start_station STRING, end_station STRING",
-    )
-    got = sorted(tuple(r) for r in ST.route_counts_from_changelog(changes).collect())
-    assert got == [(t, "A", "B", 1), (t, "A", "C", 1)]
+TRIPS = "trip_id BIGINT, loaded_at TIMESTAMP_NTZ, start_date TIMESTAMP_NTZ, start_station STRING, end_station STRING"
+
+
+def test_hourly_routes_follow_corrections(spark, tmp_path):
+    source, checkpoint, sink = (str(tmp_path / x) for x in ("in", "checkpoint", "out"))
+    t = dt.datetime(2026, 1, 1, 8, 20)
+    hour, day = dt.datetime(2026, 1, 1, 8), dt.timedelta(days=1)
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, TRIPS).coalesce(1).write.mode("append").parquet(source)
+        routes = ST.hourly_routes(spark, source, TRIPS, checkpoint, sink, partitions=2)
+        assert all(sink in name for name in routes.inputFiles())
+        return sorted((tuple(r) for r in routes.collect()), key=str)
+
+    first = [(1, t, t, "A", "B"), (2, t, t, "A", "B"), (3, t + 3 * day, t, "A", None)]
+    assert deliver(*first, first[0]) == [(hour, "A", "B", 2), (hour, "A", None, 1)]
+    # A correction moves trip 1; an older version of trip 3 and repeated rows change nothing.
+    moved = deliver((1, t + day, t, "A", "C"), (3, t, t, "X", "Y"), first[1])
+    assert moved == [(hour, "A", "B", 1), (hour, "A", "C", 1), (hour, "A", None, 1)]
+    # The record of the last batch is lost, so it runs again together with a new file.
+    (tmp_path / "checkpoint" / "commits" / "1").unlink()
+    assert deliver((1, t + 2 * day, t, "A", "B"), (4, t, t + day, "A", "B")) == [
+        (hour, "A", "B", 2),
+        (hour, "A", None, 1),
+        (hour + day, "A", "B", 1),
+    ]
+
+
+def test_trip_streams_without_files_give_no_rows(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    args = [str(tmp_path / "in"), TRIPS_SCHEMA]
+    routes = ST.hourly_routes(spark, *args, str(tmp_path / "c1"), str(tmp_path / "s1"))
+    assert routes.columns == ["start_hour", "start_station", "end_station", "trips"] and routes.count() == 0
+    clean, rejected = ST.land_trips(spark, *args, trip_rules(), str(tmp_path / "c2"), str(tmp_path / "s2"))
+    assert clean.columns == TRIP_COLUMNS and clean.count() == rejected.count() == 0
+    bikes = ST.bikes_at_stations(spark, *args, trip_rules(), str(tmp_path / "c3"), str(tmp_path / "s3"))
+    assert bikes.columns == ["station", "bikes"] and bikes.count() == 0
 
 
 def test_file_batches_one_file_each(spark):

@@ -34,6 +34,31 @@ def test_merge_latest_laws(spark):
     assert bag(W.merge_latest(spark, other, a, ["k"], "at", base2).collect()) == bag(want)
 
 
+def test_merge_rewrites_only_touched_parts(spark):
+    schema = "k BIGINT, v STRING, at TIMESTAMP_NTZ"
+    rows = [(k, "old", _t(1)) for k in range(1000)]
+    name, base = unique_name("m"), scratch_path(spark, "merge-parts")
+    W.merge_latest(spark, name, spark.createDataFrame(rows, schema), ["k"], "at", base, part_rows=100)
+    before = set(spark.table(name).inputFiles())
+    assert len(before) == 10
+    out = W.merge_latest(spark, name, spark.createDataFrame([(7, "new", _t(2))], schema), ["k"], "at", base)
+    after = set(spark.table(name).inputFiles())
+    assert len(after) == 10 and len(before - after) == 1
+    assert bag(out.collect()) == bag([(7, "new", _t(2)), *(r for r in rows if r[0] != 7)])
+
+
+def test_history_does_not_depend_on_batches(spark):
+    schema = "k BIGINT, v STRING, since TIMESTAMP_NTZ"
+    rows = [(1, "a", _t(1)), (1, None, _t(3)), (1, "a", _t(5)), (2, "b", _t(2)), (None, "c", _t(2)), (None, "d", _t(4))]
+    ends = [_t(3), _t(5), None, None, _t(4), None]
+    want = bag((*r, end) for r, end in zip(rows, ends, strict=True))
+    for batches in ([rows], [rows[::-1], rows], [rows[2:4], rows[:1], rows[1:2] * 2, rows[4:], rows[:3]]):
+        name, base = unique_name("h"), scratch_path(spark, "history")
+        for batch in batches:
+            out = W.merge_history(spark, name, spark.createDataFrame(batch, schema), ["k"], "since", "until", base, part_rows=1)
+        assert out.columns == ["k", "v", "since", "until"] and bag(out.collect()) == want
+
+
 def test_save_new_table_refuses_existing(spark):
     df = spark.createDataFrame([(1, "x")], "a INT, b STRING")
     name = unique_name("t")
@@ -84,6 +109,7 @@ def test_load_names_keeps_fields_exactly(spark):
         (TR.load_trips_validated, TR.LOAD_TRIPS_VALIDATED_SQL),
         (TR.trips_upsert_latest, TR.TRIPS_UPSERT_LATEST_SQL),
         (EM.employees_latest_merge, EM.EMPLOYEES_LATEST_MERGE_SQL),
+        (EM.employee_note_history, EM.EMPLOYEE_NOTE_HISTORY_SQL),
     ],
 )
 def test_jobs_match_sql(spark, root_small, duck_small, job, sql):
