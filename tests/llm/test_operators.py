@@ -202,7 +202,7 @@ def test_main_text_leaves_furniture_out(spark):
     assert got[3] == "Four3"  # what all fifteen pages share is their template
     assert got[90] == got[91] == ""
     assert extraction.main_text(page.format(1), set()) == "T & U\nOne two three\nFour1\nSubscribe now"
-    assert html_tree.parse("<p>a<!-- b").items[0].items == ["a"]
+    assert html_tree.parse("<p>a<!-- b").blocks == [(1, "a")]
 
 
 def test_url_rules_and_learned_templates(spark):
