@@ -65,7 +65,8 @@ def test_hourly_routes_follow_corrections(spark, tmp_path):
     moved = deliver((1, t + day, t, "A", "C"), (3, t, t, "X", "Y"), first[1])
     assert moved == [(hour, "A", "B", 1), (hour, "A", "C", 1), (hour, "A", None, 1)]
     # The record of the last batch is lost, so it runs again together with a new file.
-    (tmp_path / "checkpoint" / "commits" / "1").unlink()
+    for name in ("1", ".1.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink()
     assert deliver((1, t + 2 * day, t, "A", "B"), (4, t, t + day, "A", "B")) == [
         (hour, "A", "B", 2),
         (hour, "A", None, 1),
