@@ -22,10 +22,12 @@ from kiln.llm.words import HashLookup, gram_hashes, text_slices, word_hashes
 from kiln.session import materialize, scratch_path
 
 SEED_WORDS = 3
-#: A seed is rare if the product of its words' shares of the corpus is at most this.
+#: A seed is rare if the product of its words' shares of the corpus is at most this, ...
 RARE = 1e-9
+#: ... or if chance alone would put it into the whole corpus at most this often.
+CHANCE = 0.1
 #: Seeds kept for each item even if none is rare.
-LEAST_SEEDS = 3
+LEAST_SEEDS = 8
 #: Benchmark text in one block, which every task holds in memory.
 BLOCK_BYTES = 8 << 20
 #: Score of an equal word, and cost of a replaced, added or missing one.
@@ -53,8 +55,8 @@ def _words(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def _word_shares(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Share of all corpus words that each of ``words`` (sorted, distinct) has."""
+def _word_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, float]:
+    """How often each of ``words`` (sorted, distinct) occurs in the corpus, and the number of all its words."""
     lookup = HashLookup(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,13 +73,18 @@ def _word_shares(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(words) + 1)
     for row in totals.collect():  # at most one row per word of the block
         counts[row["word"]] = row["n"]
-    return counts[:-1] / max(counts[-1], 1)
+    return counts[:-1], max(counts[-1], 1)
 
 
 def _seeds(items: list[np.ndarray], docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, item and place of each seed, sorted by hash."""
+    """Hash, item and place of each seed, sorted by hash.
+
+    Runs with a word that the corpus lacks cannot occur there and are no seeds.
+    """
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *items]))
-    shares = np.log10(np.maximum(_word_shares(docs, vocabulary), 1e-12))
+    counts, total = _word_counts(docs, vocabulary)
+    shares = np.where(counts > 0, np.log10(np.maximum(counts, 1) / total), np.inf)
+    rare = np.log10(max(RARE, CHANCE / total))
     hashes, owners, places = [], [], []
     for number, words in enumerate(items):
         grams = gram_hashes(words, SEED_WORDS)
@@ -85,8 +92,8 @@ def _seeds(items: list[np.ndarray], docs: DataFrame) -> tuple[np.ndarray, np.nda
             continue
         share = shares[np.searchsorted(vocabulary, words)]
         share = sum(share[k : k + len(grams)] for k in range(SEED_WORDS))
-        limit = max(np.log10(RARE), np.sort(share)[min(LEAST_SEEDS, len(share)) - 1])
-        at = np.flatnonzero(share <= limit)
+        limit = max(rare, np.sort(share)[min(LEAST_SEEDS, len(share)) - 1])
+        at = np.flatnonzero((share <= limit) & (share < np.inf))
         hashes.append(grams[at])
         owners.append(np.full(len(at), number))
         places.append(at)
@@ -117,9 +124,9 @@ def _leaks_in_block(docs: DataFrame, block: list, least: float) -> DataFrame:
                     for k in range(first[s], first[s + 1]):
                         starts[d, int(owners[k])].append(p - int(places[k]))
                 for (d, i), begins in starts.items():
-                    score, item, covered = 0.0, items[i], -1
-                    for begin in sorted(begins):
-                        if begin <= covered:
+                    score, item, covered = 0.0, items[i], None
+                    for begin in sorted(begins):  # below 0 where the text starts inside the item
+                        if covered is not None and begin <= covered:
                             continue
                         low = max(begin - len(item) // 2, firsts[d])
                         covered = begin + len(item) // 2
@@ -148,7 +155,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -
     the item: 1 for an exact copy; pairs under ``least`` are left out.  Returns
     ``doc_id``, ``item_id``, ``score``, one row per document and item found;
     repeated rows are reported as often as they occur.  Null texts and items
-    of fewer than three words match nothing.
+    of fewer than three words match nothing.  Very long texts are searched
+    whole.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

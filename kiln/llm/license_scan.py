@@ -250,6 +250,8 @@ def matched_licenses(ids: list[str]) -> list[str]:
             start = places[-1] + 1
         else:
             found.append(name)
+            if places[0] and left[places[0] - 1] == "all-rights":
+                del left[places[0] - 1]  # the copyright line above a licence is part of its notice
             left = [x for x in left if x not in rule]
     return list(dict.fromkeys(found))
 

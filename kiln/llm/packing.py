@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kiln.llm.ranks import stored_parts, with_rank
-from kiln.llm.tokens import default_ranks, encoder
+from kiln.llm.tokens import default_ranks, token_ids
 
 END_OF_DOCUMENT = 2
 
@@ -39,7 +39,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int, ranks_path: str) -> DataFra
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_path).encode_ordinary
+        encode = token_ids(ranks_path)
         for batch in batches:
             doc, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
 _BLANK_RUN = r"[\x20\x09-\x0D]+"
-_BLANK_ONLY = r"^[\x20\x09-\x0D]*$"
+# \z is the very end; $ also matches before a last line break of any kind.
+_BLANK_ONLY = r"^[\x20\x09-\x0D]*\z"
 
 #: Rule name -> condition on the measurements under which a document fails.
 #: A rule's bit is its place in this list; add new rules at the end.

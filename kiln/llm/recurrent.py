@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-HIDDEN = 16
+HIDDEN = 24
 CLASSES = 64
 CLASS_WORDS = 64
 #: Number of frequent words; this number stands for any other word.

@@ -38,17 +38,19 @@ class TokenTree:
 
     def __init__(self, text: str, count: Callable[[str], int]):
         self._count = count
-        self._leaves = _LEAF.findall(text)
-        self._base = 1 << max(len(self._leaves) - 1, 0).bit_length()
-        self._chars = [0] * (2 * self._base)
-        self._tokens = [0] * (2 * self._base)
-        for k, leaf in enumerate(self._leaves):
-            self._chars[self._base + k] = len(leaf)
-            self._tokens[self._base + k] = count(leaf)
-        for node in range(self._base - 1, 0, -1):
-            self._sum(node)
         #: Characters encoded again because of edits.
         self.encoded_again = 0
+        leaves = _LEAF.findall(text)
+        self._build(leaves, [count(leaf) for leaf in leaves])
+
+    def _build(self, leaves: list[str], tokens: list[int]) -> None:
+        self._leaves = leaves
+        self._base = 1 << max(len(leaves) - 1, 0).bit_length()
+        room = [0] * (self._base - len(leaves))
+        self._chars = [0] * self._base + [len(leaf) for leaf in leaves] + room
+        self._tokens = [0] * self._base + tokens + room
+        for node in range(self._base - 1, 0, -1):
+            self._sum(node)
 
     @property
     def tokens(self) -> int:
@@ -74,9 +76,10 @@ class TokenTree:
 
     def replace(self, start: int, end: int, new: str) -> None:
         """Replace the characters from ``start`` to ``end`` by ``new``."""
-        if not self._leaves:
-            self.__init__(new, self._count)
-            self.encoded_again = len(new)
+        if not self._chars[1]:
+            leaves = _LEAF.findall(new)
+            self._build(leaves, [self._count(leaf) for leaf in leaves])
+            self.encoded_again += len(new)
             return
         # One kept character on either side keeps the outer borders valid.
         first, before = self._leaf_at(max(start - 1, 0))
@@ -84,7 +87,15 @@ class TokenTree:
         old = "".join(self._leaves[first : last + 1])
         parts = _LEAF.findall(old[: start - before] + new + old[end - before :])
         room = last - first + 1
-        parts = [*parts[: room - 1], "".join(parts[room - 1 :]), *[""] * room][:room]
+        if len(parts) > room:  # a leaf has grown enough to be parted: sums are built anew, other leaves are not encoded
+            known = self._tokens[self._base : self._base + len(self._leaves)]
+            self.encoded_again += sum(map(len, parts))
+            self._build(
+                self._leaves[:first] + parts + self._leaves[last + 1 :],
+                known[:first] + [self._count(part) for part in parts] + known[last + 1 :],
+            )
+            return
+        parts += [""] * (room - len(parts))
         changed = set()
         for k, part in enumerate(parts, first):
             self._leaves[k] = part
@@ -119,7 +130,8 @@ def recount_tokens(
     """Token counts of all ``docs`` (``doc_id``, ``text``) before and after ``edits``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_edits``, ``n_tokens_after``,
-    ``n_chars`` and ``chars_encoded_again``.  Null and empty texts have 0 tokens.
+    ``n_chars`` and ``chars_encoded_again``.  Null and empty texts have 0 tokens;
+    repeated rows are counted each.
     """
     ranks = ranks_path or default_ranks()
 

@@ -43,7 +43,7 @@ def texts():
     """Documents with exact and near copies, nulls, blanks, ties, repeated rows and one very long text."""
     base = [sentence(RANDOM.choice([1, 4, 5, 60, 200])) for _ in range(60)]
     near = [b.rsplit(" ", 1)[0] + " changed" for b in base[:20]]
-    odd = [None, "", " \t\n", "one", "THE Same\x0bwords", "the same words", sentence(30_000), "a b c " * 300]
+    odd = [None, "", " \t\n", "\u2028\nx y\n\u2028\n\u2028", "one", "THE Same\x0bwords", "the same words", sentence(30_000), "a b c " * 300]
     rows = list(enumerate(base + near + base[:5] + odd))
     return [*rows, rows[3], (None, "no id here at all"), (None, None)]
 
@@ -137,14 +137,28 @@ def test_token_trees_equal_whole_encoding_after_edits():
             assert (tree.text, tree.tokens) == (text, len(encode(text)))
 
 
+def test_many_insertions_encode_little_again():
+    encode = tokens.encoder(tokens.default_ranks()).encode_ordinary
+    text = sentence(4000)
+    tree = token_counts.TokenTree(text, lambda part: len(encode(part)))
+    place = text.index(" ", 9000)
+    for _ in range(2000):
+        tree.replace(place, place, " more")
+    assert tree.text == text[:place] + " more" * 2000 + text[place:] and tree.tokens == len(encode(tree.text))
+    assert tree.encoded_again < 2000 * 4 * token_counts.LEAF_CHARS
+    tree.replace(0, len(tree.text), "")
+    assert (tree.text, tree.tokens) == ("", 0)
+    tree.replace(0, 0, "back again")
+    assert (tree.text, tree.tokens) == ("back again", len(encode("back again")))
+
+
 def test_ranks_equal_the_tokenizer_file():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
-    for text in ["", "don't  stop\n\n x", "<|endoftext|> ½ Ⅷ ١٢", " " * 5000, sentence(500)]:
-        ids = tokens.encoder(tokens.default_ranks()).encode_ordinary(text)
-        assert ids == whole.encode(text, add_special_tokens=False).ids
+    texts = ["", "don't  stop\n\n x", "<|endoftext|> ½ Ⅷ ١٢", "a  <|endoftext|>  b<|endoftext|>", " " * 5000, sentence(500)]
+    for text in texts:
+        assert tokens.token_ids(tokens.default_ranks())(text) == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_keeps_every_token_once(docs, texts):
@@ -190,6 +204,37 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert decontamination.without_leaks(more, items).count() == more.count() - 2
 
 
+def brute_force_score(item, doc):
+    """Smith-Waterman over words, cell by cell."""
+    row, best = [0] * (len(doc) + 1), 0
+    for a in item:
+        new = [0]
+        for k, b in enumerate(doc):
+            new.append(max(0, row[k] + (2 if a == b else -1), row[k + 1] - 1, new[k] - 1))
+        row, best = new, max(best, *new)
+    return best / (2 * len(item))
+
+
+def test_leaks_equal_an_alignment_of_all_pairs(spark):
+    draw = random.Random(3)
+    items = [[draw.choice(VOCABULARY) + "q" * (k % 3 == 0) for _ in range(40)] for k in range(12)]
+    rows = [(1000 + k, sentence(60)) for k in range(20)]
+    for k, item in enumerate(items):
+        copy = [w if draw.random() > 0.12 else "edited" for w in item]
+        rows += [(k, " ".join(copy)), (100 + k, " ".join(item[5:])), (200 + k, f"{sentence(9)} {' '.join(copy)} {sentence(300)}")]
+        rows += [(300 + k, " ".join(item[:13]))]
+    want = set()
+    for d, text in rows:
+        for k, item in enumerate(items):
+            if brute_force_score(words(" ".join(item)), words(text)) >= 0.5:
+                want.add((d, k))
+    bench = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    assert {(k, k) for k in range(12)} <= want and all(d < 300 for d, _ in want)
+    for order in (rows, rows[::-1], sorted(rows, key=lambda r: r[0] % 7)):
+        found = spark.createDataFrame(order, "doc_id long, text string").coalesce(1)
+        assert {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(found, bench).collect()} == want
+
+
 def test_main_text_leaves_furniture_out(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><ul><li>menu</ul></nav><div class='cookie-notice'>ok?</div>"
@@ -270,3 +315,9 @@ def test_empty_tables(spark, docs):
         assert run(none).count() == 0
     assert language_model.score_documents(none).count() == 0
     assert token_counts.recount_tokens(none).count() == license_scan.scan_licenses(none).count() == 0
+
+
+def test_a_copyright_line_belongs_to_the_licence_below_it():
+    ids = ["all-rights", "bsd-grant", "bsd-source", "bsd-binary"]
+    assert license_scan.matched_licenses(ids) == ["BSD-2-Clause"]
+    assert license_scan.matched_licenses([*ids, "all-rights"]) == ["BSD-2-Clause", "All-rights-reserved"]
