@@ -594,6 +594,35 @@ def label_propagation(g: Graph, rounds: int = 5) -> DataFrame:
     return _cut(labels)
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest vertex that each vertex is joined with by links in any direction: ``id, component``.
+
+    Only vertices with a link to another one have a row.  Each round ties the
+    greater neighbours of every vertex to its least one, then all neighbours
+    below a vertex and itself to the least of them, until each component is a
+    star around its smallest vertex.  Long chains shrink to a fraction in every
+    round, and no vertex's links are gathered in memory.
+    """
+    spark = edges.sparkSession
+    pairs = edges.where("src <> dst").select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    pairs, before = _cut(pairs.distinct()), None
+    while True:
+        ends = pairs.union(pairs.select("low", "high")).toDF("at", "next")
+        least = ends.groupBy("at").agg(F.min("next").alias("least")).select("at", F.least("at", "least").alias("least"))
+        upper = ends.where("next > at").join(least, "at").select(F.col("next").alias("high"), F.col("least").alias("low")).distinct()
+        root = upper.groupBy("high").agg(F.min("low").alias("root"))
+        below = upper.join(root, "high").where("low <> root").select("low", "root")
+        observation, path = Observation(), scratch_path(spark, "components")
+        stars = root.union(below).toDF("high", "low").distinct()
+        key = F.xxhash64("high", "low").cast("decimal(20,0)")
+        stars.observe(observation, F.count("*").alias("n"), F.sum(key).alias("sum")).write.parquet(path)
+        pairs, now = spark.read.parquet(path), observation.get
+        if now == before:
+            break
+        before = now
+    return pairs.select(F.col("high").alias("id"), F.col("low").alias("component")).union(pairs.select("low", "low").distinct())
+
+
 # --------------------------------------------------------------- friends
 
 

@@ -24,7 +24,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -441,6 +441,24 @@ def regression_residuals(fit: LinearFit, df: DataFrame, label: str, cols: Sequen
     return df.select(*keep, (F.col(label).cast("double") - fit.predict(cols)).alias("residual"))
 
 
+def filled_regression(rows: DataFrame, label: str, training: Column, features: Sequence[str]) -> DataFrame:
+    """Add ``estimate``, a ridge regression of ``label`` on ``features`` learned from the rows where ``training`` holds.
+
+    Missing features take their mean over the training rows.  Without training
+    rows every estimate is 0.
+    """
+    train = rows.where(training)
+    means = train.agg(F.count("*").alias("_n"), *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in features]).first()
+    if not means["_n"]:
+        return rows.withColumn("estimate", F.lit(0.0))
+    filled = {f"_x_{f}": F.coalesce(F.col(f).cast("double"), F.lit(means[f])) for f in features}
+    ready = assemble_features(rows.withColumns(filled), list(filled))
+    model = LinearRegression(
+        featuresCol=FEATURES, labelCol=label, predictionCol="estimate", regParam=1e-3, elasticNetParam=0.0, solver="normal"
+    ).fit(ready.where(training))
+    return model.transform(ready).drop(FEATURES, *filled)
+
+
 def logistic_regression(df: DataFrame, label: str, cols: Sequence[str], family: str = "binomial",
                         max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
                         elastic_net: float = ELASTIC_NET_PARAM) -> LogisticRegressionModel:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.functions.parse import parse_double
 from kiln.operators import ml
@@ -67,6 +68,30 @@ def car_regression_residuals(spark: SparkSession, root: str) -> DataFrame:
     return ml.regression_residuals(model, cars, "wheel_base", FEATURES, keep=["car_id"])
 
 
+#: Numbers and choices of a listing that its price may depend on.
+PRICE_MEASURES = [
+    "symboling", "wheel_base", "length", "width", "height", "curb_weight", "engine_size", "compression_ratio", "city_mpg",
+    "highway_mpg", "normalized_losses", "bore", "stroke", "horsepower", "peak_rpm",
+]
+
+
+def car_price_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """A fair price for every listing, to fill in missing prices and to spot odd ones.
+
+    A regression learns from the listings with a known price, apart from about
+    15% that are held out to judge it; which ones depends on their ``car_id``
+    alone.  Unknown measures count as the mean of the training listings.
+    """
+    cars = read_table(spark, root, "cars")
+    price = parse_double("price")
+    measures = [F.coalesce(parse_double(F.col(name).cast("string")), F.col(name).try_cast("double")) for name in PRICE_MEASURES]
+    cars = cars.select("car_id", price.alias("price"), *[m.alias(name) for m, name in zip(measures, PRICE_MEASURES, strict=True)])
+    cars = cars.withColumn("held_out", F.col("price").isNotNull() & (ml.hash_fraction("car_id", 11) < 0.15))
+    training = F.col("price").isNotNull() & ~F.col("held_out")
+    estimates = ml.filled_regression(cars, "price", training, PRICE_MEASURES)
+    return estimates.select("car_id", "price", "held_out", "estimate")
+
+
 def _four_door(spark: SparkSession, root: str) -> DataFrame:
     return binary_label(_cars(spark, root), "num_of_doors", "four", out="label")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kiln.functions.parse import parse_id_list
 from kiln.operators import graph as G
 from kiln.operators.text import sort_lists
-from kiln.session import read_table
+from kiln.session import materialize, read_table, scratch_path
 
 
 def friend_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +34,24 @@ def mutual_friends(spark: SparkSession, root: str) -> DataFrame:
     return G.mutual_friends(friend_lists(spark, root), "user_id", "friends")
 
 
+def friend_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of accounts that friend links hold together, by its smallest id, and its size, for every account.
+
+    An account listed by another is linked with it, listed back or not; an
+    account without links is a group of its own.
+    """
+    lists = friend_lists(spark, root)
+    links = G.adjacency_edges(lists, "user_id", "friends")
+    accounts = lists.select("user_id").union(links.select("dst")).distinct()
+    groups = accounts.join(G.connected_components(links).withColumnRenamed("id", "user_id"), "user_id", "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("group_id")
+    )
+    groups = materialize(groups, scratch_path(spark, "friend-groups"))
+    return groups.join(groups.groupBy("group_id").agg(F.count("*").alias("members")), "group_id").select(
+        "user_id", "group_id", "members"
+    )
+
+
 def friend_suggestions(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
     """Up to ``most`` accounts per user that the user's friends list but the user does not.
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from kiln.operators import relational as R
 from kiln.session import read_table, scratch_path, unique_name
@@ -19,6 +23,70 @@ def _survey(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "survey").select(*SURVEY_COLUMNS)
 
 
+#: Answers that may go together with seeking treatment.
+FACTORS = [
+    "gender", "country", "state", "self_employed", "family_history", "work_interfere", "no_employees", "remote_work",
+    "tech_company",
+]
+
+
+def chi_squared_tail(value: float, degrees: int) -> float:
+    """Chance that a chi-squared variable with ``degrees`` degrees of freedom is at least ``value``."""
+    if degrees <= 0 or value <= 0:
+        return 1.0
+    half = value / 2
+    # The tail of a variable with two degrees more is larger by one term; the series starts at 2 or at 1.
+    total, power = (0.0, 0.0) if degrees % 2 == 0 else (math.erfc(math.sqrt(half)), 0.5)
+    while power < degrees / 2:
+        total += math.exp(power * math.log(half) - half - math.lgamma(power + 1))
+        power += 1
+    return min(total, 1.0)
+
+
+def treatment_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Which survey answers go together with seeking treatment, by a chi-squared test for each factor.
+
+    Each response counts once, and answers are compared without case and outer
+    spaces.  ``strength`` is Cramer's V, from 0 (independent) to 1.  Responses are
+    first counted by pair of answers; all else works on these counts.
+    """
+    answer = {name: F.lower(F.trim(name)) for name in [*FACTORS, "treatment"]}
+    rows = _survey(spark, root).dropDuplicates(["response_id"]).select(*[value.alias(name) for name, value in answer.items()])
+    cells = (
+        rows.unpivot("treatment", FACTORS, "factor", "answer")
+        .where("answer IS NOT NULL")
+        .groupBy("factor", "answer", "treatment")
+        .agg(F.count("*").alias("seen"))
+    )
+    n, by_answer, by_treatment = (
+        F.sum("seen").over(Window.partitionBy("factor", *more)) for more in ([], ["answer"], ["treatment"])
+    )
+    cells = cells.withColumns({"n": n, "expected": by_answer * by_treatment / n})
+    tested = cells.groupBy("factor").agg(
+        F.max("n").alias("n"),
+        # Pairs that never occur add what was expected of them.
+        (F.sum((F.col("seen") - F.col("expected")) ** 2 / F.col("expected")) + F.max("n") - F.sum("expected")).alias("chi2"),
+        (F.count_distinct("answer") - 1).alias("rows"),
+        (F.count_distinct("treatment") - 1).alias("columns"),
+    )
+    degrees = F.coalesce(F.col("rows") * F.col("columns"), F.lit(0))
+    some = degrees > 0
+    tail = F.pandas_udf(lambda x, k: pd.Series(map(chi_squared_tail, x, k), dtype=float), "double")
+    strength = F.sqrt(F.col("chi2") / (F.col("n") * F.least("rows", "columns")))
+    return (
+        spark.createDataFrame([(name,) for name in FACTORS], "factor string")
+        .join(tested, "factor", "left")
+        .select(
+            "factor",
+            F.coalesce("n", F.lit(0)).alias("n"),
+            F.when(some, F.round("chi2", 6)).otherwise(0.0).alias("chi2"),
+            degrees.alias("degrees"),
+            tail(F.when(some, F.col("chi2")).otherwise(0.0), degrees).alias("p_value"),
+            F.when(some, F.round(strength, 6)).otherwise(0.0).alias("strength"),
+        )
+    )
+
+
 def survey_first_rows(spark: SparkSession, root: str) -> DataFrame:
     """The first 13 responses by ``response_id`` (repeated rows counted each time)."""
     return R.first_n(_survey(spark, root), 13, "response_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.functions.times import wall_clock_hour
 from kiln.operators.validate import reject_reason, write_validated
 from kiln.session import materialize, read_table, scratch_path, unique_name
 from kiln.sources.warehouse import latest_versions, merge_latest
@@ -162,6 +163,102 @@ def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def peak_bikes_in_use(spark: SparkSession, root: str) -> DataFrame:
+    """The most bikes in use at the same moment of each day, and the first such moment: the size a fleet needs.
+
+    A bike is in use from the start of a trip up to its end, and is one bike
+    while trips of it overlap.  Starts and ends are summed by moment and then run
+    through hour by hour, each hour going on from the total of those before, so
+    the running count needs no global sort.
+    """
+    rides = valid_trips(spark, root, "bike_id", "start_date", "end_date").where("start_date < end_date")
+    before = Window.partitionBy("bike_id").orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    busy_until = F.max("end_date").over(before)
+    # What a trip adds to the time that the bike was in use anyway.
+    added = rides.withColumn("since", F.greatest("start_date", busy_until)).where("since < end_date")
+    changes = added.select(F.inline(F.array(
+        F.struct(F.col("since").alias("moment"), F.lit(1).alias("bikes")),
+        F.struct(F.col("end_date").alias("moment"), F.lit(-1).alias("bikes")),
+    )))
+    days = changes.agg(F.min(F.to_date("moment")).alias("first"), F.max(F.to_date("moment")).alias("last"))
+    midnights = days.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
+    midnights = midnights.select(F.col("day").cast("timestamp_ntz").alias("moment"), F.lit(0).alias("bikes"))
+    moments = changes.union(midnights).groupBy("moment").agg(F.sum("bikes").alias("bikes"))
+    moments = materialize(moments.withColumn("hour", wall_clock_hour("moment")), scratch_path(spark, "bike-moments"))
+    hours = moments.groupBy("hour").agg(F.sum("bikes").alias("bikes")).select(
+        "hour", (F.sum("bikes").over(Window.orderBy("hour")) - F.col("bikes")).alias("at_start")
+    )
+    running = F.sum("bikes").over(Window.partitionBy("hour").orderBy("moment"))
+    in_use = moments.withColumn("running", running).join(hours, "hour").select(
+        F.to_date("moment").alias("day"), "moment", (F.col("at_start") + F.col("running")).alias("bikes")
+    )
+    return (
+        in_use.groupBy("day")
+        .agg(F.max("bikes").alias("peak_bikes"), F.max_by("moment", F.struct("bikes", -F.unix_micros(F.col("moment").cast("timestamp")))).alias("peak_at"))
+        .where("peak_bikes > 0")
+    )
+
+
+PEAK_BIKES_IN_USE_SQL = """
+WITH valid AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn
+    FROM trips WHERE duration >= 0 AND coalesce(end_date >= start_date, true)
+  ) WHERE rn = 1
+), rides AS (
+  SELECT bike_id, end_date, greatest(start_date, max(end_date) OVER (
+    PARTITION BY bike_id ORDER BY start_date, end_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS since
+  FROM valid WHERE start_date < end_date
+), changes AS (
+  SELECT since AS moment, 1 AS n FROM rides WHERE since < end_date
+  UNION ALL SELECT end_date, -1 FROM rides WHERE since < end_date
+), moments AS (
+  SELECT moment, sum(n) AS n FROM (
+    FROM changes UNION ALL
+    SELECT unnest(generate_series(date_trunc('day', min(moment)), max(moment), INTERVAL 1 DAY)), 0 FROM changes
+  ) GROUP BY moment
+), in_use AS (SELECT moment, sum(n) OVER (ORDER BY moment) AS bikes FROM moments)
+SELECT CAST(moment AS DATE) AS day, CAST(max(bikes) AS BIGINT) AS peak_bikes, arg_max(moment, (bikes, -epoch_us(moment))) AS peak_at
+FROM in_use GROUP BY 1 HAVING max(bikes) > 0
+"""
+
+
+def station_departure_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Departures of each station by day, forecast for the coming week and, as a test, for the past one.
+
+    A forecast is the station's daily mean of the last four weeks times the
+    share that the weekday had of the last eight.  It uses no trip from the week
+    that it forecasts.
+    """
+    trips = valid_trips(spark, root, "start_date", "start_station")
+    daily = trips.groupBy(F.trim("start_station").alias("station"), F.to_date("start_date").alias("day")).agg(
+        F.count("*").alias("departures")
+    )
+    daily = materialize(daily, scratch_path(spark, "daily-departures"))
+    last = daily.agg(F.max("day")).scalar()
+    both_weeks = F.explode(F.array(F.date_sub("last", 7), "last"))  # the past week and the coming one
+    age = F.datediff("from_day", "day")
+    past = daily.withColumn("last", last).withColumn("from_day", both_weeks).where((age > 0) & (age <= 56))
+    n = F.col("departures")
+    by_weekday = past.groupBy("station", "from_day", F.weekday("day").alias("weekday")).agg(F.sum(n).alias("on_weekday"))
+    level = past.groupBy("station", "from_day").agg(F.sum(n).alias("eight_weeks"), F.sum(F.when(age <= 28, n)).alias("four_weeks"))
+    wanted = daily.select("station").distinct().withColumn("last", last).withColumn("from_day", both_weeks)
+    wanted = wanted.withColumn("day", F.explode(F.sequence("from_day", F.date_add("from_day", 6))))
+    wanted = wanted.withColumn("weekday", F.weekday("day"))
+    expected = F.col("four_weeks") / 28 * F.col("on_weekday") * 7 / F.col("eight_weeks")
+    return (
+        wanted.join(by_weekday, ["station", "from_day", "weekday"], "left")
+        .join(level, ["station", "from_day"], "left")
+        .join(daily, ["station", "day"], "left")
+        .select(
+            "station",
+            "day",
+            F.when(F.col("day") < F.col("last"), F.coalesce("departures", F.lit(0))).alias("departures"),
+            F.coalesce(expected, F.lit(0.0)).alias("forecast"),
+        )
+    )
+
+
 def station_daily_flow(spark: SparkSession, root: str) -> DataFrame:
     """Departures, arrivals and net inflow per station and day, for dock rebalancing.
 
