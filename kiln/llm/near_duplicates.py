@@ -11,6 +11,11 @@ alike though both differ from the centre; so in each bucket whose nodes are not
 yet in one component, all pairs across components are compared as well.  That
 is done on bit sketches, in blocks of limited size.  A sketch bounds how much
 two sets differ from below, so it only rules out pairs that cannot be links.
+
+Pages that share a long common part, but are no near duplicates, can fill a
+bucket with very many nodes that no link joins.  Such a bucket is divided by the
+rarest shingles of its nodes first: two sets that are alike enough always share
+one of these, so no link is lost, and pages without links part at once.
 """
 
 from __future__ import annotations
@@ -35,6 +40,10 @@ ID_SLOTS = 1 << 20
 SKETCH_BITS = 2048
 #: Nodes of a bucket on each side of one block of comparisons.
 BLOCK = 1024
+#: Nodes outside a bucket's largest component beyond which the bucket is divided by rare shingles.
+CROWD = 4 * BLOCK
+#: Remainders of shingle hashes whose nodes are counted to tell rare shingles; a power of two.
+COUNT_SLOTS = 1 << 20
 _BINS = BANDS * BINS_PER_BAND
 _RNG = np.random.default_rng(11)
 #: For each bin, its own random order of all bins.
@@ -159,18 +168,80 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
-def _blocks(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Deal the nodes of each bucket with several components to blocks of comparisons.
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each node of ``sets`` that a set alike to it can share first: ``bucket``, ``node``.
 
-    Every node outside the bucket's largest component (``outer``) meets every
-    node of the bucket in exactly one block.
+    In any one order of all shingles, two sets of m and n with a similarity of p
+    or more share one of the first m - pm + 1 of the one and n - pn + 1 of the
+    other.  The order here goes from rare to frequent, by counts in a table of
+    fixed size; shingles that share a place in it make the order less sharp, not wrong.
     """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            seen += np.bincount(batch.column(0).flatten().to_numpy() & (COUNT_SLOTS - 1), minlength=COUNT_SLOTS)
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], names=["slot", "n"])
+
+    counts = sets.select("shingles").mapInArrow(count, "slot long, n long")
+    counted = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(COUNT_SLOTS, np.int64)
+    frequency[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                values = shingles.values.to_numpy()
+                often = frequency[values & (COUNT_SLOTS - 1)]
+                first = np.lexsort((values, often))[: len(values) - (percent * len(values) + 99) // 100 + 1]
+                shared = values[first[often[first] > 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shared), pa.array(np.full(len(shared), node, np.int64))], names=["bucket", "node"]
+                )
+
+    return sets.select("node", "shingles").mapInArrow(choose, "bucket long, node long")
+
+
+def _divided(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with their components, and the buckets that hold several components."""
     placed = members.join(found, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")
     )
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     parts = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
-    divided = parts.where("size > main.n").select(
+    return placed, parts.where("size > main.n")
+
+
+def _part_crowds(members: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """``members`` with smaller buckets in place of those with over ``CROWD`` nodes outside their largest component.
+
+    Any two nodes of such a bucket that may be a link meet in a smaller one.
+    """
+    spark = members.sparkSession
+    _, divided = _divided(members, found)
+    crowds = materialize(
+        divided.where(F.col("size") - F.col("main.n") > CROWD).select("bucket"), scratch_path(spark, "minhash-crowds")
+    )
+    if crowds.isEmpty():
+        return members
+    nodes = members.join(crowds, "bucket", "left_semi").select("node").distinct()
+    crowded = materialize(sets.join(nodes, "node", "left_semi"), scratch_path(spark, "minhash-crowd-sets"))
+    rare = materialize(_rare_shingles(crowded, percent), scratch_path(spark, "minhash-rare-shingles"))
+    shared = rare.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    smaller = rare.join(shared, "bucket", "left_semi")
+    others = members.join(crowds, "bucket", "left_anti").select("bucket", "node")
+    return materialize(others.union(smaller), scratch_path(spark, "minhash-buckets"))
+
+
+def _blocks(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Deal the nodes of each bucket with several components to blocks of comparisons.
+
+    Every node outside the bucket's largest component (``outer``) meets every
+    node of the bucket in exactly one block.
+    """
+    placed, divided = _divided(members, found)
+    divided = divided.select(
         "bucket",
         F.col("main.component").alias("main"),
         F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("rows"),
@@ -297,6 +368,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = materialize(confirmed_links(stars, sets, percent), scratch_path(spark, "minhash-links"))
 
     found = connected_components(links)
+    members = _part_crowds(members, sets, found, percent)
     nearest = True  # joins most components with few pairs, before all pairs that are left are confirmed
     while True:
         pairs = materialize(

@@ -84,7 +84,9 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert kept.where("doc_id IS NOT NULL").count() == len({c for d, _, c in want if d is not None})
 
 
-def test_near_duplicates_among_many_edited_copies(spark):
+@pytest.mark.parametrize("crowd", [near_duplicates.CROWD, 20])
+def test_near_duplicates_among_many_edited_copies(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     draw = random.Random(8)
     base = [f"w{k}" for k in range(120)]
     copies = []
@@ -105,6 +107,27 @@ def test_near_duplicates_among_many_edited_copies(spark):
     assert found == dict(enumerate(root))
 
 
+def test_pages_with_a_common_part_need_few_comparisons(spark, monkeypatch):
+    """Pages that share two thirds of their words are no near duplicates; comparing them must not grow with their square."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "CROWD", 8)
+    compared = []
+    blocks = near_duplicates._blocks
+
+    def counted(*args):
+        found = blocks(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_blocks", counted)
+    common = " ".join(f"c{k}" for k in range(200))
+    pages = [(k, f"{common} " + " ".join(f"p{k}w{j}" for j in range(100))) for k in range(600)]
+    copy = (600, pages[7][1].rsplit(" ", 3)[0])
+    found = near_duplicates.near_duplicates(spark.createDataFrame([*pages, copy], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {**{k: k for k in range(600)}, 600: 7}
+    assert sum(compared) < 600
+
+
 def test_quality_measurements_equal_brute_force(docs, texts):
     want = Counter()
     for d, text in texts:
