@@ -3,7 +3,7 @@
 A word is a maximal run of bytes other than space and the control characters
 9 to 13; A-Z are lower-cased.  Both rules act on single ASCII bytes, so they
 hold on UTF-8 text without decoding it.  Texts are worked through in slices of
-about a megabyte, which bounds memory whatever the batch size.
+a quarter of a megabyte, which bounds memory whatever the batch size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
