@@ -32,6 +32,8 @@ from kiln.llm.words import gram_hashes, mix, text_slices, word_hashes
 from kiln.session import materialize, scratch_path
 
 SHINGLE_WORDS = 5
+#: Texts hashed at once; small, because tasks hold their shingles beside them.
+SLICE_BYTES = 1 << 18
 BANDS = 64
 BINS_PER_BAND = 6
 #: Remainders of doc_ids told apart when texts are picked for confirmation; a power of two.
@@ -57,7 +59,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     Texts of one to four words have one shingle, their whole word sequence;
     texts without words have none.
     """
-    for _, data, offsets in text_slices(texts):
+    for _, data, offsets in text_slices(texts, SLICE_BYTES):
         words, firsts = word_hashes(data, offsets)
         grams = gram_hashes(words, SHINGLE_WORDS)
         for a, b in zip(firsts[:-1], firsts[1:], strict=True):

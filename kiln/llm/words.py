@@ -3,7 +3,7 @@
 A word is a maximal run of bytes other than space and the control characters
 9 to 13; A-Z are lower-cased.  Both rules act on single ASCII bytes, so they
 hold on UTF-8 text without decoding it.  Texts are worked through in slices of
-a quarter of a megabyte, which bounds memory whatever the batch size.
+about a megabyte, which bounds memory whatever the batch size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -37,7 +37,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     if len(_powers["up"]) < n:
-        size = max(n, SLICE_BYTES * 2)
+        size = max(n, 1 << 19)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -45,8 +45,10 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (index of the first text, bytes, text offsets) for runs of whole texts.
+def text_slices(
+    texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (index of the first text, bytes, text offsets) for runs of whole texts of ``size`` bytes or one text.
 
     Nulls count as empty texts.
     """
@@ -60,7 +62,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
