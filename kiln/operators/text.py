@@ -38,11 +38,12 @@ def tokenize(df: DataFrame, col: str, mode: str = "words", keep: list[str] | Non
     )
 
 
-def word_count(df: DataFrame, col: str, mode: str = "words") -> DataFrame:
-    """Token frequencies: ``word, count``; case and punctuation kept."""
+def word_count(df: DataFrame, col: str, mode: str = "words", keys: list[str] | None = None) -> DataFrame:
+    """Token frequencies, within each value of ``keys`` if given: ``word, count``; case and punctuation kept."""
+    keys = keys or []
     return (
-        df.select(F.explode(token_array(col, mode)).alias("word"))
-        .groupBy("word")
+        df.select(*keys, F.explode(token_array(col, mode)).alias("word"))
+        .groupBy(*keys, "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
 

@@ -1,12 +1,13 @@
 """Per-batch jobs over text files arriving in a folder.
 
-A file stream takes one new file per micro-batch (oldest first) and hands
-each batch to a plain DataFrame operator inside ``foreachBatch``; counts
-therefore never carry over between batches.  The sink is Parquet partitioned
-by ``batch_id`` and each batch overwrites only its own partition, so a batch
-replayed after a failure replaces its earlier output instead of duplicating
-it.  The checkpoint records which files were taken, so a restart resumes with
-the next unprocessed file.
+Each new file (oldest first) is a batch of its own, numbered by its place in
+order of arrival.  A stream trigger takes one or many batches and hands them
+to a plain DataFrame operator that groups by ``batch_id``, so counts never
+carry over between batches and many small files do not cost a trigger each.
+The sink is Parquet in one folder per trigger, named by its first
+``batch_id``; a trigger replayed after a failure overwrites its own folder
+instead of duplicating its output.  The checkpoint records which files were
+taken, so a restart resumes with the next unprocessed file.
 """
 
 from __future__ import annotations
@@ -77,80 +78,102 @@ def run_file_batches(
     source: str,
     checkpoint: str,
     sink: str,
-    batch_op: Callable[[DataFrame], DataFrame],
+    batch_op: Callable[[DataFrame, list[str]], DataFrame],
     files_per_batch: int = 1,
     fmt: str = "text",
     schema: str | None = None,
     partitions: int | None = None,
+    batches_per_trigger: int = 1,
 ) -> DataFrame:
-    """Process every file available under ``source``, ``files_per_batch`` per micro-batch.
-
-    ``batch_op`` maps one batch's rows to its result; ``batch_id`` is added.
-    ``partitions`` sets the query's shuffle partition count (size it to one
-    batch, not to the whole data).  Runs until the files present now are
-    done, then returns the whole sink.
+    """Process every file available under ``source`` in batches of ``files_per_batch``, oldest first.
+
+    ``batch_op`` maps rows and the names of the key columns, here ``batch_id``,
+    to a result for each key.  ``batches_per_trigger`` batches are computed
+    together; the results do not depend on it.  ``partitions`` sets the query's
+    shuffle partition count (size it to one trigger, not to the whole data).
+    Runs until the files present now are done, then returns the whole sink.
+    Empty files have no rows and take no place in a batch, but a trigger that
+    finds nothing else still counts as one batch.
     """
 
-    def _write(batch: DataFrame, batch_id: int) -> None:
-        out = batch_op(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink)
+    def _write(arrived: DataFrame, trigger: int) -> None:
+        session = arrived.sparkSession
+        first = session.read.parquet(f"{sink}/_next/{trigger - 1}").first()["batch_id"] if trigger else 0
+        files = arrived.select("_arrived_at", "_file").distinct().orderBy("_arrived_at", "_file").collect()
+        places = [(row["_file"], first + i // files_per_batch) for i, row in enumerate(files)]
+        rows = arrived.join(F.broadcast(session.createDataFrame(places, "_file STRING, batch_id BIGINT")), "_file")
+        batch_op(rows.drop("_file", "_arrived_at"), ["batch_id"]).write.mode("overwrite").parquet(
+            f"{sink}/first_batch={first}"
+        )
+        following = places[-1][1] + 1 if places else first + 1
+        session.range(following, following + 1, 1, 1).toDF("batch_id").write.mode("overwrite").parquet(
+            f"{sink}/_next/{trigger}"
         )
 
-    reader = spark.readStream.format(fmt).option("maxFilesPerTrigger", files_per_batch).option(
+    reader = spark.readStream.format(fmt).option("maxFilesPerTrigger", files_per_batch * batches_per_trigger).option(
         "recursiveFileLookup", "true"
     ).option("maxFileAge", ANY_AGE)
     if schema is not None:
         reader = reader.schema(schema)
-    writer = (
-        reader.load(source)
-        .writeStream.foreachBatch(_write)
-        .option("checkpointLocation", checkpoint)
-    )
-    run_query(spark, writer, partitions)
-    # Partition discovery would type the batch id as INT; keep it BIGINT.
-    return spark.read.parquet(sink).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    # By default every folder under the source is listed by a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with _session_settings(spark, listing):
+        arrivals = reader.load(source).select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_modification_time").alias("_arrived_at"),
+        )
+        writer = arrivals.writeStream.foreachBatch(_write).option("checkpointLocation", checkpoint)
+        run_query(spark, writer, partitions)
+    return spark.read.parquet(sink).drop("first_batch")
 
 
-def batch_word_counts(batch: DataFrame) -> DataFrame:
-    """Word frequencies of one batch of lines (words: maximal non-whitespace runs)."""
-    return X.word_count(batch, "value", mode="words")
+def batch_word_counts(batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Word frequencies of a batch of lines, or of each of several told apart by ``keys``.
 
+    Words are maximal non-whitespace runs.
+    """
+    return X.word_count(batch, "value", mode="words", keys=keys)
 
-def batch_words_by_length(batch: DataFrame) -> DataFrame:
-    """One batch's space-separated tokens grouped by length, sorted and comma-joined."""
-    return X.words_by_length(batch, "value", mode="space_pieces")
 
+def batch_words_by_length(batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Each batch's space-separated tokens grouped by length, sorted and comma-joined."""
+    return X.words_by_length(batch, "value", mode="space_pieces", keys=keys)
 
-def batch_top_words(batch: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` word counts of one batch by count descending, then word, ranked 1..n."""
-    top = batch_word_counts(batch).orderBy(F.desc("count"), "word").limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), "word")).cast("int"))
-    return ranked.select("rank", "word", "count")
+
+def batch_top_words(batch: DataFrame, keys: list[str] | None = None, n: int = 10) -> DataFrame:
+    """The first ``n`` word counts of each batch by count descending, then word, ranked 1..n."""
+    keys = keys or []
+    order = Window.partitionBy(*keys).orderBy(F.desc("count"), "word")
+    ranked = batch_word_counts(batch, keys).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(*keys, F.col("rank").cast("int"), "word", "count")
 
 
 def stream_word_count(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1
 ) -> DataFrame:
     """``batch_id, word, count`` with counts within each one-file batch."""
-    out = run_file_batches(spark, source, checkpoint, sink, batch_word_counts, partitions=partitions)
+    out = run_file_batches(
+        spark, source, checkpoint, sink, batch_word_counts, partitions=partitions, batches_per_trigger=batches_per_trigger
+    )
     return out.select("batch_id", "word", "count")
 
 
 def stream_words_by_length(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1
 ) -> DataFrame:
     """``batch_id, length, words`` per one-file batch."""
-    out = run_file_batches(spark, source, checkpoint, sink, batch_words_by_length, partitions=partitions)
+    out = run_file_batches(
+        spark, source, checkpoint, sink, batch_words_by_length, partitions=partitions, batches_per_trigger=batches_per_trigger
+    )
     return out.select("batch_id", "length", "words")
 
 
 def stream_preview_top_words(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1
 ) -> DataFrame:
     """``batch_id, rank, word, count``: each batch's first ten word counts."""
-    out = run_file_batches(spark, source, checkpoint, sink, batch_top_words, partitions=partitions)
+    out = run_file_batches(
+        spark, source, checkpoint, sink, batch_top_words, partitions=partitions, batches_per_trigger=batches_per_trigger
+    )
     return out.select("batch_id", "rank", "word", "count")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from kiln.plans.trips import TRIP_COLUMNS, TRIPS_SCHEMA, trip_rules
 from kiln.sources.jdbc import contains_ignoring_case_query
@@ -95,6 +96,28 @@ def test_file_batches_one_file_each(spark):
     assert len({b for b, _, _ in per_batch}) == 2
 
 
+def test_many_files_share_a_trigger_and_keep_their_own_counts(spark, tmp_path):
+    source, checkpoint, sink = (tmp_path / x for x in ("in", "checkpoint", "out"))
+    source.mkdir()
+
+    def deliver(*texts):
+        for text in texts:
+            place = len(list(source.iterdir()))
+            (source / f"{9 - place}.txt").write_text(text)
+            os.utime(source / f"{9 - place}.txt", (1_700_000_000 + place,) * 2)
+        args = (spark, str(source), str(checkpoint), str(sink))
+        out = S.stream_word_count(*args, partitions=2, batches_per_trigger=3)
+        return sorted(tuple(row) for row in out.collect())
+
+    first = [(0, "x", 2), (0, "y", 1), (1, "y", 1), (3, "x", 1)]
+    assert deliver("x y\nx\n", "y\n", "\n", "x\n") == first
+    assert {x.name for x in (checkpoint / "commits").iterdir() if x.name.isdigit()} == {"0", "1"}
+    # The record of the last trigger is lost, so it runs again before the new file.
+    for name in ("1", ".1.crc"):
+        (checkpoint / "commits" / name).unlink()
+    assert deliver("z\n") == [*first, (4, "z", 1)]
+
+
 def test_contains_ignoring_case_query_escapes():
     q = contains_ignoring_case_query("employees", "all_lines", "he'n_%")
     assert q == "SELECT * FROM employees WHERE UPPER(all_lines) LIKE '%HE''N\\\\_\\\\%%'"
