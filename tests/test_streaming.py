@@ -96,6 +96,13 @@ def test_file_batches_one_file_each(spark):
     assert len({b for b, _, _ in per_batch}) == 2
 
 
+def _two_logs(folder):
+    (folder / "in").mkdir()
+    for place, text in enumerate(["b aa b\n", "b aa\n"]):
+        (folder / "in" / f"{place}.txt").write_text(text)
+        os.utime(folder / "in" / f"{place}.txt", (1_700_000_000 + place,) * 2)
+
+
 def test_many_files_share_a_trigger_and_keep_their_own_counts(spark, tmp_path):
     source, checkpoint, sink = (tmp_path / x for x in ("in", "checkpoint", "out"))
     source.mkdir()
@@ -118,6 +125,13 @@ def test_many_files_share_a_trigger_and_keep_their_own_counts(spark, tmp_path):
     assert deliver("z\n") == [*first, (4, "z", 1)]
 
 
+def test_top_words_of_files_in_one_trigger_are_ranked_apart(spark, tmp_path):
+    _two_logs(tmp_path)
+    args = (spark, *(str(tmp_path / x) for x in ("in", "checkpoint", "out")))
+    out = S.stream_preview_top_words(*args, partitions=2, batches_per_trigger=2)
+    assert sorted(tuple(row) for row in out.collect()) == [(0, 1, "b", 2), (0, 2, "aa", 1), (1, 1, "aa", 1), (1, 2, "b", 1)]
+
+
 def test_contains_ignoring_case_query_escapes():
     q = contains_ignoring_case_query("employees", "all_lines", "he'n_%")
     assert q == "SELECT * FROM employees WHERE UPPER(all_lines) LIKE '%HE''N\\\\_\\\\%%'"
