@@ -132,6 +132,13 @@ def test_top_words_of_files_in_one_trigger_are_ranked_apart(spark, tmp_path):
     assert sorted(tuple(row) for row in out.collect()) == [(0, 1, "b", 2), (0, 2, "aa", 1), (1, 1, "aa", 1), (1, 2, "b", 1)]
 
 
+def test_words_by_length_of_files_in_one_trigger_stay_apart(spark, tmp_path):
+    _two_logs(tmp_path)
+    args = (spark, *(str(tmp_path / x) for x in ("in", "checkpoint", "out")))
+    out = S.stream_words_by_length(*args, partitions=2, batches_per_trigger=2)
+    assert sorted(tuple(row) for row in out.collect()) == [(0, 1, "b,b"), (0, 2, "aa"), (1, 1, "b"), (1, 2, "aa")]
+
+
 def test_contains_ignoring_case_query_escapes():
     q = contains_ignoring_case_query("employees", "all_lines", "he'n_%")
     assert q == "SELECT * FROM employees WHERE UPPER(all_lines) LIKE '%HE''N\\\\_\\\\%%'"
