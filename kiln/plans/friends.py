@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +54,36 @@ def friend_groups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def friend_suggestions(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+#: Introductions (a friend of a user, an account that the friend lists) that one task makes, about.
+TASK_INTRODUCTIONS = 1_000_000
+
+
+def _introductions(links: DataFrame, per_task: int) -> tuple[DataFrame, int]:
+    """``src, dst`` for every friend of ``src`` who lists ``dst``, and the number of tasks they are dealt to.
+
+    Lists are short beside what they introduce, so tasks are dealt by the
+    number of introductions.  Those of a well-known friend are split by user.
+    """
+    listed = links.groupBy(F.col("dst").alias("friend")).agg(F.count("*").alias("listed"))
+    lists = links.groupBy(F.col("src").alias("friend")).agg(F.count("*").alias("lists"))
+    made = F.col("listed") * F.col("lists")
+    friends = materialize(
+        listed.join(lists, "friend").select("friend", made.alias("made"), F.ceil(made / per_task).alias("parts")),
+        scratch_path(links.sparkSession, "introducing-friends"),
+    )
+    tasks = math.ceil((friends.agg(F.sum("made")).first()[0] or 1) / per_task)
+    parts = friends.select("friend", "parts")
+    users = links.withColumnRenamed("dst", "friend").join(parts, "friend")
+    users = users.select("friend", F.pmod(F.xxhash64("src"), "parts").alias("part"), "src")
+    accounts = links.withColumnRenamed("src", "friend").join(parts, "friend")
+    accounts = accounts.select("friend", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "dst")
+    keys = ["friend", "part"]
+    return users.repartition(tasks, *keys).join(accounts.repartition(tasks, *keys), keys).select("src", "dst"), tasks
+
+
+def friend_suggestions(
+    spark: SparkSession, root: str, most: int = 10, per_task: int = TASK_INTRODUCTIONS
+) -> DataFrame:
     """Up to ``most`` accounts per user that the user's friends list but the user does not.
 
     Accounts listed by more of the friends come first, ties by smaller id.  The
@@ -60,13 +91,13 @@ def friend_suggestions(spark: SparkSession, root: str, most: int = 10) -> DataFr
     the friends and leaves known accounts out.
     """
     links = G.adjacency_edges(friend_lists(spark, root), "user_id", "friends").distinct()
-    introduced = links.withColumnRenamed("dst", "friend").join(
-        links.select(F.col("src").alias("friend"), "dst"), "friend"
-    )
+    links = materialize(links, scratch_path(spark, "friend-links"))
+    introduced, tasks = _introductions(links, per_task)
     candidates = (
         introduced.where("src <> dst")
         .select("src", "dst", F.lit(1).alias("common"), F.lit(False).alias("known"))
         .union(links.select("src", "dst", F.lit(0), F.lit(True)))
+        .repartition(tasks, "src", "dst")
         .groupBy("src", "dst")
         .agg(F.sum("common").alias("common"), F.bool_or("known").alias("known"))
         .where("NOT known")

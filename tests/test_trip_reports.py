@@ -6,10 +6,11 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from kiln.functions.parse import parse_double
 from kiln.plans import friends, hospital, matrix, stations, trips
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, bag
 
 
 @pytest.mark.parametrize(
@@ -51,3 +52,16 @@ def test_readmission_risk_holds_out_whole_patients_and_beats_no_knowledge(spark,
         return -sum(math.log(risk(r) if r["returned"] else 1 - risk(r)) for r in tested) / len(tested)
 
     assert loss(lambda r: r["risk"]) <= 1.03 * loss(lambda r: share)
+
+
+def test_suggestions_do_not_depend_on_how_friends_are_dealt_to_tasks(spark, root_small):
+    whole = friends.friend_suggestions(spark, root_small)
+    split = friends.friend_suggestions(spark, root_small, per_task=200)
+    assert bag(split.collect()) == bag(whole.collect())
+
+
+def test_tasks_follow_the_number_of_introductions(spark):
+    links = spark.createDataFrame([(u, 0) for u in range(1, 41)] + [(0, a) for a in range(100, 150)], "src BIGINT, dst BIGINT")
+    introduced, tasks = friends._introductions(links, 100)
+    assert tasks == 20 and introduced.distinct().count() == 2000
+    assert introduced.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
