@@ -26,6 +26,7 @@ Scale notes
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -192,53 +193,58 @@ def pagerank_edge_weights(g: Graph) -> DataFrame:
 # ---------------------------------------------------------------- triangles
 
 
-def _undirected_pairs(g: Graph, pairs: DataFrame | None = None) -> DataFrame:
-    """Distinct unordered adjacent pairs ``x < y``; direction, multiplicity and loops ignored.
-
-    ``pairs`` may give already-aggregated ``src, dst`` rows (such as
-    :func:`route_counts`) so the edges are not scanned again.
-    """
-    e = (g.edges if pairs is None else pairs).select("src", "dst").where(F.col("src") != F.col("dst"))
-    return e.select(
-        F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y")
-    ).distinct()
+#: Two-step paths that one task makes or closes when triangles are listed, about.
+TASK_PATHS = 2_000_000
 
 
-def undirected_triangles(g: Graph, pairs: DataFrame | None = None) -> DataFrame:
-    """Each undirected triangle once as ``x < y < z``.
+def _oriented_triangles(pairs: DataFrame, per_task: int = TASK_PATHS) -> DataFrame:
+    """Each undirected triangle of the ``src, dst, count`` rows once, as ``u, v, w`` with its edge counts.
 
-    Edges are oriented from the endpoint with the smaller ``(degree, id)`` to
-    the larger one; a triangle is then found exactly once as a pair of
-    out-neighbours ``v < w`` of some ``u`` closed by the oriented edge
-    ``v -> w``.  Oriented out-degree is at most ``sqrt(2E)``.
+    Pairs are oriented from the endpoint with the smaller ``(degree, id)`` to
+    the larger one, so a hub has few outgoing pairs.  ``uv`` and ``vu`` count the
+    edges in both directions, NULL if there are none; likewise for the other
+    two sides.  The pairs are few beside the two-step paths they make, so work
+    is dealt to tasks by the number of paths.
     """
-    und = _undirected_pairs(g, pairs)
-    deg = (
-        und.select(F.col("x").alias("id"))
-        .union(und.select(F.col("y").alias("id")))
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("d"))
+    ahead = F.col("src") < F.col("dst")
+    und = (
+        pairs.where(F.col("src") != F.col("dst"))
+        .groupBy(F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y"))
+        .agg(F.sum(F.when(ahead, F.col("count"))).alias("xy"), F.sum(F.when(~ahead, F.col("count"))).alias("yx"))
     )
-    with_deg = (
+    und = _cut(und)
+    deg = und.select(F.explode(F.array("x", "y")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("d"))
+    x_first = F.struct("dx", "x") < F.struct("dy", "y")
+    oriented = _cut(
         und.join(deg.withColumnsRenamed({"id": "x", "d": "dx"}), "x")
         .join(deg.withColumnsRenamed({"id": "y", "d": "dy"}), "y")
+        .select(
+            F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("p"),
+            F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("q"),
+            F.when(x_first, F.col("xy")).otherwise(F.col("yx")).alias("pq"),
+            F.when(x_first, F.col("yx")).otherwise(F.col("xy")).alias("qp"),
+        )
     )
-    x_first = F.struct("dx", "x") < F.struct("dy", "y")
-    oriented = with_deg.select(
-        F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("u"),
-        F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("v"),
-        F.when(x_first, F.col("dy")).otherwise(F.col("dx")).alias("dv"),
-    )
-    a = oriented.alias("a")
-    b = oriented.alias("b")
-    c = oriented.select(F.col("u").alias("cu"), F.col("v").alias("cv"))
-    wedges = a.join(
-        b,
-        (F.col("a.u") == F.col("b.u"))
-        & (F.struct(F.col("a.dv"), F.col("a.v")) < F.struct(F.col("b.dv"), F.col("b.v"))),
-    ).select(F.col("a.u").alias("u"), F.col("a.v").alias("v"), F.col("b.v").alias("w"))
-    closed = wedges.join(c, (F.col("v") == F.col("cu")) & (F.col("w") == F.col("cv")))
+    ends = oriented.groupBy(F.col("q").alias("v")).agg(F.count("*").alias("ends"))
+    starts = oriented.groupBy(F.col("p").alias("v")).agg(F.count("*").alias("starts"))
+    paths = ends.join(starts, "v").agg(F.sum(F.col("ends") * F.col("starts"))).first()[0] or 0
+    tasks = max(1, math.ceil(paths / per_task))
+
+    def side(p: str, q: str, *keys: str) -> DataFrame:
+        return oriented.toDF(p, q, p + q, q + p).repartition(tasks, *keys)
+
+    two_steps = side("u", "v", "v").join(side("v", "w", "v"), "v").repartition(tasks, "u", "w")
+    return two_steps.join(side("u", "w", "u", "w").hint("shuffle_hash"), ["u", "w"])
+
+
+def undirected_triangles(g: Graph, pairs: DataFrame | None = None) -> DataFrame:
+    """Each undirected triangle once as ``x < y < z``.
+
+    ``pairs`` may give already-aggregated :func:`route_counts` so the edges are
+    not scanned again.
+    """
     tri = F.array_sort(F.array("u", "v", "w"))
+    closed = _oriented_triangles(route_counts(g) if pairs is None else pairs)
     return closed.select(tri[0].alias("x"), tri[1].alias("y"), tri[2].alias("z"))
 
 
@@ -268,29 +274,25 @@ def directed_cycles3(g: Graph) -> DataFrame:
     paths through a hub.
     """
     rc = route_counts(g)
+    tri = _oriented_triangles(rc)
     rc = rc.withColumn("count", F.col("count").cast("decimal(20,0)"))
     m = rc.select(F.col("src").alias("p"), F.col("dst").alias("q"), F.col("count").alias("m"))
 
     # Three distinct vertices: both cyclic directions of each triangle, all rotations.
-    tri = undirected_triangles(g, rc)
-    candidates = tri.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("x").alias("a"), F.col("y").alias("b"), F.col("z").alias("c")),
-                F.struct(F.col("y").alias("a"), F.col("z").alias("b"), F.col("x").alias("c")),
-                F.struct(F.col("z").alias("a"), F.col("x").alias("b"), F.col("y").alias("c")),
-                F.struct(F.col("x").alias("a"), F.col("z").alias("b"), F.col("y").alias("c")),
-                F.struct(F.col("z").alias("a"), F.col("y").alias("b"), F.col("x").alias("c")),
-                F.struct(F.col("y").alias("a"), F.col("x").alias("b"), F.col("z").alias("c")),
-            )
-        ).alias("t")
-    ).select("t.a", "t.b", "t.c")
-    distinct3 = (
-        candidates.join(m.withColumnsRenamed({"p": "a", "q": "b", "m": "m1"}), ["a", "b"])
-        .join(m.withColumnsRenamed({"p": "b", "q": "c", "m": "m2"}), ["b", "c"])
-        .join(m.withColumnsRenamed({"p": "c", "q": "a", "m": "m3"}), ["c", "a"])
-        .select("a", "b", "c", (F.col("m1") * F.col("m2") * F.col("m3")).alias("matches"))
+    sides = {name: F.col(name).cast("decimal(20,0)") for name in ("uv", "vw", "wu", "uw", "wv", "vu")}
+    tri = tri.select(
+        "u",
+        "v",
+        "w",
+        (sides["uv"] * sides["vw"] * sides["wu"]).alias("uvw"),
+        (sides["uw"] * sides["wv"] * sides["vu"]).alias("uwv"),
     )
+    turns = [
+        F.struct(*[F.col(vertex).alias(name) for vertex, name in zip(turn, "abc")], F.col(way).alias("matches"))
+        for way in ("uvw", "uwv")
+        for turn in (way, way[1:] + way[:1], way[2:] + way[:2])
+    ]
+    distinct3 = tri.select(F.explode(F.array(*turns)).alias("t")).select("t.*").where("matches IS NOT NULL")
 
     loops = rc.where(F.col("src") == F.col("dst")).select(
         F.col("src").alias("x"), F.col("count").alias("mxx")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.operators import graph as G
 from kiln.plans import stations as S
@@ -86,6 +87,13 @@ def test_directed_cycles_match_brute_force(spark, seed):
     assert got == want
 
 
+def test_triangle_work_is_dealt_by_the_number_of_paths(spark):
+    routes = [(a, b, 1) for a in range(30) for b in range(30) if a != b]
+    triangles = G._oriented_triangles(spark.createDataFrame(routes, "src BIGINT, dst BIGINT, count BIGINT"), per_task=500)
+    assert triangles.count() == triangles.select("u", "v", "w").distinct().count() == 30 * 29 * 28 // 6
+    assert triangles.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def _pagerank_fixed_point(vertices, weighted_edges):
     idx = {v: i for i, v in enumerate(vertices)}
     outs = Counter()
