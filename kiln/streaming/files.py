@@ -8,6 +8,11 @@ The sink is Parquet in one folder per trigger, named by its first
 ``batch_id``; a trigger replayed after a failure overwrites its own folder
 instead of duplicating its output.  The checkpoint records which files were
 taken, so a restart resumes with the next unprocessed file.
+
+Creating and opening a file costs far more than reading a few lines, so many
+small files can also arrive bundled: Parquet files whose rows are lines with
+the name and the time of arrival of the file they belong to.  Each file in a
+bundle is still a batch of its own.
 """
 
 from __future__ import annotations
@@ -45,6 +50,9 @@ def _session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+#: Rows of a bundle of small text files.
+BUNDLE_SCHEMA = "file STRING, arrived_at TIMESTAMP_NTZ, value STRING"
+
 #: File age limit that no file reaches: copied and restored files keep old modification times.
 ANY_AGE = "36500d"
 
@@ -84,6 +92,7 @@ def run_file_batches(
     schema: str | None = None,
     partitions: int | None = None,
     batches_per_trigger: int = 1,
+    bundled: bool = False,
 ) -> DataFrame:
     """Process every file available under ``source`` in batches of ``files_per_batch``, oldest first.
 
@@ -92,6 +101,9 @@ def run_file_batches(
     together; the results do not depend on it.  ``partitions`` sets the query's
     shuffle partition count (size it to one trigger, not to the whole data).
     Runs until the files present now are done, then returns the whole sink.
+    With ``bundled``, ``source`` holds bundles (see ``BUNDLE_SCHEMA``) of whole
+    files, older files in older bundles, and a bundle counts as one file towards
+    the size of a trigger.
     Empty files have no rows and take no place in a batch, but a trigger that
     finds nothing else still counts as one batch.
     """
@@ -99,17 +111,18 @@ def run_file_batches(
     def _write(arrived: DataFrame, trigger: int) -> None:
         session = arrived.sparkSession
         first = session.read.parquet(f"{sink}/_next/{trigger - 1}").first()["batch_id"] if trigger else 0
-        files = arrived.select("_arrived_at", "_file").distinct().orderBy("_arrived_at", "_file").collect()
-        places = [(row["_file"], first + i // files_per_batch) for i, row in enumerate(files)]
-        rows = arrived.join(F.broadcast(session.createDataFrame(places, "_file STRING, batch_id BIGINT")), "_file")
-        batch_op(rows.drop("_file", "_arrived_at"), ["batch_id"]).write.mode("overwrite").parquet(
-            f"{sink}/first_batch={first}"
-        )
-        following = places[-1][1] + 1 if places else first + 1
-        session.range(following, following + 1, 1, 1).toDF("batch_id").write.mode("overwrite").parquet(
-            f"{sink}/_next/{trigger}"
-        )
-
+        arrived = arrived.persist()
+        place = F.row_number().over(Window.orderBy("_arrived_at", "_file")) - 1
+        files = arrived.select("_arrived_at", "_file").distinct()
+        places = files.select("_file", (F.lit(first) + F.floor(place / files_per_batch)).cast("bigint").alias("batch_id"))
+        rows = arrived.join(F.broadcast(places), "_file").drop("_file", "_arrived_at")
+        batch_op(rows, ["batch_id"]).write.mode("overwrite").parquet(f"{sink}/first_batch={first}")
+        following = places.agg((F.coalesce(F.max("batch_id"), F.lit(first)) + 1).alias("batch_id"))
+        following.write.mode("overwrite").parquet(f"{sink}/_next/{trigger}")
+        arrived.unpersist()
+
+    if bundled:
+        fmt, schema = "parquet", BUNDLE_SCHEMA
     reader = spark.readStream.format(fmt).option("maxFilesPerTrigger", files_per_batch * batches_per_trigger).option(
         "recursiveFileLookup", "true"
     ).option("maxFileAge", ANY_AGE)
@@ -118,11 +131,15 @@ def run_file_batches(
     # By default every folder under the source is listed by a task of its own.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with _session_settings(spark, listing):
-        arrivals = reader.load(source).select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_modification_time").alias("_arrived_at"),
-        )
+        arrivals = reader.load(source)
+        if bundled:
+            arrivals = arrivals.withColumnsRenamed({"file": "_file", "arrived_at": "_arrived_at"})
+        else:
+            arrivals = arrivals.select(
+                "*",
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_modification_time").alias("_arrived_at"),
+            )
         writer = arrivals.writeStream.foreachBatch(_write).option("checkpointLocation", checkpoint)
         run_query(spark, writer, partitions)
     return spark.read.parquet(sink).drop("first_batch")
@@ -150,17 +167,19 @@ def batch_top_words(batch: DataFrame, keys: list[str] | None = None, n: int = 10
 
 
 def stream_word_count(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1,
+    bundled: bool = False,
 ) -> DataFrame:
     """``batch_id, word, count`` with counts within each one-file batch."""
     out = run_file_batches(
-        spark, source, checkpoint, sink, batch_word_counts, partitions=partitions, batches_per_trigger=batches_per_trigger
+        spark, source, checkpoint, sink, batch_word_counts, partitions=partitions, batches_per_trigger=batches_per_trigger,
+        bundled=bundled,
     )
     return out.select("batch_id", "word", "count")
 
 
 def stream_words_by_length(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1,
 ) -> DataFrame:
     """``batch_id, length, words`` per one-file batch."""
     out = run_file_batches(
@@ -170,10 +189,12 @@ def stream_words_by_length(
 
 
 def stream_preview_top_words(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1
+    spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1,
+    bundled: bool = False,
 ) -> DataFrame:
     """``batch_id, rank, word, count``: each batch's first ten word counts."""
     out = run_file_batches(
-        spark, source, checkpoint, sink, batch_top_words, partitions=partitions, batches_per_trigger=batches_per_trigger
+        spark, source, checkpoint, sink, batch_top_words, partitions=partitions, batches_per_trigger=batches_per_trigger,
+        bundled=bundled,
     )
     return out.select("batch_id", "rank", "word", "count")

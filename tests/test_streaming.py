@@ -139,6 +139,26 @@ def test_words_by_length_of_files_in_one_trigger_stay_apart(spark, tmp_path):
     assert sorted(tuple(row) for row in out.collect()) == [(0, 1, "b,b"), (0, 2, "aa"), (1, 1, "b"), (1, 2, "aa")]
 
 
+def _bundle(spark, folder, name, rows):
+    """Add a bundle of ``(file, minute of arrival, line)`` rows that arrives after the ones before it."""
+    place = len(list(folder.glob("*")))
+    rows = [(file, dt.datetime(2026, 1, 1, 0, minute), line) for file, minute, line in rows]
+    spark.createDataFrame(rows, S.BUNDLE_SCHEMA).coalesce(1).write.parquet(str(folder / name))
+    for part in (folder / name).glob("part-*"):
+        os.utime(part, (1_700_000_000 + place,) * 2)
+
+
+def test_top_words_of_bundled_files_are_ranked_for_each_file(spark, tmp_path):
+    args = (spark, *(str(tmp_path / x) for x in ("in", "checkpoint", "out")))
+    _bundle(spark, tmp_path / "in", "z", [("b", 1, "x y"), ("a", 2, "x"), ("b", 1, "y"), ("c", 2, " ")])
+    _bundle(spark, tmp_path / "in", "y", [("d", 3, "y")])
+    want = [(0, 1, "y", 2), (0, 2, "x", 1), (1, 1, "x", 1), (3, 1, "y", 1)]
+    assert sorted(map(tuple, S.stream_preview_top_words(*args, partitions=2, bundled=True).collect())) == want
+    _bundle(spark, tmp_path / "in", "x", [("e", 4, "z")])
+    again = S.stream_preview_top_words(*args, partitions=2, bundled=True)
+    assert sorted(map(tuple, again.collect())) == [*want, (4, 1, "z", 1)]
+
+
 def test_contains_ignoring_case_query_escapes():
     q = contains_ignoring_case_query("employees", "all_lines", "he'n_%")
     assert q == "SELECT * FROM employees WHERE UPPER(all_lines) LIKE '%HE''N\\\\_\\\\%%'"
