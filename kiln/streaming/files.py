@@ -180,10 +180,12 @@ def stream_word_count(
 
 def stream_words_by_length(
     spark: SparkSession, source: str, checkpoint: str, sink: str, partitions: int | None = None, batches_per_trigger: int = 1,
+    bundled: bool = False,
 ) -> DataFrame:
     """``batch_id, length, words`` per one-file batch."""
     out = run_file_batches(
-        spark, source, checkpoint, sink, batch_words_by_length, partitions=partitions, batches_per_trigger=batches_per_trigger
+        spark, source, checkpoint, sink, batch_words_by_length, partitions=partitions, batches_per_trigger=batches_per_trigger,
+        bundled=bundled,
     )
     return out.select("batch_id", "length", "words")
 

@@ -159,6 +159,13 @@ def test_top_words_of_bundled_files_are_ranked_for_each_file(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == [*want, (4, 1, "z", 1)]
 
 
+def test_words_by_length_of_bundled_files_stay_apart(spark, tmp_path):
+    _bundle(spark, tmp_path / "in", "z", [("b", 1, "cc a"), ("a", 2, "b"), ("b", 1, "bb")])
+    args = (spark, *(str(tmp_path / x) for x in ("in", "checkpoint", "out")))
+    out = S.stream_words_by_length(*args, partitions=2, bundled=True)
+    assert sorted(map(tuple, out.collect())) == [(0, 1, "a"), (0, 2, "bb,cc"), (1, 1, "b")]
+
+
 def test_contains_ignoring_case_query_escapes():
     q = contains_ignoring_case_query("employees", "all_lines", "he'n_%")
     assert q == "SELECT * FROM employees WHERE UPPER(all_lines) LIKE '%HE''N\\\\_\\\\%%'"
