@@ -206,6 +206,14 @@ def _oriented_triangles(pairs: DataFrame, per_task: int = TASK_PATHS) -> DataFra
     two sides.  The pairs are few beside the two-step paths they make, so work
     is dealt to tasks by the number of paths.
     """
+    oriented = _oriented_pairs(pairs)
+    two_steps, tasks = _two_steps(oriented, per_task)
+    closing = oriented.toDF("u", "w", "uw", "wu").repartition(tasks, "u", "w")
+    return two_steps.repartition(tasks, "u", "w").join(closing.hint("shuffle_hash"), ["u", "w"])
+
+
+def _oriented_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair of different vertices once, as ``p, q`` with its edge counts, the lower ``(degree, id)`` first."""
     ahead = F.col("src") < F.col("dst")
     und = (
         pairs.where(F.col("src") != F.col("dst"))
@@ -215,7 +223,7 @@ def _oriented_triangles(pairs: DataFrame, per_task: int = TASK_PATHS) -> DataFra
     und = _cut(und)
     deg = und.select(F.explode(F.array("x", "y")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("d"))
     x_first = F.struct("dx", "x") < F.struct("dy", "y")
-    oriented = _cut(
+    return _cut(
         und.join(deg.withColumnsRenamed({"id": "x", "d": "dx"}), "x")
         .join(deg.withColumnsRenamed({"id": "y", "d": "dy"}), "y")
         .select(
@@ -225,16 +233,25 @@ def _oriented_triangles(pairs: DataFrame, per_task: int = TASK_PATHS) -> DataFra
             F.when(x_first, F.col("yx")).otherwise(F.col("xy")).alias("qp"),
         )
     )
-    ends = oriented.groupBy(F.col("q").alias("v")).agg(F.count("*").alias("ends"))
-    starts = oriented.groupBy(F.col("p").alias("v")).agg(F.count("*").alias("starts"))
-    paths = ends.join(starts, "v").agg(F.sum(F.col("ends") * F.col("starts"))).first()[0] or 0
-    tasks = max(1, math.ceil(paths / per_task))
 
-    def side(p: str, q: str, *keys: str) -> DataFrame:
-        return oriented.toDF(p, q, p + q, q + p).repartition(tasks, *keys)
 
-    two_steps = side("u", "v", "v").join(side("v", "w", "v"), "v").repartition(tasks, "u", "w")
-    return two_steps.join(side("u", "w", "u", "w").hint("shuffle_hash"), ["u", "w"])
+def _two_steps(oriented: DataFrame, per_task: int) -> tuple[DataFrame, int]:
+    """All paths ``u, v, w`` along oriented pairs, and the number of tasks that make about ``per_task`` each.
+
+    The paths through a busy ``v`` are split over several tasks: each takes a
+    part of the pairs into ``v`` and all pairs out of it.
+    """
+    ends = oriented.groupBy(F.col("q").alias("v")).agg(F.count("*").alias("ends"))
+    starts = oriented.groupBy(F.col("p").alias("v")).agg(F.count("*").alias("starts"))
+    middles = _cut(ends.join(starts, "v").select("v", (F.col("ends") * F.col("starts")).alias("paths")))
+    tasks = max(1, math.ceil((middles.agg(F.sum("paths")).first()[0] or 0) / per_task))
+    parts = middles.select("v", F.ceil(F.col("paths") / per_task).alias("parts"))
+    into = oriented.toDF("u", "v", "uv", "vu").join(parts, "v")
+    into = into.withColumn("part", F.pmod(F.xxhash64("u"), "parts")).drop("parts")
+    out = oriented.toDF("v", "w", "vw", "wv").join(parts, "v")
+    out = out.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
+    paths = into.repartition(tasks, "v", "part").join(out.repartition(tasks, "v", "part"), ["v", "part"])
+    return paths.drop("part"), tasks
 
 
 def undirected_triangles(g: Graph, pairs: DataFrame | None = None) -> DataFrame:
@@ -325,6 +342,32 @@ def directed_cycles3(g: Graph) -> DataFrame:
     return distinct3.unionByName(repeated).unionByName(single)
 
 
+#: Heaviest routes among which the first cycles are sought when only the top cycles are wanted.
+HEAVY_ROUTES = 10_000
+
+
+def top_cycles3(g: Graph, k: int = 5, heavy_routes: int = HEAVY_ROUTES) -> DataFrame:
+    """The ``k`` rows of :func:`directed_cycles3` with the most matches, ties by ``a``, ``b``, ``c``.
+
+    The ``k``-th best cycle among the heaviest routes is a floor for the
+    result.  A cycle through a route has at most as many matches as that route
+    makes with the heaviest ones into its start and out of its end, so only
+    cycles of routes that reach the floor this way are listed.  Where counts
+    are so even that every route reaches it, all cycles are.
+    """
+    routes = _cut(route_counts(g))
+    heavy = _cut(routes.orderBy(F.desc("count"), "src", "dst").limit(heavy_routes))
+    best = directed_cycles3(Graph(g.vertices, heavy)).select("matches").orderBy(F.desc("matches")).limit(k)
+    found, floor = best.agg(F.count("*"), F.min("matches")).first()
+    if found == k:
+        count = F.col("count").cast("decimal(20,0)")
+        into = routes.groupBy(F.col("dst").alias("src")).agg(F.max(count).alias("into"))
+        out = routes.groupBy(F.col("src").alias("dst")).agg(F.max(count).alias("out"))
+        reach = count * F.col("into") * F.col("out")
+        routes = _cut(routes.join(into, "src").join(out, "dst").where(reach >= floor).select("src", "dst", "count"))
+    return directed_cycles3(Graph(g.vertices, routes)).orderBy(F.desc("matches"), "a", "b", "c").limit(k)
+
+
 # ------------------------------------------------------------ traversals
 
 

@@ -112,8 +112,7 @@ def triangle_cycles(spark: SparkSession, root: str) -> DataFrame:
 
 def triangle_cycles_top(spark: SparkSession, root: str) -> DataFrame:
     """The five directed three-station cycles that the most combinations of trips realise."""
-    cycles = G.directed_cycles3(route_graph(spark, root))
-    return cycles.orderBy(F.desc("matches"), "a", "b", "c").limit(5)
+    return G.top_cycles3(route_graph(spark, root), k=5)
 
 
 def triangle_count(spark: SparkSession, root: str) -> DataFrame:

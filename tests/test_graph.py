@@ -94,6 +94,30 @@ def test_triangle_work_is_dealt_by_the_number_of_paths(spark):
     assert triangles.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_paths_through_a_busy_middle_are_split_over_tasks(spark):
+    pairs = [(u, 1000, 1, None) for u in range(200)] + [(1000, w, None, 1) for w in range(2000, 2005)]
+    paths, _ = G._two_steps(spark.createDataFrame(pairs, "p BIGINT, q BIGINT, pq BIGINT, qp BIGINT"), per_task=50)
+    assert paths.count() == paths.select("u", "v", "w").distinct().count() == 1000
+    assert paths.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
+
+
+@pytest.mark.parametrize("seed,heavy_routes", [(5, 3), (6, 12), (7, 25), (8, 1000)])
+def test_top_cycles_are_the_first_of_all_cycles(spark, seed, heavy_routes):
+    g, _, _ = _random_graph(spark, seed, n=8, m=90)
+    ranked = sorted(map(tuple, G.directed_cycles3(g).collect()), key=lambda r: (-r[3], *r[:3]))
+    assert [tuple(r) for r in G.top_cycles3(g, k=5, heavy_routes=heavy_routes).collect()] == ranked[:5]
+
+
+def test_top_cycles_list_only_routes_that_can_reach_the_top(spark, monkeypatch):
+    routes = [(a, b, 100) for a in range(3) for b in range(3)] + [(a, b, 1) for a in range(3, 20) for b in range(3, 20)]
+    g = G.Graph(None, spark.createDataFrame(routes, "src BIGINT, dst BIGINT, count BIGINT"))
+    listed, cycles = [], G.directed_cycles3
+    monkeypatch.setattr(G, "directed_cycles3", lambda part: listed.append(part.edges.count()) or cycles(part))
+    top = [tuple(r) for r in G.top_cycles3(g, k=5, heavy_routes=9).collect()]
+    assert top == [(0, 0, 0, 10**6), (0, 0, 1, 10**6), (0, 0, 2, 10**6), (0, 1, 0, 10**6), (0, 1, 1, 10**6)]
+    assert listed == [9, 9]
+
+
 def _pagerank_fixed_point(vertices, weighted_edges):
     idx = {v: i for i, v in enumerate(vertices)}
     outs = Counter()
